@@ -54,3 +54,16 @@ def commit_version(df: DataFrame, path: str, version: int) -> None:
 def next_version(spark: SparkSession, path: str) -> int:
     versions = committed_versions(spark, path)
     return (versions[-1] + 1) if versions else 1
+
+
+def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                 version: int) -> None:
+    """Commit ``version`` = the greatest earlier version with ``updates`` replacing its keys.
+
+    Replaying the same ``version`` with the same updates gives the same content.
+    """
+    base = read_current(spark, path, below=version)
+    if base is not None:
+        kept = base.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
+        updates = kept.unionByName(updates.select(*base.columns))
+    commit_version(updates, path, version)

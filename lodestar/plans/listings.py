@@ -18,6 +18,7 @@ from lodestar.operators.listings import (
 )
 from lodestar.operators.moments import merge_moments, moments, pooled
 from lodestar.operators.summaries import parse_summaries
+from lodestar.operators.store import merge_by_key, next_version, read_version
 from lodestar.session import work_path
 from lodestar.sources.lines import strip_lines
 from lodestar.sources.tables import read_table
@@ -91,6 +92,26 @@ def price_moments_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments(lines.where(F.col("price").isNotNull()), "price", by=["room_type"])
 
 
+def upsert_file_summaries(spark: SparkSession, store: str, lines: DataFrame,
+                          version: int | None = None) -> int:
+    """Replace the stored summary of every file present in ``lines``.
+
+    ``lines`` must hold whole files (a file's lines may repeat).  Files not
+    in the batch keep their stored row, so loading a file again replaces its
+    summary instead of adding to it.  Returns the committed version.
+    """
+    version = version if version is not None else next_version(spark, store)
+    merge_by_key(spark, store, file_summaries(lines), ["file_name"], version)
+    return version
+
+
+def listing_moments_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load all listing files into the stored per-file summary table and return it."""
+    store = store or work_path(spark, "listing_moments_upsert")
+    version = upsert_file_summaries(spark, store, read_table(spark, data_dir, "listing_lines"))
+    return read_version(spark, store, version).select("file_name", "n", "mean", "variance")
+
+
 def lineitem_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended-price moments per return flag of the line-item table."""
     items = read_table(spark, data_dir, "lineitem")

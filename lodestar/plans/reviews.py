@@ -43,15 +43,16 @@ def review_corpus(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 # --- ingestion ----------------------------------------------------------------
 
 
-def upsert_reviews(spark: SparkSession, store: str, feed: DataFrame) -> int:
+def upsert_reviews(spark: SparkSession, store: str, feed: DataFrame, version: int | None = None) -> int:
     """Merge a batch of feed rows into the stored current-review table.
 
     The new version holds, per review id, the greatest of the stored row and
     the batch rows by (ingested_at, text, rating).  Loading the same rows again
-    yields the same content.  Returns the committed version.
+    yields the same content, and re-committing a given ``version`` (a replayed
+    micro-batch) merges into the same base as before.  Returns the version.
     """
-    version = next_version(spark, store)
-    base = read_current(spark, store)
+    version = version if version is not None else next_version(spark, store)
+    base = read_current(spark, store, below=version)
     rows = feed.select(*REVIEW_COLUMNS)
     if base is not None:
         rows = base.select(*REVIEW_COLUMNS).unionByName(rows)
@@ -164,6 +165,56 @@ def review_length_moments_by_rating(spark: SparkSession, data_dir: str) -> DataF
     return moments(lengths, F.size("tokens"), by=["rating"])
 
 
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct cleaned terms (HyperLogLog, ~0.4% standard error).
+
+    Each task keeps one fixed-size sketch, so the only data shuffled is one
+    sketch per task - the distinct terms themselves never move.
+    """
+    docs = T.with_tokens(review_corpus(spark, data_dir))
+    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.agg(F.approx_count_distinct("term", 0.005).cast("double").alias("n_terms_estimate"))
+
+
+def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency of every term, within the approximate-query error bound.
+
+    Terms are de-duplicated inside each document row before counting, so the
+    exact count is a single map-side-combined aggregation; it is cheaper than
+    keeping a distinct-count sketch per term, and its error is zero.
+    """
+    return T.document_frequency(review_corpus(spark, data_dir)).select(
+        "term", F.col("df").cast("double").alias("df_estimate"))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 99 most frequent terms with their (exact) document frequency."""
+    top = T.top_terms(T.document_frequency(review_corpus(spark, data_dir)))
+    return top.select("term", F.col("df").cast("double").alias("df_estimate"))
+
+
+def rating_from_tfidf(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Linear model of the star rating on the 99 TF-IDF weights of each review.
+
+    Rows are the reviews with a non-null rating and at least one vocabulary
+    term; absent terms weigh 0.  One row per term with its coefficient and
+    one row with a null term for the bias.  The fitted model is saved.
+    """
+    from lodestar.ml.regression import GradientDescentRegressor
+
+    docs = review_corpus(spark, data_dir, keep=["rating"])
+    vocab_rows = sorted(T.vocabulary(docs).collect(), key=lambda r: (-r["df"], r["term"]))
+    terms = [r["term"] for r in vocab_rows]
+    vocab = spark.createDataFrame([(r["term"], r["idf"]) for r in vocab_rows], "term string, idf double")
+    long = T.tfidf_long(docs, vocab=vocab, keep=["rating"])
+    vectors = T.tfidf_vectors(long, terms, keep=["rating"]).where(F.col("rating").isNotNull())
+    model = GradientDescentRegressor(stepSize=1.0, numIterations=1000, numFeatures=len(terms),
+                                     labelCol="rating").fit(vectors)
+    model.write().overwrite().save(path or work_path(spark, "rating_from_tfidf"))
+    rows = list(zip(terms, model.getWeights())) + [(None, model.getBias())]
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------
 
 CURRENT_REVIEWS_SQL = """
@@ -249,3 +300,12 @@ DOCUMENTS_TFIDF_LONG_SQL = f"""WITH {_DOCUMENT_TOKENS_SQL}
 SELECT t.doc_id, t.term, t.tf, ln((SELECT count(*) FROM documents) / (v.df + 0.01)) AS idf,
        t.tf * ln((SELECT count(*) FROM documents) / (v.df + 0.01)) AS tf_idf
 FROM dtf t JOIN dvocab v ON t.term = v.term"""
+
+STREAM_DOCUMENT_FREQUENCY_SQL = f"""
+WITH toks AS (SELECT review_id, unnest(string_split({_clean_sql('review')}, ' ')) AS term
+              FROM reviews WHERE review IS NOT NULL)
+SELECT term, count(DISTINCT review_id) AS df FROM toks GROUP BY term"""
+
+STREAM_HOTEL_DAILY_RATINGS_SQL = f"""WITH {CURRENT_REVIEWS_SQL}
+SELECT hotel_id, CAST(posted_at AS DATE) AS day, count(rating) AS n, avg(rating::DOUBLE) AS mean_rating
+FROM current GROUP BY hotel_id, CAST(posted_at AS DATE)"""

@@ -10,6 +10,7 @@ caller (a test, a local script) may choose one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reads the session configuration first and the context's checkpoint
-    directory second.  Raises when neither is set.
+    directory second.  A session running in local mode without either gets a
+    fresh folder of its own (everything runs on this machine then); on a
+    cluster a missing setting is an error, because a machine-local folder
+    would not be visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
+                "intermediate tables, checkpoints and written outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lodestar-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
-            "intermediate tables, checkpoints and written outputs")
     return str(root).rstrip("/")
 
 

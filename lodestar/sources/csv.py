@@ -61,49 +61,60 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
         for f in raw.schema.fields])
 
 
-def read_numeric_csv(spark: SparkSession, path: str, columns: list[str], key: str | None = None,
-                     header: bool = True) -> DataFrame:
-    """Read CSV whose fields are all numbers: ``key`` as bigint, the rest as double.
+def read_numeric_csv(spark: SparkSession, path: str, columns: list[str],
+                     integer_columns: list[str] = (), header: bool = True) -> DataFrame:
+    """Read CSV whose fields are all numbers: ``integer_columns`` as bigint, the rest double.
 
-    An empty field reads as null; any other unparsable field makes the job
-    fail instead of producing rows.
+    The header line is skipped.  An empty field reads as null; any other
+    unparsable field makes the job fail instead of producing rows.
     """
-    schema = ", ".join(f"`{c}` {'bigint' if c == key else 'double'}" for c in columns)
+    schema = ", ".join(f"`{c}` {'bigint' if c in integer_columns else 'double'}" for c in columns)
     return (spark.read.option("header", str(header).lower()).option("mode", "FAILFAST")
             .option("nullValue", "").schema(schema).csv(path))
 
 
+# Lines per written file of ``write_column``, so that ``read_column`` can read
+# every file whole.
+LINES_PER_FILE = 1_000_000
+_PART_ORDER = r"part-(\d+)-.*?-c(\d+)"
+
+
 def write_column(df: DataFrame, column: str, order_by: str, path: str) -> None:
-    """Write one headerless column in ``order_by`` order (null as an empty field).
+    """Write one headerless column in ``order_by`` order (null as an empty line).
 
     Rows are range-partitioned by ``order_by`` and sorted, so part files hold
     consecutive ranges and their names give the order; no single task sees
-    all rows.  ``read_column`` restores the line positions.
+    all rows, and no file exceeds ``LINES_PER_FILE`` lines.
     """
-    ordered = df.select(order_by, column).orderBy(order_by).select(column)
-    ordered.write.mode("overwrite").option("header", "false").option("nullValue", "").csv(path)
+    line = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    ordered = df.select(order_by, line.alias("value")).orderBy(order_by).select("value")
+    # A one-column CSV is plain lines; the text writer also keeps empty (null) lines,
+    # which the CSV writer would drop.
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", LINES_PER_FILE).text(path)
 
 
 def read_column(spark: SparkSession, path: str, column: str, data_type: str = "double",
                 pos_col: str = "pos") -> DataFrame:
     """Read a file set written by ``write_column`` with each line's 0-based position.
 
-    Files are read whole (``multiLine`` disables splitting), so within a file
-    the generated ids follow line order; per-file line counts, one row per
-    file, give each file's offset in part-name order.
+    Each file is read whole and split into numbered lines, so empty lines
+    (nulls) are kept and line order never depends on how files are packed
+    into tasks.  Per-file line counts (one row per file) give each file's
+    offset in part-name order.
     """
-    raw = (spark.read.option("header", "false").option("multiLine", "true").option("nullValue", "")
-           .schema(f"`{column}` {data_type}").csv(path)
-           .select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_id"),
-                   column))
-    files = raw.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    files = files.withColumn("_part", F.regexp_extract("_file", r"part-(\d+)", 1).cast("bigint"))
-    rows = files.orderBy("_part").collect()
-    offsets, total = {}, 0
-    for r in rows:
-        offsets[r["_file"]] = total - r["_first"]
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.input_file_name().alias("_file"),
+                     F.when(F.col("value") == "", F.array().cast("array<string>"))
+                     .otherwise(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("_lines")))
+    sizes = files.select("_file", F.size("_lines").alias("_n"),
+                         F.regexp_extract("_file", _PART_ORDER, 1).cast("bigint").alias("_part"),
+                         F.regexp_extract("_file", _PART_ORDER, 2).cast("bigint").alias("_chunk"))
+    offsets, total = [], 0
+    for r in sizes.orderBy("_part", "_chunk").collect():
+        offsets += [F.lit(r["_file"]), F.lit(total)]
         total += r["_n"]
-    shift = F.create_map(*[x for f, o in offsets.items() for x in (F.lit(f), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<string,bigint>")
-    pos = F.col("_id") + F.element_at(shift, F.col("_file"))
-    return raw.select(pos.alias(pos_col), column)
+    shift = F.create_map(*offsets) if offsets else F.create_map().cast("map<string,bigint>")
+    lines = files.select("_file", F.posexplode("_lines").alias("_i", "_text"))
+    value = F.when(F.col("_text") == "", F.lit(None)).otherwise(F.col("_text")).cast(data_type)
+    return lines.select((F.element_at(shift, F.col("_file")) + F.col("_i")).cast("bigint").alias(pos_col),
+                        value.alias(column))
