@@ -36,8 +36,9 @@ def full_batch_descent(stats: GramStats, theta0: np.ndarray, step_size: float,
     if stats.n == 0:
         raise ValueError("no valid training rows")
     theta = np.array(theta0, dtype=float)
-    for rate in step_schedule(step_size, num_iterations):
-        theta = theta - rate * full_batch_gradient(stats, theta)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for rate in step_schedule(step_size, num_iterations):
+            theta = theta - rate * full_batch_gradient(stats, theta)
     check_finite(theta)
     return theta
 
@@ -55,10 +56,11 @@ def minibatch_descent(batches: Mapping[int, GramStats], steps: int, theta0: np.n
     snapshots = {}
     d = theta.shape[0]
     empty = GramStats(0, np.zeros((d, d)), np.zeros(d), 0.0)
-    for s in range(steps):
-        theta = theta - minibatch_update(batches.get(s, empty), theta, rate, batch_size)
-        if s in wanted:
-            snapshots[s] = theta.copy()
+    with np.errstate(over="ignore", invalid="ignore"):
+        for s in range(steps):
+            theta = theta - minibatch_update(batches.get(s, empty), theta, rate, batch_size)
+            if s in wanted:
+                snapshots[s] = theta.copy()
     check_finite(theta)
     return theta, snapshots
 

@@ -242,7 +242,8 @@ SELECT point_id, label, {_score_sql('features', 'w', 'b')} AS prediction FROM tr
 
 EMBEDDINGS_SCORING_SQL = f"""
 WITH m AS (SELECT weights AS w, bias AS b FROM linear_models WHERE model_id = {EMBEDDING_MODEL})
-SELECT vec_id, {_score_sql('embedding::DOUBLE[]', 'w', 'b')} AS prediction FROM embeddings, m"""
+SELECT vec_id, {_score_sql('e', 'w', 'b')} AS prediction
+FROM (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings), m"""
 
 INTERCEPT_FEATURES_SQL = """
 SELECT point_id, CASE WHEN features IS NOT NULL THEN list_append(features, 1.0::DOUBLE) END AS features, label
