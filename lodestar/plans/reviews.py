@@ -129,6 +129,21 @@ def review_tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tfidf_long(review_corpus(spark, data_dir))
 
 
+def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide TF-IDF matrix: one row per current review, one ``t_<term>`` column per term.
+
+    Columns follow the vocabulary order (df descending, term ascending);
+    absent cells are 0 and reviews without any vocabulary term have no row.
+    Only the (at most 99) vocabulary terms reach the driver, to name the
+    pivot columns.
+    """
+    docs = review_corpus(spark, data_dir)
+    vocab_rows = sorted(T.vocabulary(docs).collect(), key=lambda r: (-r["df"], r["term"]))
+    vocab = spark.createDataFrame([(r["term"], r["idf"]) for r in vocab_rows], "term string, idf double")
+    long = T.tfidf_long(docs, vocab=vocab)
+    return T.tfidf_wide(long, [r["term"] for r in vocab_rows])
+
+
 def documents_tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF over the 99 most common terms of the shared documents table."""
     docs = T.corpus(read_table(spark, data_dir, "documents"), "doc_id", "text")
