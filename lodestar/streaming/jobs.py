@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.times import utc_day
 from lodestar.operators import tfidf as T
 from lodestar.operators.dedup import REVIEW_KEY
 from lodestar.operators.listings import with_price
@@ -204,7 +205,7 @@ def stream_hotel_daily_ratings(spark: SparkSession, data_dir: str, work_dir: str
     group = ["hotel_id", "day"]
 
     def with_day(df: DataFrame) -> DataFrame:
-        return df.withColumn("day", F.to_date("posted_at"))
+        return df.withColumn("day", utc_day(F.col("posted_at")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -243,7 +244,7 @@ def stream_late_rating_windows(spark: SparkSession, data_dir: str, work_dir: str
     windows = (feed.withWatermark("posted_at", WINDOW_LATENESS)
                .groupBy("hotel_id", F.window("posted_at", "1 day").alias("w"))
                .agg(F.count("rating").alias("n"), F.avg("rating").alias("mean_rating")))
-    out = windows.select("hotel_id", F.to_date(F.col("w.start")).alias("day"), "n", "mean_rating")
+    out = windows.select("hotel_id", utc_day(F.col("w.start")).alias("day"), "n", "mean_rating")
     _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
     return spark.read.schema("hotel_id bigint, day date, n bigint, mean_rating double").parquet(sink)
 
