@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.times import utc_day
 from lodestar.operators import tfidf as T
-from lodestar.operators.dedup import REVIEW_KEY
+from lodestar.operators.dedup import REVIEW_KEY, REVIEW_ORDER, latest_versions
 from lodestar.operators.listings import with_price
 from lodestar.operators.moments import merge_moments, moment_columns
 from lodestar.operators.store import commit_version, merge_by_key, read_current, read_version
@@ -169,23 +169,65 @@ def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str
     return _latest(spark, sink)
 
 
+def _distinct_terms(reviews: DataFrame, sign: int) -> DataFrame:
+    docs = T.with_tokens(T.corpus(reviews, REVIEW_KEY, "review"))
+    return docs.select(F.explode(F.array_distinct("tokens")).alias("term"), F.lit(sign).alias("d"))
+
+
+def _changed_versions(spark: SparkSession, current: str, batch: DataFrame, version: int):
+    """Rows of the batch that become current, and the stored rows they replace."""
+    incoming = latest_versions(batch.select(*REVIEW_COLUMNS), REVIEW_KEY, REVIEW_ORDER)
+    before = read_current(spark, current, below=version)
+    if before is None:
+        before = spark.createDataFrame([], REVIEW_SCHEMA)
+    old = before.select(*REVIEW_COLUMNS).join(incoming.select(REVIEW_KEY), REVIEW_KEY, "left_semi")
+    winners = latest_versions(old.unionByName(incoming), REVIEW_KEY, REVIEW_ORDER).alias("w")
+    same = [F.col(f"w.{c}").eqNullSafe(F.col(f"o.{c}")) for c in REVIEW_COLUMNS]
+    changed = winners.join(old.alias("o"), same, "left_anti").select(*REVIEW_COLUMNS)
+    replaced = old.join(changed.select(REVIEW_KEY), REVIEW_KEY, "left_semi")
+    return changed, replaced
+
+
 def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                              feed: DataFrame | None = None, k: int = T.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Publish the k-term vocabulary with idf after every micro-batch.
 
-    Each batch is merged into the current-review table (newer versions of a
-    review replace older ones), and the vocabulary of that table is written
-    as the batch's version of the vocabulary sink.
+    Incremental: a micro-batch only tokenizes its own reviews and the stored
+    versions they replace.  Each review that becomes current adds 1 to the
+    df of its distinct terms and the version it replaces subtracts 1; the
+    corpus size grows by the review ids not seen before.  The df table, the
+    corpus size and the current-review table are versioned per batch, so a
+    replayed batch recomputes the same deltas from the same base.
     """
     root = work_dir or work_path(spark, "stream_review_vocabulary")
-    current, vocab_sink, checkpoint = f"{root}/current", f"{root}/vocabulary", f"{root}/checkpoint"
+    current, dfs, sizes = f"{root}/current", f"{root}/df", f"{root}/size"
+    vocab_sink, checkpoint = f"{root}/vocabulary", f"{root}/checkpoint"
     feed = feed if feed is not None else _review_feed(spark, data_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        upsert_reviews(spark, current, batch, version=version)
-        docs = T.corpus(read_version(spark, current, version), REVIEW_KEY, "review")
-        commit_version(T.vocabulary(docs, k), vocab_sink, version)
+        changed, replaced = _changed_versions(spark, current, batch, version)
+        delta = (_distinct_terms(changed, 1).unionByName(_distinct_terms(replaced, -1))
+                 .groupBy("term").agg(F.sum("d").alias("d")))
+        base = read_current(spark, dfs, below=version)
+        if base is None:
+            base = spark.createDataFrame([], "term string, df bigint")
+        touched = base.join(delta, "term", "left_semi").unionByName(
+            delta.select("term", F.col("d").alias("df")))
+        updated = touched.groupBy("term").agg(F.sum("df").cast("bigint").alias("df"))
+        table = base.join(delta, "term", "left_anti").unionByName(updated.where(F.col("df") > 0))
+        commit_version(table, dfs, version)
+
+        new_ids = changed.join(replaced.select(REVIEW_KEY), REVIEW_KEY, "left_anti").count()
+        size_before = read_current(spark, sizes, below=version)
+        n_docs = (size_before.first()["n_docs"] if size_before is not None else 0) + new_ids
+        commit_version(spark.createDataFrame([(n_docs,)], "n_docs bigint"), sizes, version)
+        merge_by_key(spark, current, changed, [REVIEW_KEY], version)
+
+        top = T.top_terms(read_version(spark, dfs, version), k)
+        vocab = top.select("term", "df", F.lit(n_docs).cast("bigint").alias("n_docs"),
+                           F.log(F.lit(float(n_docs)) / (F.col("df") + F.lit(T.IDF_SMOOTHING))).alias("idf"))
+        commit_version(vocab, vocab_sink, version)
 
     _run(feed.writeStream.foreachBatch(publish), checkpoint)
     return _latest(spark, vocab_sink)

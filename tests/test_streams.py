@@ -72,3 +72,17 @@ def test_score_requests_answer_each_id_once(spark):
     got = S.stream_score_requests(spark, sf_dir(), work, requests=_stream(spark, feed, S.REQUEST_SCHEMA))
     ids = [r["request_id"] for r in got.collect()]
     assert len(ids) == len(set(ids)) == requests.select("request_id").distinct().count()
+
+
+def test_vocabulary_stream_follows_edits_and_restarts(spark):
+    reviews = read_reviews(spark, sf_dir())
+    feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="work-")
+    _drop(reviews.where(F.col("review_id") % 2 == 1), feed, "a")
+    S.stream_review_vocabulary(spark, "", work, feed=_stream(spark, feed, REVIEW_SCHEMA))
+    _drop(reviews, feed, "b")
+    _drop(reviews.where(F.col("review_id") % 5 == 0), feed, "c")
+    got = S.stream_review_vocabulary(spark, "", work, feed=_stream(spark, feed, REVIEW_SCHEMA))
+    from lodestar.operators import tfidf as T
+
+    want = T.vocabulary(T.corpus(current_reviews(reviews), "review_id", "review"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-12)
