@@ -23,7 +23,7 @@ from lodestar.operators.metrics import regression_metrics as metrics_of
 from lodestar.operators.sampling import sample_batches as draw_batches
 from lodestar.operators.scaling import Standardizer, column_stats, fit_standardizer
 from lodestar.operators.splits import FIT, TRAIN, holdout_split, train_test_split
-from lodestar.plans.models import HOUSING_MODEL, load_model
+from lodestar.plans.models import HOUSING_MODEL, gradient_descent_sql, load_model
 from lodestar.session import work_path
 from lodestar.sources.csv import read_column, read_numeric_csv, write_column, write_csv
 from lodestar.sources.tables import read_table
@@ -351,3 +351,9 @@ b AS (SELECT r.* FROM draws d JOIN fitrows r ON d.row_pos = r.p WHERE d.step = 0
 SELECT CAST(c AS INTEGER) AS coord, 0.001 * (2.0 / 1000) * sum(-z_value * CASE c {' '.join(
     f'WHEN {i} THEN z_{f}' for i, f in enumerate(FEATURES))} ELSE 1.0 END) AS gradient
 FROM b, range(9) t(c) GROUP BY c"""
+
+HOUSING_GD_FIT_SQL = gradient_descent_sql(
+    f"""{SPLIT_SQL},
+rows AS (SELECT [{', '.join(f'({c} - m_{c}) / s_{c}' for c in FEATURES)}] AS f,
+                (value - m_value) / s_value AS y FROM train, stats)""",
+    len(FEATURES), GD_STEP_SIZE, GD_ITERATIONS)

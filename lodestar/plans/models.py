@@ -279,3 +279,49 @@ SCORE_REQUESTS_BATCH_SQL = f"""
 WITH {_UNIQUE_REQUESTS_SQL}
 SELECT request_id, req.model_id, {_score_sql('features', 'weights', 'bias')} AS prediction
 FROM req LEFT JOIN linear_models lm ON req.model_id = lm.model_id"""
+
+
+def gradient_descent_sql(rows_cte: str, d: int, step_size: float, num_iterations: int,
+                         start: str | None = None, extra: str = "") -> str:
+    """DuckDB statement of full-batch descent over ``rows(f, y)`` with ``f`` of length ``d``.
+
+    The Gram sums are gathered once and a recursive CTE applies the halving
+    schedule; ``start`` is a CTE body giving ``t0..t{d}`` (zeros by default).
+    Output: ``weights``, ``bias`` and any ``extra`` select items.
+    """
+    x = [f"f[{i + 1}]" for i in range(d)] + ["1.0"]
+    sums = ", ".join([f"sum({x[i]} * {x[j]}) AS g{i}_{j}" for i in range(d + 1) for j in range(d + 1)]
+                     + [f"sum({x[i]} * y) AS h{i}" for i in range(d + 1)] + ["count(*) AS n"])
+    t = [f"t{i}" for i in range(d + 1)]
+    zero = ", ".join(f"0.0::DOUBLE AS {c}" for c in t)
+    rate = f"({step_size} / pow(2, floor((i) / 100)))"
+    updates = ", ".join(
+        f"{t[i]} - {rate} * (({' + '.join(f'g{i}_{j} * {t[j]}' for j in range(d + 1))}) - h{i}) / n"
+        for i in range(d + 1))
+    start_sql = start or f"SELECT {zero}"
+    return f"""WITH RECURSIVE {rows_cte},
+gram AS (SELECT {sums} FROM rows),
+init AS ({start_sql}),
+it AS (
+  SELECT 0 AS i, {', '.join(t)} FROM init
+  UNION ALL
+  SELECT i + 1, {updates} FROM it, gram WHERE i < {num_iterations - 1}
+)
+SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias{extra}
+FROM it, gram WHERE i = {num_iterations - 1}"""
+
+
+_POINT_ROWS_SQL = _USABLE_POINTS_SQL.replace("usable AS", "rows AS")
+
+GD_REGRESSOR_FIT_SQL = gradient_descent_sql(_POINT_ROWS_SQL, POINT_FEATURES, FIT_STEP_SIZE, FIT_ITERATIONS,
+                                            extra=", n AS n_rows")
+
+SAVED_ESTIMATOR_RELOAD_SQL = gradient_descent_sql(
+    _POINT_ROWS_SQL, POINT_FEATURES, FIT_STEP_SIZE, FIT_ITERATIONS).replace(
+    "SELECT [t0, t1, t2, t3] AS weights", "SELECT 1.0::DOUBLE AS step_size, 1000 AS num_iterations, "
+    "[t0, t1, t2, t3] AS weights")
+
+GRADIENT_DESCENT_RUN_SQL = gradient_descent_sql(
+    _POINT_ROWS_SQL, POINT_FEATURES, 0.5, 500,
+    start=(f"SELECT weights[1] AS t0, weights[2] AS t1, weights[3] AS t2, weights[4] AS t3, bias AS t4 "
+           f"FROM linear_models WHERE model_id = {SCORING_MODEL}"))
