@@ -357,3 +357,28 @@ HOUSING_GD_FIT_SQL = gradient_descent_sql(
 rows AS (SELECT [{', '.join(f'({c} - m_{c}) / s_{c}' for c in FEATURES)}] AS f,
                 (value - m_value) / s_value AS y FROM train, stats)""",
     len(FEATURES), GD_STEP_SIZE, GD_ITERATIONS)
+
+
+def _minibatch_sql(d: int, rate: float, batch_size: int, steps: int) -> str:
+    x = [f"f[{i + 1}]" for i in range(d)] + ["1.0"]
+    sums = ", ".join([f"sum({x[i]} * {x[j]}) AS g{i}_{j}" for i in range(d + 1) for j in range(d + 1)]
+                     + [f"sum({x[i]} * y) AS h{i}" for i in range(d + 1)])
+    t = [f"t{i}" for i in range(d + 1)]
+    updates = ", ".join(
+        f"{t[i]} - {rate} * (2.0 / {batch_size}) * (({' + '.join(f'g{i}_{j} * {t[j]}' for j in range(d + 1))})"
+        f" - h{i})" for i in range(d + 1))
+    z = ", ".join(f"(r.{c} - m_{c}) / s_{c}" for c in FEATURES)
+    return f"""WITH RECURSIVE {_FIT_ROWS_SQL.replace(f'fitrows AS (SELECT tr.*, {_Z_SQL} FROM tr, stats',
+                                                     'fitrows AS (SELECT tr.* FROM tr')},
+batch AS (SELECT d.step, [{z}] AS f, (r.value - m_value) / s_value AS y
+          FROM draws d JOIN fitrows r ON d.row_pos = r.p, stats),
+bs AS MATERIALIZED (SELECT step, {sums} FROM batch GROUP BY step),
+it AS (
+  SELECT 0 AS i, {', '.join(f'0.0::DOUBLE AS {c}' for c in t)}
+  UNION ALL
+  SELECT i + 1, {updates} FROM it JOIN bs ON bs.step = it.i WHERE i < {steps}
+)
+SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias FROM it WHERE i = {steps}"""
+
+
+SGD_FIT_SQL = _minibatch_sql(len(FEATURES), RATE, BATCH_SIZE, STEPS)
