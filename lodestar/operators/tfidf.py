@@ -125,6 +125,11 @@ def tfidf_long(docs: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE, vocab: DataFra
                          (tf * F.col("idf")).alias("tf_idf"))
 
 
+def preview(df: DataFrame, order: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order``: a top-n (each task keeps n rows), for inspection."""
+    return df.orderBy(*order).limit(n)
+
+
 def tfidf_wide(long: DataFrame, terms: Sequence[str], prefix: str = "t_") -> DataFrame:
     """Pivot the long form to one row per document and one column per term.
 

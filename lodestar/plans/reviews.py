@@ -129,6 +129,11 @@ def review_tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tfidf_long(review_corpus(spark, data_dir))
 
 
+def review_tfidf_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the long TF-IDF by review id and term, for a quick look."""
+    return T.preview(T.tfidf_long(review_corpus(spark, data_dir)), ["doc_id", "term"], 20)
+
+
 def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide TF-IDF matrix: one row per current review, one ``t_<term>`` column per term.
 
@@ -324,3 +329,6 @@ SELECT term, count(DISTINCT review_id) AS df FROM toks GROUP BY term"""
 STREAM_HOTEL_DAILY_RATINGS_SQL = f"""WITH {CURRENT_REVIEWS_SQL}
 SELECT hotel_id, CAST(posted_at AS DATE) AS day, count(rating) AS n, avg(rating::DOUBLE) AS mean_rating
 FROM current GROUP BY hotel_id, CAST(posted_at AS DATE)"""
+
+REVIEW_TFIDF_PREVIEW_SQL = (f"WITH {TOKENS_SQL} SELECT doc_id, term, tf, idf, tf_idf FROM scores "
+                            "ORDER BY doc_id, term LIMIT 20")

@@ -43,18 +43,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True,
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
              multiline: bool = True, failfast: bool = True) -> DataFrame:
     """Read CSV with a declared schema; malformed records fail the job.
 
     Null and the empty string stay distinct: ``a,,b`` holds a null and
-    ``a,"",b`` an empty string.
+    ``a,"",b`` an empty string.  Without ``schema`` the column types are
+    inferred, which costs an extra pass over the files - declare the schema
+    for production reads.
     """
     reader = (spark.read.options(**_COMMON).option("header", str(header).lower())
               .option("multiLine", str(multiline).lower())
               .option("mode", "FAILFAST" if failfast else "PERMISSIVE")
               .option("emptyValue", _EMPTY_MARK))
-    raw = reader.schema(schema).csv(path)
+    raw = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", "true").csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if f.dataType.simpleString() == "string" else F.col(f.name)

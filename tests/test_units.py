@@ -293,3 +293,29 @@ def test_reloaded_file_replaces_its_summary(spark):
     upsert_file_summaries(spark, store, lines)
     got = {r["file_name"]: (r["n"], r["mean"]) for r in read_current(spark, store).collect()}
     assert got == {"f1": (2, 15.0), "f2": (1, 5.0)}
+
+
+def test_idf_is_negative_for_a_term_in_every_document(spark):
+    docs = spark.createDataFrame([(1, "the cat"), (2, "the dog"), (3, "the end")], "doc_id bigint, text string")
+    vocab = {r["term"]: r["idf"] for r in T.vocabulary(docs).collect()}
+    assert vocab["the"] == pytest.approx(math.log(3 / 3.01)) and vocab["the"] < 0
+    assert vocab["cat"] == pytest.approx(math.log(3 / 1.01))
+
+
+def test_vocabulary_ties_break_by_term(spark):
+    docs = spark.createDataFrame([(1, "b a c"), (2, "c b a")], "doc_id bigint, text string")
+    assert [r["term"] for r in T.top_terms(T.document_frequency(docs), 2).collect()] == ["a", "b"]
+
+
+def test_copy_keeps_uid_and_applies_extra_params():
+    est = GradientDescentRegressor(stepSize=0.5)
+    twin = est.copy({est.stepSize: 2.0})
+    assert twin.uid == est.uid and twin.getStepSize() == 2.0 and est.getStepSize() == 0.5
+
+
+def test_csv_types_can_be_inferred(spark):
+    df = spark.createDataFrame([(1, 2.5, "x"), (2, 3.5, "y")], "a int, b double, c string")
+    path = os.path.join(scratch("infer"), "out")
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["int", "double", "string"]
