@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import ensure_checkpoint_dir
@@ -60,3 +60,34 @@ def positions_and_count(df: DataFrame, order: Sequence[str | Column], pos_col: s
     shifts = F.array(*[F.lit(s).cast("bigint") for s in shift]) if shift else F.array().cast("array<bigint>")
     pos = F.col("_mid") + F.element_at(shifts, F.col("_part") + 1)
     return tagged.withColumn(pos_col, pos).drop("_part", "_mid"), offset
+
+
+# Hash buckets used by ``positions_by_uniform_hash``: 2^16 fixed-width ranges.
+HASH_BUCKET_BITS = 16
+
+
+def positions_by_uniform_hash(df: DataFrame, hash_col: str, tie_col: str, pos_col: str = "pos",
+                              hash_bits: int = 60) -> tuple[DataFrame, int]:
+    """Positions in ``(hash_col, tie_col)`` order when the hash is uniform on [0, 2^hash_bits).
+
+    Fixed-width hash ranges are balanced by construction, so no sampling and
+    no materialization are needed: one job counts the rows of each range
+    (at most 2^16 numbers reach the driver), and the final pass numbers rows
+    inside each range with a window partitioned by range, adding the range's
+    offset from a broadcast table of at most 2^16 rows.  Deterministic for
+    any input order or partitioning.
+    """
+    spark = df.sparkSession
+    bucket = F.shiftright(F.col(hash_col), hash_bits - HASH_BUCKET_BITS)
+    tagged = df.withColumn("_bucket", bucket)
+    counts = sorted((r["_bucket"], r["_c"]) for r in
+                    tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c")).collect())
+    offsets, total = [], 0
+    for b, c in counts:
+        offsets.append((b, total))
+        total += c
+    table = spark.createDataFrame(offsets, "_bucket bigint, _offset bigint")
+    within = Window.partitionBy("_bucket").orderBy(hash_col, tie_col)
+    numbered = tagged.join(F.broadcast(table), "_bucket").withColumn(
+        pos_col, F.row_number().over(within) - 1 + F.col("_offset"))
+    return numbered.drop("_bucket", "_offset"), total

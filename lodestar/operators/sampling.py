@@ -31,8 +31,24 @@ def draw_positions(spark: SparkSession, steps: int, batch_size: int, population:
     )
 
 
+# Draw tables up to this many rows (16 bytes each) are broadcast, so the
+# sampled table streams through a hash join instead of being shuffled.
+BROADCAST_DRAWS_LIMIT = 4_000_000
+
+
 def sample_batches(rows: DataFrame, pos_col: str, population: int, steps: int, batch_size: int,
                    seed: int = 42) -> DataFrame:
-    """Attach the drawn rows (all columns of ``rows``) to ``step, draw``."""
+    """Attach the drawn rows (all columns of ``rows``) to ``step, draw``.
+
+    The draw table's size is fixed by ``steps * batch_size``, not by the
+    data.  When the sampled table is the larger side and the draws are
+    within ``BROADCAST_DRAWS_LIMIT``, the draws are broadcast and the table
+    is read once without a shuffle; otherwise both sides are shuffled on the
+    row number (uniform, so without skew) and adaptive execution may still
+    broadcast whichever side turns out small.
+    """
+    n_draws = steps * batch_size
     draws = draw_positions(rows.sparkSession, steps, batch_size, population, seed)
-    return draws.join(rows.withColumnRenamed(pos_col, "row_pos"), on="row_pos", how="inner")
+    if n_draws <= BROADCAST_DRAWS_LIMIT and population > n_draws:
+        draws = F.broadcast(draws)
+    return rows.withColumnRenamed(pos_col, "row_pos").join(draws, on="row_pos", how="inner")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import seeded_hash
-from lodestar.operators.positions import positions_and_count
+from lodestar.operators.positions import positions_and_count, positions_by_uniform_hash
 
 TRAIN, TEST = "train", "test"
 FIT, VALIDATION = "fit", "validation"
@@ -23,12 +23,13 @@ FIT, VALIDATION = "fit", "validation"
 def train_test_split(df: DataFrame, key: str, train_size: float = 0.75, seed: int = 42) -> DataFrame:
     """Add ``split`` ('train'/'test') and ``pos`` (0-based position within the part).
 
-    The result is materialized (it carries global positions); both parts are
-    disjoint and cover every row, the train part has exactly
-    ``floor(train_size * n)`` rows.
+    Both parts are disjoint and cover every row, and the train part has
+    exactly ``floor(train_size * n)`` rows.  The hash is uniform, so global
+    positions come from fixed-width hash ranges (no sampling, no
+    materialization).
     """
     hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
-    ranked, n = positions_and_count(hashed, ["_h", key], "_pos")
+    ranked, n = positions_by_uniform_hash(hashed, "_h", key, "_pos")
     n_train = math.floor(train_size * n)
     is_train = F.col("_pos") < n_train
     return ranked.select(
@@ -38,6 +39,20 @@ def train_test_split(df: DataFrame, key: str, train_size: float = 0.75, seed: in
     )
 
 
+def hash_holdout_split(df: DataFrame, key: str, seed: int = 42,
+                       fraction: float = 0.8) -> tuple[DataFrame, int, int]:
+    """``holdout_split`` for rows kept in seeded-hash order (as ``train_test_split`` leaves them).
+
+    Renumbers the rows 0..m-1 by ``(seeded_hash(seed, key), key)`` - the same
+    order as their split positions - without materializing them.
+    """
+    hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
+    ranked, m = positions_by_uniform_hash(hashed.drop("pos"), "_h", key, "pos")
+    f = math.floor(fraction * m)
+    role = F.when(F.col("pos") < f, F.lit(FIT)).otherwise(F.lit(VALIDATION))
+    return ranked.drop("_h").withColumn("role", role), m, f
+
+
 def holdout_split(df: DataFrame, order: str, fraction: float = 0.8) -> tuple[DataFrame, int, int]:
     """Renumber rows 0..m-1 by ``order`` and mark the leading ``floor(fraction*m)`` as 'fit'.
 

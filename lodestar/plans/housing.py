@@ -11,6 +11,7 @@ rows; mini-batch training draws 500 seeded batches of 1,000 fit rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from lodestar.ml.minibatch import batch_rows, train_minibatch
 from lodestar.operators.metrics import regression_metrics as metrics_of
 from lodestar.operators.sampling import sample_batches as draw_batches
 from lodestar.operators.scaling import Standardizer, column_stats, fit_standardizer
-from lodestar.operators.splits import FIT, TRAIN, holdout_split, train_test_split
+from lodestar.operators.splits import FIT, TRAIN, hash_holdout_split, train_test_split
 from lodestar.plans.models import HOUSING_MODEL, gradient_descent_sql, load_model
 from lodestar.session import work_path
 from lodestar.sources.csv import read_column, read_numeric_csv, write_column, write_csv
@@ -68,13 +69,31 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Prepared:
-    """Complete train rows, the fitted scaler and the fit/validation cut."""
+    """Complete train rows, the fitted scaler and the fit/validation cut.
 
-    def __init__(self, train: DataFrame):
-        self.train = train
-        self.scaler = fit_standardizer(train, COLUMNS)
-        z = self.scaler.transform(train, COLUMNS, keep=["block_id", "pos"])
-        self.ranked, self.m, self.f = holdout_split(z, "pos", FIT_FRACTION)
+    With ``cache`` the train rows and the numbered rows are persisted for
+    the several jobs that read them; every position is a deterministic
+    function of the data (seeded hash order), so a lost cached partition is
+    recomputed identically.  ``release`` drops the cache.
+    """
+
+    def __init__(self, train: DataFrame, cache: bool = False):
+        self._cached = []
+        self.train = self._keep(train, cache)
+        self.scaler = fit_standardizer(self.train, COLUMNS)
+        z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", "pos"])
+        ranked, self.m, self.f = hash_holdout_split(z, "block_id", SEED, FIT_FRACTION)
+        self.ranked = self._keep(ranked, cache)
+
+    def _keep(self, df: DataFrame, cache: bool) -> DataFrame:
+        if cache:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cached.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
 
     @property
     def fit_rows(self) -> DataFrame:
@@ -85,8 +104,8 @@ class _Prepared:
         return self.ranked.where(F.col("role") != FIT)
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> _Prepared:
-    return _Prepared(_train_rows(spark, data_dir))
+def _prepared(spark: SparkSession, data_dir: str, cache: bool = False) -> _Prepared:
+    return _Prepared(_train_rows(spark, data_dir), cache)
 
 
 def _coefficients(spark: SparkSession, theta: np.ndarray) -> DataFrame:
@@ -203,9 +222,10 @@ def sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate-scaled MSE gradient of the first batch at zero weights, per coordinate."""
-    prep = _prepared(spark, data_dir)
+    prep = _prepared(spark, data_dir, cache=True)
     rows = batch_rows(prep.fit_rows, "pos", prep.f, Z_FEATURES, Z_TARGET, 1, BATCH_SIZE, SEED)
     stats = gram(rows, "x", "y", len(FEATURES) + 1)
+    prep.release()
     grad = minibatch_update(stats, np.zeros(len(FEATURES) + 1), RATE, BATCH_SIZE)
     return spark.createDataFrame([(i, float(g)) for i, g in enumerate(grad)], "coord int, gradient double")
 
@@ -217,26 +237,30 @@ def _sgd(prep: _Prepared, record=()):
 
 def sgd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and bias after 500 mini-batch steps on standardized housing data."""
-    theta, _ = _sgd(_prepared(spark, data_dir))
+    prep = _prepared(spark, data_dir, cache=True)
+    theta, _ = _sgd(prep)
+    prep.release()
     return _coefficients(spark, theta)
 
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation MSE after every 50th update (steps 0, 50, ..., 450)."""
-    prep = _prepared(spark, data_dir)
+    prep = _prepared(spark, data_dir, cache=True)
     record = list(range(0, STEPS, CURVE_EVERY))
     _, snapshots = _sgd(prep, record)
     val = prep.validation_rows.select(F.array(*Z_FEATURES, F.lit(1.0)).alias("x"), F.col(Z_TARGET).alias("y"))
     stats = gram(val, "x", "y", len(FEATURES) + 1)
+    prep.release()
     rows = [(s, mean_squared_error(stats, snapshots[s])) for s in record]
     return spark.createDataFrame(rows, "step int, mse double")
 
 
 def housing_gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-batch descent on all standardized complete train rows."""
-    prep = _prepared(spark, data_dir)
+    prep = _prepared(spark, data_dir, cache=True)
     rows = prep.ranked.select(F.array(*Z_FEATURES, F.lit(1.0)).alias("x"), F.col(Z_TARGET).alias("y"))
     stats = gram(rows, "x", "y", len(FEATURES) + 1)
+    prep.release()
     theta = full_batch_descent(stats, np.zeros(len(FEATURES) + 1), GD_STEP_SIZE, GD_ITERATIONS)
     return _coefficients(spark, theta)
 
@@ -256,8 +280,9 @@ def run_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ints = ["block_id", "pos"]
     train = complete(read_numeric_csv(spark, train_path, csv_columns, integer_columns=ints))
     test = complete(read_numeric_csv(spark, test_path, csv_columns, integer_columns=ints))
-    prep = _Prepared(train)
+    prep = _Prepared(train, cache=True)
     theta, _ = _sgd(prep)
+    prep.release()
     scaler: Standardizer = prep.scaler
     z_score = _score(theta, Z_FEATURES)
     z_test = scaler.transform(test, FEATURES, keep=["block_id", "pos", TARGET])

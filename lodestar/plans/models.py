@@ -38,9 +38,11 @@ SQL_MODEL = 900000000011
 HOUSING_MODEL = 900000000027
 EMBEDDING_MODEL = 900000000035
 
-# Up to this many saved models are broadcast to the scoring tasks; a larger
-# registry is joined by model id with a shuffle instead.
+# A registry of up to this many models and this many weights in total (8 bytes
+# each) is broadcast to the scoring tasks; a larger one is joined by model id
+# with a shuffle instead.
 BROADCAST_MODELS_LIMIT = 100_000
+BROADCAST_WEIGHTS_LIMIT = 2_000_000
 
 
 def load_model(spark: SparkSession, data_dir: str, model_id: int) -> LinearModel:
@@ -199,12 +201,14 @@ def sql_model_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Score each request with the model it names (null when the model is unknown).
 
-    The registry is broadcast only when its row count is within
-    ``BROADCAST_MODELS_LIMIT``; otherwise the join shuffles on model id and
-    adaptive execution splits the partitions of hot models.
+    The registry is broadcast only when its model and weight counts are
+    within ``BROADCAST_MODELS_LIMIT`` and ``BROADCAST_WEIGHTS_LIMIT``;
+    otherwise the join shuffles on model id and adaptive execution splits
+    the partitions of hot models.
     """
     registry = models.select("model_id", F.col("weights").alias("_w"), F.col("bias").alias("_b"))
-    if registry.count() <= BROADCAST_MODELS_LIMIT:
+    size = registry.agg(F.count(F.lit(1)).alias("m"), F.sum(F.size("_w")).alias("w")).first()
+    if size["m"] <= BROADCAST_MODELS_LIMIT and (size["w"] or 0) <= BROADCAST_WEIGHTS_LIMIT:
         registry = F.broadcast(registry)
     joined = requests.join(registry, on="model_id", how="left")
     score = F.when(scorable(F.col("features"), F.size("_w")),
