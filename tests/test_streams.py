@@ -86,3 +86,18 @@ def test_vocabulary_stream_follows_edits_and_restarts(spark):
 
     want = T.vocabulary(T.corpus(current_reviews(reviews), "review_id", "review"))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-12)
+
+
+def test_late_reviews_after_window_close_are_dropped(spark):
+    reviews = read_reviews(spark, sf_dir())
+    cutoff = reviews.agg(F.expr("percentile_approx(posted_at, 0.5)")).first()[0]
+    recent = reviews.where(F.col("posted_at") >= F.lit(cutoff))
+    stale = reviews.where(F.col("posted_at") < F.lit(cutoff) - F.expr("INTERVAL 5 DAYS"))
+    feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="work-")
+    _drop(recent, feed, "a")
+    S.stream_late_rating_windows(spark, "", work, feed=_stream(spark, feed, REVIEW_SCHEMA))
+    _drop(stale, feed, "b")  # arrives after the watermark passed all of its windows
+    got = S.stream_late_rating_windows(spark, "", work, feed=_stream(spark, feed, REVIEW_SCHEMA)).collect()
+    assert got and all(r["day"] >= cutoff.date() for r in got)
+    counted = sum(r["n"] for r in got)
+    assert 0 < counted <= recent.where(F.col("rating").isNotNull()).count()
