@@ -2,11 +2,11 @@
 
 Without a transactional table format, an upsert is written as a complete new
 *version* of the table: ``<path>/version=<n>/``.  Spark's file commit protocol
-makes a version directory appear only when its write job commits, so a load
-that stops half-way leaves the previous version as the current one, and
-re-running it writes the same content again.  Readers take the greatest
-committed version.  Old versions are kept; expiring them is left to the
-operator of the storage.
+moves data files into a version folder only when its write job commits, so a
+load that stops half-way leaves the previous version as the current one, and
+re-running it writes the version then.  A committed version is never
+rewritten or deleted; readers take the greatest committed version.  Old
+versions are kept; expiring them is left to the operator of the storage.
 
 Tables kept this way are small relative to their inputs (per-file summaries,
 one current row per key), and every load is one shuffle of old rows plus new
@@ -46,9 +46,19 @@ def read_current(spark: SparkSession, path: str, below: int | None = None) -> Da
     return read_version(spark, path, versions[-1])
 
 
-def commit_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``version``; writing the same version again replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/{VERSION_COL}={version}")
+def commit_version(df: DataFrame, path: str, version: int) -> bool:
+    """Write ``df`` as ``version`` unless that version is already committed.
+
+    A committed version is never rewritten: a replayed load or micro-batch
+    finds its version in place and leaves it unchanged.  Data files appear in
+    a version folder only when its write job commits, so a folder left by an
+    aborted attempt holds none and is simply written into.  Returns whether
+    this call wrote the version.
+    """
+    if version in committed_versions(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(f"{path}/{VERSION_COL}={version}")
+    return True
 
 
 def next_version(spark: SparkSession, path: str) -> int:

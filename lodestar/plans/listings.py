@@ -54,7 +54,7 @@ def listing_line_quarantine(spark: SparkSession, data_dir: str,
     lines = read_table(spark, data_dir, "listing_lines")
     bad = rejected_lines(lines).select("file_name", "line_no", "value", "reason")
     path = out_path or work_path(spark, "listing_line_quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 

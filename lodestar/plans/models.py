@@ -77,7 +77,7 @@ def gd_regressor_fit(spark: SparkSession, data_dir: str, path: str | None = None
     """Fit the full-batch regressor to the training points and save the model."""
     points = read_table(spark, data_dir, "training_points")
     model = points_regressor().fit(points)
-    model.write().overwrite().save(path or work_path(spark, "gd_regressor_fit"))
+    model.write().save(path or work_path(spark, "gd_regressor_fit"))
     return _coefficients_frame(spark, model, n_rows=int(model.trainingRows))
 
 
@@ -96,7 +96,7 @@ def training_points_quarantine(spark: SparkSession, data_dir: str,
     reason = rejection_reason(F.col("features"), F.col("label"), POINT_FEATURES)
     bad = points.select("point_id", reason.alias("reason")).where(F.col("reason").isNotNull())
     path = out_path or work_path(spark, "training_points_quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -138,7 +138,7 @@ def saved_model_reload(spark: SparkSession, data_dir: str, path: str | None = No
     points = read_table(spark, data_dir, "training_points")
     fitted = Pipeline(stages=[points_regressor()]).fit(points)
     path = path or work_path(spark, "saved_model_reload")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     reloaded = PipelineModel.load(path)
     return reloaded.transform(points).select("point_id", "prediction")
 
@@ -148,7 +148,7 @@ def saved_estimator_reload(spark: SparkSession, data_dir: str, path: str | None
     pipeline = Pipeline(stages=[GradientDescentRegressor(stepSize=FIT_STEP_SIZE,
                                                          numIterations=FIT_ITERATIONS)])
     path = path or work_path(spark, "saved_estimator_reload")
-    pipeline.write().overwrite().save(path)
+    pipeline.write().save(path)
     estimator = Pipeline.load(path).getStages()[0]
     points = read_table(spark, data_dir, "training_points")
     model = estimator.fit(points)
@@ -221,7 +221,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str, out_path: str | Non
     requests = unique_requests(read_table(spark, data_dir, "score_requests"))
     scored = score_with_models(requests, read_table(spark, data_dir, "linear_models"))
     path = out_path or work_path(spark, "score_requests_batch")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -230,7 +230,7 @@ def rating_from_tfidf(spark: SparkSession, data_dir: str, path: str | None = Non
     vectors = T.tfidf_vectors(long, terms, keep=["rating"]).where(F.col("rating").isNotNull())
     model = GradientDescentRegressor(stepSize=1.0, numIterations=1000, numFeatures=len(terms),
                                      labelCol="rating").fit(vectors)
-    model.write().overwrite().save(path or work_path(spark, "rating_from_tfidf"))
+    model.write().save(path or work_path(spark, "rating_from_tfidf"))
     rows = list(zip(terms, model.getWeights())) + [(None, model.getBias())]
     return spark.createDataFrame(rows, "term string, coefficient double")
 

@@ -27,11 +27,12 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write comma-separated text with a header row.
 
     Output is one file per partition; ``single_file`` funnels all rows through
-    one task and is only meant for small results.
+    one task and is only meant for small results.  An existing path makes the
+    write fail unless another ``mode`` is asked for.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).options(**_COMMON).option("header", str(header).lower())
@@ -92,7 +93,7 @@ def write_column(df: DataFrame, column: str, order_by: str, path: str) -> None:
     ordered = df.select(order_by, line.alias("value")).orderBy(order_by).select("value")
     # A one-column CSV is plain lines; the text writer also keeps empty (null) lines,
     # which the CSV writer would drop.
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", LINES_PER_FILE).text(path)
+    ordered.write.option("maxRecordsPerFile", LINES_PER_FILE).text(path)
 
 
 def read_column(spark: SparkSession, path: str, column: str, data_type: str = "double",
