@@ -10,14 +10,23 @@ the last coordinate, exactly as if the B drawn rows were scored one by one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import keyword_only
+from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.ml.descent import minibatch_descent
-from lodestar.ml.gram import grouped_gram
+from lodestar.functions.vectors import as_double_array
+from lodestar.ml.descent import mean_squared_error, minibatch_descent
+from lodestar.ml.gram import gram, grouped_gram
+from lodestar.ml.regression import LinearModel, check_training_schema, modal_length, rejection_reason
+from lodestar.operators.positions import positions_and_count
 from lodestar.operators.sampling import sample_batches
 
 # Groups x d^2 numbers are collected per block of steps.
@@ -44,3 +53,70 @@ def train_minibatch(fit_rows: DataFrame, pos_col: str, population: int, features
         part = rows.where((F.col("step") >= start) & (F.col("step") < start + block))
         stats.update(grouped_gram(part, "step", "x", "y", d))
     return minibatch_descent(stats, steps, np.zeros(d), rate, batch_size, record)
+
+
+class MiniBatchRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
+                         DefaultParamsReadable, DefaultParamsWritable):
+    """Linear regression by seeded mini-batch SGD at a constant rate.
+
+    Usable rows (a vector of ``numFeatures`` finite elements and a finite
+    label) are numbered by ``orderCol`` (unique); the leading
+    ``holdoutFraction`` of them are fitted and the rest validate.  Each of
+    ``numSteps`` updates uses ``batchSize`` rows drawn with replacement by a
+    seeded hash.  The model carries ``validationHistory``: the validation MSE
+    after every ``validationEvery``-th update (steps 0, k, 2k, ...).
+    """
+
+    learningRate = Param(Params._dummy(), "learningRate", "constant step size", TypeConverters.toFloat)
+    batchSize = Param(Params._dummy(), "batchSize", "rows drawn per step", TypeConverters.toInt)
+    numSteps = Param(Params._dummy(), "numSteps", "number of updates", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the draws", TypeConverters.toInt)
+    holdoutFraction = Param(Params._dummy(), "holdoutFraction", "leading share of rows fitted",
+                            TypeConverters.toFloat)
+    orderCol = Param(Params._dummy(), "orderCol", "unique column giving the row order", TypeConverters.toString)
+    numFeatures = Param(Params._dummy(), "numFeatures", "expected vector length", TypeConverters.toInt)
+    validationEvery = Param(Params._dummy(), "validationEvery", "steps between validation scores",
+                            TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
+                 learningRate=1e-3, batchSize=1000, numSteps=500, seed=42, holdoutFraction=0.8,
+                 orderCol=None, numFeatures=None, validationEvery=50):
+        super().__init__()
+        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
+                         learningRate=1e-3, batchSize=1000, numSteps=500, seed=42, holdoutFraction=0.8,
+                         validationEvery=50)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame):
+        features_col, label_col = self.getFeaturesCol(), self.getLabelCol()
+        check_training_schema(dataset.schema, features_col, label_col)
+        if not self.isDefined(self.orderCol):
+            raise ValueError("orderCol is required: the holdout cut follows the row order")
+        order = self.getOrDefault(self.orderCol)
+        d = (self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures)
+             else modal_length(dataset, features_col))
+        feats = as_double_array(F.col(features_col), dataset.schema[features_col].dataType)
+        rows = dataset.select(F.col(order).alias("_order"), feats.alias("_f"),
+                              F.col(label_col).cast("double").alias("y"))
+        rows = rows.where(rejection_reason(F.col("_f"), F.col("y"), d).isNull())
+        ranked, m = positions_and_count(rows, ["_order"], "pos")
+        f = math.floor(self.getOrDefault(self.holdoutFraction) * m)
+        names = [f"_x{j}" for j in range(d)]
+        wide = ranked.select("pos", *[F.col("_f")[j].alias(n) for j, n in enumerate(names)], "y")
+        steps, every = self.getOrDefault(self.numSteps), self.getOrDefault(self.validationEvery)
+        record = list(range(0, steps, every)) if every > 0 else []
+        theta, snapshots = train_minibatch(
+            wide.where(F.col("pos") < f), "pos", f, names, "y", steps, self.getOrDefault(self.batchSize),
+            self.getOrDefault(self.learningRate), self.getOrDefault(self.seed), record)
+        history = []
+        if f < m and record:
+            val = wide.where(F.col("pos") >= f).select(F.array(*names, F.lit(1.0)).alias("x"), "y")
+            stats = gram(val, "x", "y", d + 1)
+            history = [(s, mean_squared_error(stats, snapshots[s])) for s in record]
+        model = LinearModel(weights=[float(v) for v in theta[:-1]], bias=float(theta[-1]),
+                            featuresCol=features_col, labelCol=label_col,
+                            predictionCol=self.getPredictionCol())
+        model.validationHistory = history
+        model.trainingRows = f
+        return model

@@ -148,3 +148,18 @@ def test_late_windows_count_each_delivered_rating_once(spark):
     assert windows and set(windows) <= set(direct)
     for key, (n, mean) in windows.items():
         assert n == direct[key][0] and (mean == direct[key][1] or mean == pytest.approx(direct[key][1]))
+
+
+def test_minibatch_estimator_reproduces_the_housing_training(spark):
+    from lodestar.ml.minibatch import MiniBatchRegressor
+
+    data = sf_dir()
+    train = H.fit_standardize(spark, data)
+    order = H.housing_train_test_split(spark, data).select("block_id", "pos")
+    rows = train.join(order, "block_id").select(
+        "pos", F.array(*H.Z_FEATURES).alias("features"), F.col(H.Z_TARGET).alias("label"))
+    model = MiniBatchRegressor(orderCol="pos").fit(rows)
+    want = H.sgd_fit(spark, data).first()
+    assert model.getWeights() + [model.getBias()] == pytest.approx(want["weights"] + [want["bias"]], rel=1e-9)
+    curve = {r["step"]: r["mse"] for r in H.validation_curve(spark, data).collect()}
+    assert dict(model.validationHistory) == pytest.approx(curve, rel=1e-9)
