@@ -19,7 +19,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_COL = "version"
 _VERSION_DIR = re.compile(r"/version=(\d+)/")

@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.hashing import seeded_hash
 from lodestar.functions.vectors import dot_literal
 from lodestar.ml.descent import full_batch_descent, mean_squared_error, minibatch_update
 from lodestar.ml.gram import gram
