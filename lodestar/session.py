@@ -24,7 +24,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Adaptive execution is on so that shuffle partitions are coalesced and
     skewed join partitions split at run time; the session time zone is UTC
-    because every timestamp in the tables is UTC.
+    because every timestamp in the tables is UTC.  Streaming state lives in
+    RocksDB with changelog checkpoints, so large de-duplication state is kept
+    off the JVM heap and each micro-batch checkpoints only its changes.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -36,6 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

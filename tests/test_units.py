@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -319,3 +321,26 @@ def test_csv_types_can_be_inferred(spark):
     write_csv(df, path)
     back = read_csv(spark, path)
     assert [f.dataType.simpleString() for f in back.schema.fields] == ["int", "double", "string"]
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    # Made-up feed: one review id delivered 3,000 times (a third of the rows),
+    # one hotel holding a third of the reviews.
+    from lodestar.operators.dedup import current_reviews
+
+    hot = [(1, 7, 3, "same text", 1000, 1000 + (i % 5)) for i in range(3000)]
+    rest = [(i, 7 if i % 3 == 0 else i % 50, i % 5 + 1, f"text {i}", 1000, 2000) for i in range(2, 6002)]
+    rows = hot + rest
+    df = spark.createDataFrame(rows, "review_id bigint, hotel_id bigint, rating int, review string, "
+                                     "p bigint, ingested bigint").selectExpr(
+        "review_id", "hotel_id", "rating", "review", "timestamp_seconds(p) AS posted_at",
+        "timestamp_seconds(ingested) AS ingested_at").repartition(6)
+    cur = current_reviews(df)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        cur.explain()
+    assert "partial_max" in plan.getvalue()
+    got = {r["review_id"]: r["ingested_at"] for r in cur.collect()}
+    assert len(got) == 6001 and got[1].timestamp() == 1004
+    by_hotel = {r["hotel_id"]: r["n"] for r in moments(cur, "rating", by=["hotel_id"]).collect()}
+    assert by_hotel[7] == 1 + sum(1 for i in range(2, 6002) if i % 3 == 0 or i % 50 == 7)
