@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.times import utc_day
 from lodestar.operators import tfidf as T
-from lodestar.operators.dedup import REVIEW_KEY, REVIEW_ORDER, latest_versions
+from lodestar.operators.dedup import REVIEW_KEY
 from lodestar.operators.listings import with_price
 from lodestar.operators.moments import merge_moments, moment_columns
 from lodestar.operators.store import commit_version, merge_by_key, read_current, read_version
@@ -32,6 +32,7 @@ from lodestar.plans.models import score_with_models
 from lodestar.plans.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, upsert_reviews
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
+from lodestar.streaming.versions import review_changes
 
 LISTING_SCHEMA = "file_name string, line_no bigint, value string"
 SUMMARY_SCHEMA = "task_id string, value string"
@@ -169,67 +170,47 @@ def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str
     return _latest(spark, sink)
 
 
-def _distinct_terms(reviews: DataFrame, sign: int) -> DataFrame:
-    docs = T.with_tokens(T.corpus(reviews, REVIEW_KEY, "review"))
-    return docs.select(F.explode(F.array_distinct("tokens")).alias("term"), F.lit(sign).alias("d"))
-
-
-def _changed_versions(spark: SparkSession, current: str, batch: DataFrame, version: int):
-    """Rows of the batch that become current, and the stored rows they replace."""
-    incoming = latest_versions(batch.select(*REVIEW_COLUMNS), REVIEW_KEY, REVIEW_ORDER)
-    before = read_current(spark, current, below=version)
-    if before is None:
-        before = spark.createDataFrame([], REVIEW_SCHEMA)
-    old = before.select(*REVIEW_COLUMNS).join(incoming.select(REVIEW_KEY), REVIEW_KEY, "left_semi")
-    winners = latest_versions(old.unionByName(incoming), REVIEW_KEY, REVIEW_ORDER).alias("w")
-    same = [F.col(f"w.{c}").eqNullSafe(F.col(f"o.{c}")) for c in REVIEW_COLUMNS]
-    changed = winners.join(old.alias("o"), same, "left_anti").select(*REVIEW_COLUMNS)
-    replaced = old.join(changed.select(REVIEW_KEY), REVIEW_KEY, "left_semi")
-    return changed, replaced
-
-
 def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                              feed: DataFrame | None = None, k: int = T.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Publish the k-term vocabulary with idf after every micro-batch.
 
-    Incremental: a micro-batch only tokenizes its own reviews and the stored
-    versions they replace.  Each review that becomes current adds 1 to the
-    df of its distinct terms and the version it replaces subtracts 1; the
-    corpus size grows by the review ids not seen before.  The df table, the
-    corpus size and the current-review table are versioned per batch, so a
-    replayed batch recomputes the same deltas from the same base.
+    The current version of each review lives in the streaming state
+    (``versions.review_changes``); a micro-batch yields only the reviews whose
+    current version changed.  Their new versions add 1 to the df of each
+    distinct term and the replaced versions subtract 1; the corpus size grows
+    by the review ids seen for the first time.  The df table and the corpus
+    size are versioned per batch, so a replayed batch finds its version
+    committed and changes nothing.
     """
     root = work_dir or work_path(spark, "stream_review_vocabulary")
-    current, dfs, sizes = f"{root}/current", f"{root}/df", f"{root}/size"
+    dfs, sizes = f"{root}/df", f"{root}/size"
     vocab_sink, checkpoint = f"{root}/vocabulary", f"{root}/checkpoint"
     feed = feed if feed is not None else _review_feed(spark, data_dir)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(changes: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        changed, replaced = _changed_versions(spark, current, batch, version)
-        delta = (_distinct_terms(changed, 1).unionByName(_distinct_terms(replaced, -1))
-                 .groupBy("term").agg(F.sum("d").alias("d")))
+        delta = (changes.select(F.explode("terms").alias("term"), "change")
+                 .groupBy("term").agg(F.sum("change").alias("d")))
         base = read_current(spark, dfs, below=version)
         if base is None:
             base = spark.createDataFrame([], "term string, df bigint")
         touched = base.join(delta, "term", "left_semi").unionByName(
             delta.select("term", F.col("d").alias("df")))
         updated = touched.groupBy("term").agg(F.sum("df").cast("bigint").alias("df"))
-        table = base.join(delta, "term", "left_anti").unionByName(updated.where(F.col("df") > 0))
-        commit_version(table, dfs, version)
+        commit_version(base.join(delta, "term", "left_anti").unionByName(updated.where(F.col("df") > 0)),
+                       dfs, version)
 
-        new_ids = changed.join(replaced.select(REVIEW_KEY), REVIEW_KEY, "left_anti").count()
+        first_seen = changes.agg(F.sum("change")).first()[0] or 0
         size_before = read_current(spark, sizes, below=version)
-        n_docs = (size_before.first()["n_docs"] if size_before is not None else 0) + new_ids
+        n_docs = (size_before.first()["n_docs"] if size_before is not None else 0) + first_seen
         commit_version(spark.createDataFrame([(n_docs,)], "n_docs bigint"), sizes, version)
-        merge_by_key(spark, current, changed, [REVIEW_KEY], version)
 
         top = T.top_terms(read_version(spark, dfs, version), k)
         vocab = top.select("term", "df", F.lit(n_docs).cast("bigint").alias("n_docs"),
                            F.log(F.lit(float(n_docs)) / (F.col("df") + F.lit(T.IDF_SMOOTHING))).alias("idf"))
         commit_version(vocab, vocab_sink, version)
 
-    _run(feed.writeStream.foreachBatch(publish), checkpoint)
+    _run(review_changes(feed).writeStream.foreachBatch(publish), checkpoint)
     return _latest(spark, vocab_sink)
 
 
@@ -237,38 +218,31 @@ def stream_hotel_daily_ratings(spark: SparkSession, data_dir: str, work_dir: str
                                feed: DataFrame | None = None) -> DataFrame:
     """Per hotel and posting day, count and mean of current ratings, kept up to date.
 
-    A late or edited review changes the groups of its new and its replaced
-    version; only those (hotel, day) groups are recomputed from the current
-    table and replaced in the result table.
+    The current version of each review lives in the streaming state; a late
+    or edited review emits a -1 change for the version it replaces and a +1
+    change for itself.  Each micro-batch sums its changes per (hotel, UTC
+    day) into running totals - reviews, non-null ratings, rating sum - so a
+    batch costs its own size plus the (small) table of day totals.
     """
-    root = work_dir or work_path(spark, "stream_hotel_daily_ratings")
-    current, sink, checkpoint = f"{root}/current", f"{root}/ratings", f"{root}/checkpoint"
+    sink, checkpoint = _folders(spark, "stream_hotel_daily_ratings", work_dir)
     feed = feed if feed is not None else _review_feed(spark, data_dir)
     group = ["hotel_id", "day"]
 
-    def with_day(df: DataFrame) -> DataFrame:
-        return df.withColumn("day", utc_day(F.col("posted_at")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(changes: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        batch = batch.select(*REVIEW_COLUMNS)
-        before = read_current(spark, current, below=version)
-        touched = with_day(batch).select(*group)
-        if before is not None:
-            replaced = with_day(before.join(batch.select(REVIEW_KEY).distinct(), REVIEW_KEY, "left_semi"))
-            touched = touched.unionByName(replaced.select(*group))
-        touched = touched.distinct()
-        upsert_reviews(spark, current, batch, version=version)
-        now = with_day(read_version(spark, current, version)).join(touched, group, "left_semi")
-        fresh = now.groupBy(*group).agg(F.count("rating").alias("n"),
-                                        F.avg("rating").alias("mean_rating"))
-        # Groups left without any current review disappear from the result.
+        deltas = changes.groupBy("hotel_id", utc_day(F.col("posted_at")).alias("day")).agg(
+            F.sum("change").alias("docs"),
+            F.sum(F.when(F.col("rating").isNotNull(), F.col("change")).otherwise(0)).alias("n"),
+            F.sum(F.coalesce(F.col("change") * F.col("rating"), F.lit(0))).alias("total"))
         base = read_current(spark, sink, below=version)
-        result = fresh if base is None else base.join(touched, group, "left_anti").unionByName(fresh)
-        commit_version(result, sink, version)
-
-    _run(feed.writeStream.foreachBatch(merge), checkpoint)
-    return _latest(spark, sink).select("hotel_id", "day", "n", "mean_rating")
+        totals = deltas if base is None else base.unionByName(deltas).groupBy(*group).agg(
+            F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+        commit_version(totals.where(F.col("docs") > 0), sink, version)
+
+    _run(review_changes(feed, with_terms=False).writeStream.foreachBatch(merge), checkpoint)
+    totals = _latest(spark, sink)
+    return totals.select("hotel_id", "day", F.col("n").cast("bigint").alias("n"),
+                         F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def stream_late_rating_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None,
