@@ -58,7 +58,7 @@ def complete(df: DataFrame) -> DataFrame:
 
 
 def split_housing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All blocks with ``split`` and ``pos`` (materialized)."""
+    """All blocks with ``split`` ('train'/'test') and ``pos`` (position within the part)."""
     return train_test_split(read_housing(spark, data_dir), "block_id", TRAIN_SIZE, SEED)
 
 

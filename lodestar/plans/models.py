@@ -54,6 +54,7 @@ def load_model(spark: SparkSession, data_dir: str, model_id: int) -> LinearModel
 
 
 def model_record(spark: SparkSession, data_dir: str, model_id: int):
+    """The ``linear_models`` row of ``model_id`` (coefficients and training settings)."""
     return read_table(spark, data_dir, "linear_models").where(F.col("model_id") == model_id).first()
 
 

@@ -344,3 +344,27 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert len(got) == 6001 and got[1].timestamp() == 1004
     by_hotel = {r["hotel_id"]: r["n"] for r in moments(cur, "rating", by=["hotel_id"]).collect()}
     assert by_hotel[7] == 1 + sum(1 for i in range(2, 6002) if i % 3 == 0 or i % 50 == 7)
+
+
+def test_malformed_summary_lines_are_skipped(spark):
+    from lodestar.operators.summaries import parse_summaries
+
+    # Made-up map-task output lines, several deliberately broken.
+    lines = ["1\t3\t  2.0\t 0.5\n", "key\tcount\tmean\tvariance", "1\t4\t3.0", "", "1\t0\tnan\tnan",
+             "1\t-2\t1.0\t1.0", "1\t2\t1.0\t1.0\textra", "1\t 5 \t1e2\t3", "1\t2.5\t1.0\t1.0", "1\t2\tinf\t0"]
+    df = spark.createDataFrame([(f"t{i}", v) for i, v in enumerate(lines)], "task_id string, value string")
+    got = sorted(tuple(r) for r in parse_summaries(df).collect())
+    assert got == [(3, 2.0, 0.5), (5, 100.0, 3.0)]
+    merged = merge_moments(parse_summaries(df)).first()
+    assert merged["n"] == 8 and merged["mean"] == pytest.approx((6 + 500) / 8)
+
+
+def test_command_line_runner_resolves_jobs():
+    from lodestar.__main__ import resolve
+    from lodestar.plans.reviews import review_tfidf_long
+
+    assert resolve("reviews.review_tfidf_long") is review_tfidf_long
+    with pytest.raises(SystemExit):
+        resolve("reviews._current")
+    with pytest.raises(SystemExit):
+        resolve("nowhere.job")
