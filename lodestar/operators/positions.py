@@ -50,16 +50,14 @@ def positions_and_count(df: DataFrame, order: Sequence[str | Column], pos_col: s
                            F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"),
                                         F.min("_mid").alias("_first")).collect()
-    by_part = {r["_part"]: (r["_c"], r["_first"]) for r in sizes}
-    shift = []
-    offset = 0
-    for part in range(max(by_part, default=-1) + 1):
-        count, first = by_part.get(part, (0, 0))
-        shift.append(offset - first)
-        offset += count
-    shifts = F.array(*[F.lit(s).cast("bigint") for s in shift]) if shift else F.array().cast("array<bigint>")
-    pos = F.col("_mid") + F.element_at(shifts, F.col("_part") + 1)
-    return tagged.withColumn(pos_col, pos).drop("_part", "_mid"), offset
+    shifts, offset = [], 0
+    for r in sorted(sizes, key=lambda r: r["_part"]):
+        shifts.append((r["_part"], offset - r["_first"]))
+        offset += r["_c"]
+    # One row per non-empty partition: a size bound by the partition count.
+    table = spark.createDataFrame(shifts, "_part int, _shift bigint")
+    positioned = tagged.join(F.broadcast(table), "_part").withColumn(pos_col, F.col("_mid") + F.col("_shift"))
+    return positioned.drop("_part", "_mid", "_shift"), offset
 
 
 # Hash buckets used by ``positions_by_uniform_hash``: 2^16 fixed-width ranges.

@@ -26,17 +26,25 @@ _COMMON = {
 }
 
 
+# Rows per written CSV file.  Files holding multi-line text are read whole by
+# one task, so their size is bounded when they are written.
+ROWS_PER_CSV_FILE = 100_000
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
-              mode: str = "errorifexists") -> None:
+              mode: str = "errorifexists", rows_per_file: int = ROWS_PER_CSV_FILE) -> None:
     """Write comma-separated text with a header row.
 
-    Output is one file per partition; ``single_file`` funnels all rows through
-    one task and is only meant for small results.  An existing path makes the
-    write fail unless another ``mode`` is asked for.
+    Output is one or more files per partition, each with at most
+    ``rows_per_file`` rows; ``single_file`` funnels all rows through one task
+    into one file and is only meant for small results.  An existing path
+    makes the write fail unless another ``mode`` is asked for.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).options(**_COMMON).option("header", str(header).lower())
-        .option("lineSep", "\n").csv(path))
+    writer = out.write.mode(mode).options(**_COMMON).option("header", str(header).lower()).option("lineSep", "\n")
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(path)
 
 
 # The reader maps an unquoted empty field to null and a quoted one to this
@@ -114,10 +122,12 @@ def read_column(spark: SparkSession, path: str, column: str, data_type: str = "d
                          F.regexp_extract("_file", _PART_ORDER, 2).cast("bigint").alias("_chunk"))
     offsets, total = [], 0
     for r in sizes.orderBy("_part", "_chunk").collect():
-        offsets += [F.lit(r["_file"]), F.lit(total)]
+        offsets.append((r["_file"], total))
         total += r["_n"]
-    shift = F.create_map(*offsets) if offsets else F.create_map().cast("map<string,bigint>")
+    # One row per file: a size bound by the file count.
+    table = spark.createDataFrame(offsets, "_file string, _offset bigint")
     lines = files.select("_file", F.posexplode("_lines").alias("_i", "_text"))
     value = F.when(F.col("_text") == "", F.lit(None)).otherwise(F.col("_text")).cast(data_type)
-    return lines.select((F.element_at(shift, F.col("_file")) + F.col("_i")).cast("bigint").alias(pos_col),
-                        value.alias(column))
+    numbered = lines.join(F.broadcast(table), "_file")
+    return numbered.select((F.col("_offset") + F.col("_i")).cast("bigint").alias(pos_col), value.alias(column))
+
