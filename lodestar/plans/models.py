@@ -287,12 +287,13 @@ FROM req LEFT JOIN linear_models lm ON req.model_id = lm.model_id"""
 
 
 def gradient_descent_sql(rows_cte: str, d: int, step_size: float, num_iterations: int,
-                         start: str | None = None, extra: str = "") -> str:
+                         start: str | None = None, extra: str = "", final: str | None = None) -> str:
     """DuckDB statement of full-batch descent over ``rows(f, y)`` with ``f`` of length ``d``.
 
     The Gram sums are gathered once and a recursive CTE applies the halving
     schedule; ``start`` is a CTE body giving ``t0..t{d}`` (zeros by default).
-    Output: ``weights``, ``bias`` and any ``extra`` select items.
+    Output: ``weights``, ``bias`` and any ``extra`` select items, or the
+    ``final`` statement, which can read the fitted ``t0..t{d}`` from ``fitted``.
     """
     x = [f"f[{i + 1}]" for i in range(d)] + ["1.0"]
     sums = ", ".join([f"sum({x[i]} * {x[j]}) AS g{i}_{j}" for i in range(d + 1) for j in range(d + 1)]
@@ -311,9 +312,9 @@ it AS (
   SELECT 0 AS i, {', '.join(t)} FROM init
   UNION ALL
   SELECT i + 1, {updates} FROM it, gram WHERE i < {num_iterations - 1}
-)
-SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias{extra}
-FROM it, gram WHERE i = {num_iterations - 1}"""
+),
+fitted AS (SELECT it.*, gram.n FROM it, gram WHERE i = {num_iterations - 1})
+{final or f"SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias{extra} FROM fitted"}"""
 
 
 _POINT_ROWS_SQL = _USABLE_POINTS_SQL.replace("usable AS", "rows AS")
@@ -330,3 +331,17 @@ GRADIENT_DESCENT_RUN_SQL = gradient_descent_sql(
     _POINT_ROWS_SQL, POINT_FEATURES, 0.5, 500,
     start=(f"SELECT weights[1] AS t0, weights[2] AS t1, weights[3] AS t2, weights[4] AS t3, bias AS t4 "
            f"FROM linear_models WHERE model_id = {SCORING_MODEL}"))
+
+
+def _fitted_score_sql(f: str) -> str:
+    return (f"CASE WHEN {f} IS NOT NULL AND len({f}) = 4 AND list_count({f}) = 4 "
+            f"THEN {f}[1] * t0 + {f}[2] * t1 + {f}[3] * t2 + {f}[4] * t3 + t4 END")
+
+
+STAGE_FIT_CUSTOM_COLUMNS_SQL = gradient_descent_sql(
+    _POINT_ROWS_SQL, POINT_FEATURES, FIT_STEP_SIZE, FIT_ITERATIONS,
+    final=f"SELECT point_id, label AS y, {_fitted_score_sql('features')} AS y_hat FROM training_points, fitted")
+
+SAVED_MODEL_RELOAD_SQL = gradient_descent_sql(
+    _POINT_ROWS_SQL, POINT_FEATURES, FIT_STEP_SIZE, FIT_ITERATIONS,
+    final=f"SELECT point_id, {_fitted_score_sql('features')} AS prediction FROM training_points, fitted")

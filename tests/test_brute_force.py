@@ -163,3 +163,19 @@ def test_minibatch_estimator_reproduces_the_housing_training(spark):
     assert model.getWeights() + [model.getBias()] == pytest.approx(want["weights"] + [want["bias"]], rel=1e-9)
     curve = {r["step"]: r["mse"] for r in H.validation_curve(spark, data).collect()}
     assert dict(model.validationHistory) == pytest.approx(curve, rel=1e-9)
+
+
+def test_tfidf_matrix_is_the_pivoted_long_form(spark):
+    data = sf_dir()
+    wide = R.review_tfidf_matrix(spark, data)
+    docs = R.review_corpus(spark, data)
+    vocab = sorted(T.vocabulary(docs).collect(), key=lambda r: (-r["df"], r["term"]))
+    assert wide.columns == ["doc_id"] + [f"t_{r['term']}" for r in vocab]
+    cells: dict = {}
+    for r in R.review_tfidf_long(spark, data).collect():
+        cells.setdefault(r["doc_id"], {})[f"t_{r['term']}"] = r["tf_idf"]
+    rows = wide.collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(cells)
+    for r in rows:
+        for c in wide.columns[1:]:
+            assert r[c] == pytest.approx(cells[r["doc_id"]].get(c, 0.0), rel=1e-12)
