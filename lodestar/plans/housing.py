@@ -383,7 +383,7 @@ rows AS (SELECT [{', '.join(f'({c} - m_{c}) / s_{c}' for c in FEATURES)}] AS f,
     len(FEATURES), GD_STEP_SIZE, GD_ITERATIONS)
 
 
-def _minibatch_sql(d: int, rate: float, batch_size: int, steps: int) -> str:
+def _minibatch_sql(d: int, rate: float, batch_size: int, steps: int, final: str | None = None) -> str:
     x = [f"f[{i + 1}]" for i in range(d)] + ["1.0"]
     sums = ", ".join([f"sum({x[i]} * {x[j]}) AS g{i}_{j}" for i in range(d + 1) for j in range(d + 1)]
                      + [f"sum({x[i]} * y) AS h{i}" for i in range(d + 1)])
@@ -402,7 +402,36 @@ it AS (
   UNION ALL
   SELECT i + 1, {updates} FROM it JOIN bs ON bs.step = it.i WHERE i < {steps}
 )
-SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias FROM it WHERE i = {steps}"""
+{final or f"SELECT [{', '.join(t[:-1])}] AS weights, {t[-1]} AS bias FROM it WHERE i = {steps}"}"""
 
 
 SGD_FIT_SQL = _minibatch_sql(len(FEATURES), RATE, BATCH_SIZE, STEPS)
+
+
+def _z_score_sql(prefix: str = "") -> str:
+    """theta . z + bias for a row with raw columns, standardized with ``stats``."""
+    terms = [f"(({prefix}{c} - m_{c}) / s_{c}) * t{i}" for i, c in enumerate(FEATURES)]
+    return " + ".join(terms) + f" + t{len(FEATURES)}"
+
+
+VALIDATION_CURVE_SQL = _minibatch_sql(len(FEATURES), RATE, BATCH_SIZE, STEPS, final=f"""
+, val AS (SELECT tr.* FROM tr WHERE p >= floor(0.8 * m))
+SELECT CAST(i - 1 AS INTEGER) AS step,
+       avg(pow({_z_score_sql('val.')} - (val.value - m_value) / s_value, 2)) AS mse
+FROM it, val, stats WHERE i IN ({', '.join(str(s + 1) for s in range(0, STEPS, CURVE_EVERY))})
+GROUP BY i""")
+
+_TEST_PREDICTIONS_SQL = f"""
+SELECT block_id, pos, ({_z_score_sql()}) * s_value + m_value AS prediction, value
+FROM split, stats, (SELECT * FROM it WHERE i = {STEPS}) theta
+WHERE split = 'test' AND {_COMPLETE_SQL}"""
+
+HOUSING_REGRESSION_WORKFLOW_SQL = _minibatch_sql(
+    len(FEATURES), RATE, BATCH_SIZE, STEPS,
+    final=f"SELECT block_id, pos, prediction FROM ({_TEST_PREDICTIONS_SQL})")
+
+HOUSING_WORKFLOW_METRICS_SQL = _minibatch_sql(
+    len(FEATURES), RATE, BATCH_SIZE, STEPS,
+    final=f"""SELECT count(*) AS n, avg(pow(value - prediction, 2)) AS mse,
+       CASE WHEN var_pop(value) > 0 THEN 1 - avg(pow(value - prediction, 2)) / var_pop(value) END AS r2
+FROM ({_TEST_PREDICTIONS_SQL})""")
