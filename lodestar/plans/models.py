@@ -345,3 +345,13 @@ STAGE_FIT_CUSTOM_COLUMNS_SQL = gradient_descent_sql(
 SAVED_MODEL_RELOAD_SQL = gradient_descent_sql(
     _POINT_ROWS_SQL, POINT_FEATURES, FIT_STEP_SIZE, FIT_ITERATIONS,
     final=f"SELECT point_id, {_fitted_score_sql('features')} AS prediction FROM training_points, fitted")
+
+_EMBEDDING_ROWS_SQL = """
+rows AS (
+  SELECT CAST(embedding AS DOUBLE[]) AS f, CAST(label AS DOUBLE) AS y FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND list_count(embedding) = 64
+    AND list_bool_and(list_transform(embedding, lambda e: isfinite(e))) AND label IS NOT NULL
+)"""
+
+EMBEDDINGS_GD_FIT_SQL = gradient_descent_sql(_EMBEDDING_ROWS_SQL, EMBEDDING_FEATURES, FIT_STEP_SIZE,
+                                             FIT_ITERATIONS)

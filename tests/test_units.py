@@ -368,3 +368,18 @@ def test_command_line_runner_resolves_jobs():
         resolve("reviews._current")
     with pytest.raises(SystemExit):
         resolve("nowhere.job")
+
+
+def test_numeric_csv_fails_on_a_non_numeric_field(spark):
+    from lodestar.sources.csv import read_numeric_csv
+
+    path = os.path.join(scratch("numeric"), "in")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as out:
+        out.write("block_id,a,value\n1,2.5,3\n2,,4\n")
+    ok = sorted(tuple(r) for r in read_numeric_csv(spark, path, ["block_id", "a", "value"], ["block_id"]).collect())
+    assert ok == [(1, 2.5, 3.0), (2, None, 4.0)]
+    with open(os.path.join(path, "part-1.csv"), "w") as out:
+        out.write("block_id,a,value\n3,abc,5\n")  # made-up junk field
+    with pytest.raises(Exception):
+        read_numeric_csv(spark, path, ["block_id", "a", "value"], ["block_id"]).collect()
