@@ -1 +1 @@
-"""Functions of lodestar."""
+"""Column expressions: text cleaning, field parsing, seeded hashes, vectors and times."""

@@ -1 +1 @@
-"""Ml of lodestar."""
+"""pyspark.ml regression stages and the least-squares helpers behind them."""

@@ -1 +1 @@
-"""Operators of lodestar."""
+"""DataFrame-to-DataFrame building blocks shared by the jobs."""

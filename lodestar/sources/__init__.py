@@ -1 +1 @@
-"""Sources of lodestar."""
+"""Readers and writers: Parquet tables, raw text lines, CSV and ordered one-column files."""

@@ -1 +1 @@
-"""Streaming of lodestar."""
+"""Structured Streaming jobs for tables that arrive as feeds."""
