@@ -65,27 +65,46 @@ HASH_BUCKET_BITS = 16
 
 
 def positions_by_uniform_hash(df: DataFrame, hash_col: str, tie_col: str, pos_col: str = "pos",
-                              hash_bits: int = 60) -> tuple[DataFrame, int]:
+                              hash_bits: int = 60, flags: dict[str, Column] | None = None):
     """Positions in ``(hash_col, tie_col)`` order when the hash is uniform on [0, 2^hash_bits).
 
-    Fixed-width hash ranges are balanced by construction, so no sampling and
-    no materialization are needed: one job counts the rows of each range
-    (at most 2^16 numbers reach the driver), and the final pass numbers rows
-    inside each range with a window partitioned by range, adding the range's
-    offset from a broadcast table of at most 2^16 rows.  Deterministic for
-    any input order or partitioning.
+    ``(hash_col, tie_col)`` must be unique.  Fixed-width hash ranges are
+    balanced by construction, so no sampling and no materialization are
+    needed: one job counts the rows of each range (at most 2^16 numbers per
+    counter reach the driver), and the final pass numbers rows inside each
+    range with a window partitioned by range, adding the range's offset from
+    a broadcast table of at most 2^16 rows.  Deterministic for any input
+    order or partitioning.
+
+    ``flags`` maps output names to boolean columns; each output holds the
+    position of the row among the flagged rows (meaningful for flagged rows),
+    from the same counting job and window.  Returns the numbered rows, the
+    row count and ``{name: flagged row count}``.
     """
     spark = df.sparkSession
+    flags = flags or {}
     bucket = F.shiftright(F.col(hash_col), hash_bits - HASH_BUCKET_BITS)
     tagged = df.withColumn("_bucket", bucket)
-    counts = sorted((r["_bucket"], r["_c"]) for r in
-                    tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c")).collect())
-    offsets, total = [], 0
-    for b, c in counts:
-        offsets.append((b, total))
-        total += c
-    table = spark.createDataFrame(offsets, "_bucket bigint, _offset bigint")
+    for i, cond in enumerate(flags.values()):
+        tagged = tagged.withColumn(f"_flag{i}", F.when(cond, 1).otherwise(0))
+    counters = [F.count(F.lit(1)).alias("_c")] + [F.sum(f"_flag{i}").alias(f"_c{i}") for i in range(len(flags))]
+    counts = sorted(tagged.groupBy("_bucket").agg(*counters).collect(), key=lambda r: r["_bucket"])
+    names = ["_c"] + [f"_c{i}" for i in range(len(flags))]
+    running = dict.fromkeys(names, 0)
+    offsets = []
+    for r in counts:
+        offsets.append((r["_bucket"], *[running[c] for c in names]))
+        for c in names:
+            running[c] += r[c]
+    schema = "_bucket bigint, _offset bigint" + "".join(f", _offset{i} bigint" for i in range(len(flags)))
+    table = spark.createDataFrame(offsets, schema)
     within = Window.partitionBy("_bucket").orderBy(hash_col, tie_col)
     numbered = tagged.join(F.broadcast(table), "_bucket").withColumn(
         pos_col, F.row_number().over(within) - 1 + F.col("_offset"))
-    return numbered.drop("_bucket", "_offset"), total
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i, name in enumerate(flags):
+        numbered = numbered.withColumn(
+            name, F.sum(f"_flag{i}").over(upto) - F.col(f"_flag{i}") + F.col(f"_offset{i}"))
+    dropped = ["_bucket", "_offset"] + [f"_{k}{i}" for i in range(len(flags)) for k in ("flag", "offset")]
+    totals = {name: running[f"_c{i}"] for i, name in enumerate(flags)}
+    return numbered.drop(*dropped), running["_c"], totals

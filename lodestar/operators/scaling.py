@@ -41,6 +41,7 @@ class Standardizer:
 
     means: dict[str, float]
     scales: dict[str, float]
+    counts: dict[str, int] | None = None
 
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None, prefix: str = "z_",
                   keep: Sequence[str] = ()) -> DataFrame:
@@ -61,4 +62,5 @@ def fit_standardizer(df: DataFrame, columns: Sequence[str]) -> Standardizer:
     rows = column_stats(df, columns).collect()
     means = {r["column_name"]: r["mean"] for r in rows}
     scales = {r["column_name"]: r["scale"] for r in rows}
-    return Standardizer(means, scales)
+    counts = {r["column_name"]: r["n"] for r in rows}
+    return Standardizer(means, scales, counts)

@@ -29,7 +29,7 @@ def train_test_split(df: DataFrame, key: str, train_size: float = 0.75, seed: in
     materialization).
     """
     hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
-    ranked, n = positions_by_uniform_hash(hashed, "_h", key, "_pos")
+    ranked, n, _ = positions_by_uniform_hash(hashed, "_h", key, "_pos")
     n_train = math.floor(train_size * n)
     is_train = F.col("_pos") < n_train
     return ranked.select(
@@ -39,6 +39,30 @@ def train_test_split(df: DataFrame, key: str, train_size: float = 0.75, seed: in
     )
 
 
+def split_with_subset_positions(df: DataFrame, key: str, subset: Column, subset_pos: str,
+                                train_size: float = 0.75, seed: int = 42) -> tuple[DataFrame, int, int]:
+    """``train_test_split`` that also numbers the rows satisfying ``subset``.
+
+    ``subset_pos`` is a row's position among the subset rows in split order.
+    The train part is a prefix of that order, so for subset rows of the train
+    part it is also their position among the subset's train rows - what a
+    holdout cut of, say, complete training rows needs - and it comes from the
+    same counting job and window as the split.  Returns the rows, n and the
+    size of the train part.
+    """
+    hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
+    ranked, n, _ = positions_by_uniform_hash(hashed, "_h", key, "_pos", flags={subset_pos: subset})
+    n_train = math.floor(train_size * n)
+    is_train = F.col("_pos") < n_train
+    out = ranked.select(
+        *[c for c in df.columns],
+        F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias("split"),
+        F.when(is_train, F.col("_pos")).otherwise(F.col("_pos") - n_train).alias("pos"),
+        F.col(subset_pos),
+    )
+    return out, n, n_train
+
+
 def hash_holdout_split(df: DataFrame, key: str, seed: int = 42,
                        fraction: float = 0.8) -> tuple[DataFrame, int, int]:
     """``holdout_split`` for rows kept in seeded-hash order (as ``train_test_split`` leaves them).
@@ -47,7 +71,7 @@ def hash_holdout_split(df: DataFrame, key: str, seed: int = 42,
     order as their split positions - without materializing them.
     """
     hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
-    ranked, m = positions_by_uniform_hash(hashed.drop("pos"), "_h", key, "pos")
+    ranked, m, _ = positions_by_uniform_hash(hashed.drop("pos"), "_h", key, "pos")
     f = math.floor(fraction * m)
     role = F.when(F.col("pos") < f, F.lit(FIT)).otherwise(F.lit(VALIDATION))
     return ranked.drop("_h").withColumn("role", role), m, f

@@ -10,6 +10,8 @@ rows; mini-batch training draws 500 seeded batches of 1,000 fit rows.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,14 @@ from lodestar.ml.minibatch import batch_rows, train_minibatch
 from lodestar.operators.metrics import regression_metrics as metrics_of
 from lodestar.operators.sampling import sample_batches as draw_batches
 from lodestar.operators.scaling import Standardizer, column_stats, fit_standardizer
-from lodestar.operators.splits import FIT, TRAIN, hash_holdout_split, train_test_split
+from lodestar.operators.splits import (
+    FIT,
+    TRAIN,
+    VALIDATION,
+    hash_holdout_split,
+    split_with_subset_positions,
+    train_test_split,
+)
 from lodestar.plans.models import HOUSING_MODEL, gradient_descent_sql, load_model
 from lodestar.session import work_path
 from lodestar.sources.csv import read_column, read_numeric_csv, write_column, write_csv
@@ -51,10 +60,8 @@ def read_housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete(df: DataFrame) -> DataFrame:
-    cond = F.lit(True)
-    for c in COLUMNS:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    """Rows with no null column."""
+    return df.where(_complete_condition())
 
 
 def split_housing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +69,19 @@ def split_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(read_housing(spark, data_dir), "block_id", TRAIN_SIZE, SEED)
 
 
+def _complete_condition() -> Column:
+    cond = F.lit(True)
+    for c in COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = split_housing(spark, data_dir)
+    """Complete train rows with ``cpos``, their position among complete train rows in split order.
+
+    The split and this numbering share one counting job and one window.
+    """
+    split = _split_with_complete_positions(spark, data_dir)
     return complete(split.where(F.col("split") == TRAIN))
 
 
@@ -80,8 +98,15 @@ class _Prepared:
         self._cached = []
         self.train = self._keep(train, cache)
         self.scaler = fit_standardizer(self.train, COLUMNS)
-        z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", "pos"])
-        ranked, self.m, self.f = hash_holdout_split(z, "block_id", SEED, FIT_FRACTION)
+        if "cpos" in train.columns:
+            # Positions among complete train rows came with the split.
+            self.m = self.scaler.counts[TARGET]
+            self.f = math.floor(FIT_FRACTION * self.m)
+            z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", F.col("cpos").alias("pos")])
+            ranked = z.withColumn("role", F.when(F.col("pos") < self.f, F.lit(FIT)).otherwise(F.lit(VALIDATION)))
+        else:
+            z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", "pos"])
+            ranked, self.m, self.f = hash_holdout_split(z, "block_id", SEED, FIT_FRACTION)
         self.ranked = self._keep(ranked, cache)
 
     def _keep(self, df: DataFrame, cache: bool) -> DataFrame:
@@ -122,12 +147,23 @@ def _score(theta: np.ndarray, columns) -> Column:
 # --- split, scan, projection ---------------------------------------------------------
 
 
+def _split_with_complete_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, _, _ = split_with_subset_positions(read_housing(spark, data_dir), "block_id", _complete_condition(),
+                                              "cpos", TRAIN_SIZE, SEED)
+    return split
+
+
 def write_split(split: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the train and test parts as CSV with a header, ``value`` last."""
+    """Write the train and test parts as CSV with a header, ``value`` last.
+
+    Each row carries ``pos`` (its position in its part) and, when the split
+    has it, ``cpos`` (its position among the complete rows, in split order).
+    """
+    extra = ["cpos"] if "cpos" in split.columns else []
     paths = []
     for part in (TRAIN, "test"):
         path = f"{out_dir}/{part}"
-        write_csv(split.where(F.col("split") == part).select("block_id", "pos", *COLUMNS), path)
+        write_csv(split.where(F.col("split") == part).select("block_id", "pos", *extra, *COLUMNS), path)
         paths.append(path)
     return paths[0], paths[1]
 
@@ -274,9 +310,9 @@ def run_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     r2) and the folder holding the train, test and predictions files.
     """
     out_dir = out_dir or work_path(spark, "housing_regression_workflow")
-    train_path, test_path = write_split(split_housing(spark, data_dir), out_dir)
-    csv_columns = ["block_id", "pos", *COLUMNS]
-    ints = ["block_id", "pos"]
+    train_path, test_path = write_split(_split_with_complete_positions(spark, data_dir), out_dir)
+    csv_columns = ["block_id", "pos", "cpos", *COLUMNS]
+    ints = ["block_id", "pos", "cpos"]
     train = complete(read_numeric_csv(spark, train_path, csv_columns, integer_columns=ints))
     test = complete(read_numeric_csv(spark, test_path, csv_columns, integer_columns=ints))
     prep = _Prepared(train, cache=True)
