@@ -383,3 +383,13 @@ def test_numeric_csv_fails_on_a_non_numeric_field(spark):
         out.write("block_id,a,value\n3,abc,5\n")  # made-up junk field
     with pytest.raises(Exception):
         read_numeric_csv(spark, path, ["block_id", "a", "value"], ["block_id"]).collect()
+
+
+def test_read_lines_keeps_blank_lines_and_strips_outer_space(spark):
+    from lodestar.sources.lines import read_lines
+
+    folder = scratch("lines")
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as out:
+        out.write("id,price\r\n  1,20\t\r\n\r\n\t\n2,30")
+    lines = sorted(r["line"] for r in read_lines(spark, folder).collect())
+    assert lines == ["", "", "1,20", "2,30", "id,price"]
