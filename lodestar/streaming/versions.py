@@ -38,46 +38,54 @@ CHANGE_SCHEMA = ("review_id bigint, change int, hotel_id bigint, rating int, pos
 _FIELDS = ["ingested_at", "review", "rating", "hotel_id", "posted_at", "terms"]
 
 
-def _clean(value):
-    """A pandas cell as a plain Python value (None for nulls)."""
-    if isinstance(value, np.ndarray | list | tuple):
-        return list(value)
-    if isinstance(value, np.generic):
-        value = value.item()
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return None
-    return value
-
-
-def _rank(version: dict) -> tuple:
-    """Ordering of versions of one review: ingested_at, then text (null lowest), then rating."""
-    def null_lowest(v, zero):
-        return (v is not None, v if v is not None else zero)
-
-    return (version["ingested_at"], *null_lowest(version["review"], ""),
-            *null_lowest(version["rating"], 0), *null_lowest(version["hotel_id"], 0),
-            *null_lowest(version["posted_at"], 0))
-
-
-def _track(key, batches, state):
-    stored = dict(zip(_FIELDS, state.get)) if state.exists else None
-    best = stored
-    for pdf in batches:
-        for record in pdf.to_dict("records"):
-            version = {f: _clean(record[f]) for f in _FIELDS}
-            if version["rating"] is not None:
-                version["rating"] = int(version["rating"])
-            if best is None or _rank(version) > _rank(best):
-                best = version
-    if best is stored:
-        return
-    state.update(tuple(best[f] for f in _FIELDS))
-    rows = ([(key[0], -1, stored["hotel_id"], stored["rating"], stored["posted_at"], stored["terms"])]
-            if stored is not None else [])
-    rows.append((key[0], 1, best["hotel_id"], best["rating"], best["posted_at"], best["terms"]))
-    out = pd.DataFrame(rows, columns=["review_id", "change", "hotel_id", "rating", "posted_at", "terms"])
-    out["rating"] = out["rating"].astype("Int32")
-    yield out
+def _version_tracker():
+    """The per-key state function.
+
+    Built inside a factory so that it and its helpers are shipped to the
+    Python workers by value: workers need NumPy and pandas, not this package.
+    """
+    fields = list(_FIELDS)
+
+    def clean(value):
+        """A pandas cell as a plain Python value (None for nulls)."""
+        if isinstance(value, np.ndarray | list | tuple):
+            return list(value)
+        if isinstance(value, np.generic):
+            value = value.item()
+        if value is None or (isinstance(value, float) and math.isnan(value)):
+            return None
+        return value
+
+    def rank(version: dict) -> tuple:
+        """Ordering of versions of one review: ingested_at, then text (null lowest), then rating."""
+        def null_lowest(v, zero):
+            return (v is not None, v if v is not None else zero)
+
+        return (version["ingested_at"], *null_lowest(version["review"], ""),
+                *null_lowest(version["rating"], 0), *null_lowest(version["hotel_id"], 0),
+                *null_lowest(version["posted_at"], 0))
+
+    def track(key, batches, state):
+        stored = dict(zip(fields, state.get)) if state.exists else None
+        best = stored
+        for pdf in batches:
+            for record in pdf.to_dict("records"):
+                version = {f: clean(record[f]) for f in fields}
+                if version["rating"] is not None:
+                    version["rating"] = int(version["rating"])
+                if best is None or rank(version) > rank(best):
+                    best = version
+        if best is stored:
+            return
+        state.update(tuple(best[f] for f in fields))
+        rows = ([(key[0], -1, stored["hotel_id"], stored["rating"], stored["posted_at"], stored["terms"])]
+                if stored is not None else [])
+        rows.append((key[0], 1, best["hotel_id"], best["rating"], best["posted_at"], best["terms"]))
+        out = pd.DataFrame(rows, columns=["review_id", "change", "hotel_id", "rating", "posted_at", "terms"])
+        out["rating"] = out["rating"].astype("Int32")
+        yield out
+
+    return track
 
 
 def review_changes(feed: DataFrame, with_terms: bool = True) -> DataFrame:
@@ -87,5 +95,5 @@ def review_changes(feed: DataFrame, with_terms: bool = True) -> DataFrame:
     rows = feed.select("review_id", F.unix_micros("ingested_at").alias("ingested_at"), "review", "rating",
                        "hotel_id", F.unix_micros("posted_at").alias("posted_at"), terms.alias("terms"))
     changes = rows.groupBy("review_id").applyInPandasWithState(
-        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _version_tracker(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return changes.withColumn("posted_at", F.timestamp_micros("posted_at"))
