@@ -6,8 +6,8 @@ writes each micro-batch so that a replay after a restart leaves the sink as
 it was:
 
 * ``foreachBatch`` sinks commit micro-batch ``b`` as table version ``b + 1``,
-  merged into the greatest version below it (``operators.store``), so a
-  replayed batch rewrites the same version with the same content;
+  merged into the greatest version below it (``operators.store``); a
+  replayed batch finds its version already committed and leaves it as is;
 * append-only results use Spark's file sink, whose commit log makes each
   batch's files visible exactly once.
 
