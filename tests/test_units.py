@@ -393,3 +393,13 @@ def test_read_lines_keeps_blank_lines_and_strips_outer_space(spark):
         out.write("id,price\r\n  1,20\t\r\n\r\n\t\n2,30")
     lines = sorted(r["line"] for r in read_lines(spark, folder).collect())
     assert lines == ["", "", "1,20", "2,30", "id,price"]
+
+
+def test_a_committed_version_is_never_rewritten(spark):
+    from lodestar.operators.store import commit_version, read_version
+
+    store = os.path.join(scratch("replay"), "table")
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert commit_version(first, store, 1) is True
+    assert commit_version(spark.createDataFrame([(1, "b")], "k int, v string"), store, 1) is False
+    assert [tuple(r) for r in read_version(spark, store, 1).collect()] == [(1, "a")]
