@@ -7,8 +7,9 @@ come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, packing, token_files
+from lodestar.llm import bpe, neighbours, packing, token_files, top_products
 from lodestar.llm.arrow import tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
@@ -34,3 +35,16 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "token_files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER))
     return token_files.token_checksums(spark, path)
+
+
+def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 embeddings with the highest product for every fiftieth one, in steps of 1/256."""
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return top_products.top_products(rows, F.col("vec_id") % 50 == 0)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings found for every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0)
