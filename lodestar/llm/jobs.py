@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, neighbours, packing, token_files, top_products
+from lodestar.llm import bpe, neighbours, packing, simhash, token_files, top_products
 from lodestar.llm.arrow import tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
@@ -48,3 +48,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest embeddings found for every fiftieth one."""
     rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest_neighbours(rows, F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint (hex) and near-duplicate component of every document."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
