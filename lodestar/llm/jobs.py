@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, neighbours, packing, simhash, token_files, top_products
+from lodestar.llm import bpe, neighbours, packing, secrets, simhash, token_files, top_products
 from lodestar.llm.arrow import tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
@@ -54,3 +54,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (hex) and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open secrets of every document, counted and digested, and all spans found under its layers."""
+    found = secrets.scan_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("open_secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    counts = [count(kind).alias(f"n_{kind}") for kind in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written("open_secrets"), 256).alias("base_sha256"),
+                        secrets.written("secrets").alias("spans"))
