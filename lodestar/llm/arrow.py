@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import DataType, StructField, StructType
 
 #: Text handled at once in a task; keeps a worker within a few hundred MB.
 SLICE_BYTES = 24 << 20
@@ -38,6 +39,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def with_fields(schema: StructType, added: dict[str, DataType]) -> StructType:
+    """``schema`` with more nullable fields at its end."""
+    return StructType([*schema.fields, *(StructField(name, kind) for name, kind in added.items())])
+
+
 def raw_text(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the n + 1 offsets of the texts in them."""
     if not len(texts):

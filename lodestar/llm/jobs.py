@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, neighbours, packing, secrets, simhash, token_files, top_products
+from lodestar.llm import bpe, html, neighbours, packing, quality, secrets, simhash, token_files, top_products, toxicity
 from lodestar.llm.arrow import tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+#: Order of the toxicity chain: abuse of form (shouting, symbols, repetition) comes before toxic words.
+TOXICITY = ("disruptive", "toxic")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(secrets.written("open_secrets"), 256).alias("base_sha256"),
                         secrets.written("secrets").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return html.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of all ids, chosen by checksum, is never learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_documents(docs, quality.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels table as categories of the toxicity chain."""
+    return read_table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("disruptive"), F.col("toxic"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags and probabilities of the toxicity categories for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    chain = toxicity.train(docs, toxicity_labels(spark, data_dir), TOXICITY)
+    return toxicity.score_documents(docs, chain).select(
+        "doc_id", "toxic", "toxic_probability", "disruptive", "disruptive_probability")

@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from lodestar.llm.arrow import raw_text, text_slices
+from lodestar.llm.arrow import raw_text, text_slices, with_fields
 
 #: Steps of each line feature; between them a feature counts as a constant.
 STEPS = {
@@ -216,5 +217,4 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
             scores = [field.score(*line_features(part.column("text"))) for part in text_slices([whole])]
             yield whole.append_column("quality_score", pa.array(np.concatenate([np.zeros(0), *scores])))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{fields}, quality_score double")
+    return docs.mapInArrow(score, with_fields(docs.schema, {"quality_score": DoubleType()}))

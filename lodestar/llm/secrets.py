@@ -21,6 +21,9 @@ from contextlib import suppress
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from lodestar.llm.arrow import with_fields
 
 #: Kinds of secrets in the order in which they are reported.
 KINDS = ("assign", "access", "hex")
@@ -36,7 +39,7 @@ CONTROLS = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 #: Unpacked text of one document at most; it only stops archives built to overflow memory.
 UNPACKED = 1 << 26
 
-SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+SPANS = ArrayType(StructType().add("kind", "string").add("start", "long").add("end", "long"))
 
 
 class Layer:
@@ -188,8 +191,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                 batch = batch.append_column(name, pa.array(values, kind))
             yield batch
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(scan, f"{fields}, open_secrets {SPANS}, secrets {SPANS}, redacted string")
+    return docs.mapInArrow(scan, with_fields(docs.schema, dict(zip(names, (SPANS, SPANS, StringType())))))
 
 
 def written(spans: str) -> Column:
