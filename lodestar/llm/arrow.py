@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import DataType, StructField, StructType
 
 #: Text handled at once in a task; keeps a worker within a few hundred MB.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,6 +61,14 @@ def byte_strings(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def packed_lists(lists: Iterable[bytes]) -> pa.ListArray:
+    """Lists of int32 from their bytes."""
+    lists = list(lists)
+    ends = np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists))) // 4
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                    pa.array(np.frombuffer(b"".join(lists), np.int32)))
+
+
 def ranges(counts: np.ndarray) -> np.ndarray:
     """0..c-1 for each count c, one after the other."""
     ends = np.cumsum(counts)

@@ -14,6 +14,7 @@ come before the merges that made them.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
@@ -24,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.arrow import byte_strings, raw_text, text_slices
+from lodestar.llm.arrow import byte_strings, packed_lists, raw_text, text_slices
 
 #: How GPT-2 style vocabularies split text; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,14 +134,16 @@ class TextEncoder:
             self.words[rank] = token
         self.lengths = list(map(len, self.words))
         self.vocabulary = pa.array(self.words, pa.binary())
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of one match of the pattern, as the bytes of int32."""
         ids = self.pieces.get(piece)
         if ids is None:
             data = piece.encode()
             whole = self.prefixes.ranks.get(data)
-            ids = [whole] if whole is not None else self.prefixes.tokens(self.prefixes.extend(data, []), self.lengths)
+            found = [whole] if whole is not None else self.prefixes.tokens(self.prefixes.extend(data, []), self.lengths)
+            ids = array("i", found).tobytes()
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
             self.pieces[piece] = ids
@@ -153,14 +156,9 @@ class TextEncoder:
         starts[bounds[:-1][bounds[:-1] < len(data)]] = True
         through = np.concatenate([[0], np.cumsum(starts)])[bounds]
         parts = byte_strings(data, np.flatnonzero(starts)).dictionary_encode()
-        values, counts = [], []
-        for at in range(0, len(parts.dictionary), 50_000):
-            ids = [[i for piece in self.pattern.findall(part) for i in self.encode_piece(piece)]
-                   for part in parts.dictionary.slice(at, 50_000).cast(pa.string()).to_pylist()]
-            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            values.append(np.fromiter((i for part in ids for i in part), np.int32))
-        offsets = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))).astype(np.int32)
-        table = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
+        encode = self.encode_piece
+        table = packed_lists(b"".join(map(encode, self.pattern.findall(part)))
+                             for part in parts.dictionary.cast(pa.string()).to_pylist())
         ids = table.take(parts.indices)
         return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[through]), ids.values)
 

@@ -2,19 +2,22 @@
 
 The vocabulary drops white space and splits letters from punctuation before it
 merges anything, so a text's ids are the ids of its parts.  Each distinct part
-of a slice of documents is therefore tokenized once, and the documents' ids are
-gathered from that table.
+is therefore tokenized once, and the documents' ids are gathered from that table.
 """
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 
-from lodestar.llm.arrow import byte_strings, raw_text
+from lodestar.llm.arrow import byte_strings, packed_lists, raw_text
 
 #: Parts handed to the tokenizer at once (its results take about 1 KB each).
 PARTS = 20_000
+#: Parts whose ids are remembered from slice to slice, before the memory starts anew.
+REMEMBERED = 400_000
 
 
 class WordTokenizer:
@@ -29,6 +32,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.units = _byte_units()
+        self.known: dict[str, bytes] = {}
         self.end_id = end_id
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -56,16 +62,30 @@ class WordTokenizer:
 
     def _table(self, parts: pa.BinaryArray) -> pa.ListArray:
         """Ids of each part, and after them a last entry that holds the end id."""
-        values, counts = [], []
-        for at in range(0, len(parts), PARTS):
-            words = parts.slice(at, PARTS).cast(pa.string()).to_pylist()
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            values.append(np.fromiter((i for part in ids for i in part), np.int32))
-        values.append(np.array([self.end_id], np.int32))
-        counts.append(np.array([1]))
-        offsets = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)))
+        words = parts.cast(pa.string()).to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        new = [word for word in words if word not in known]
+        other = []
+        for word in new:
+            if word.isalpha() and max(word) < "\u0250" and word == word.lower():
+                # nothing to normalize or split in a lower-case Latin word
+                units = word if word.isascii() else word.encode().decode("latin-1").translate(self.units)
+                known[word] = array("i", [token.id for token in self.model.tokenize(units)]).tobytes()
+            else:
+                other.append(word)
+        for at in range(0, len(other), PARTS):
+            some = other[at:at + PARTS]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = array("i", found.ids).tobytes()
+        return packed_lists([*map(known.__getitem__, words), array("i", [self.end_id]).tobytes()])
+
+
+def _byte_units() -> dict[int, str]:
+    """The visible characters that byte-level vocabularies write for bytes that are none."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
 def _byte_kinds() -> np.ndarray:
