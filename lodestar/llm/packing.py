@@ -33,6 +33,8 @@ from lodestar.llm.token_files import encode_documents, list_checksums, write_tok
 QUEUES = 256
 #: Shares are whole parts of this number, so that turns are exact integers.
 SHARE_UNITS = 1 << 20
+#: Pairs of file and source up to which their places are sent to all executors (about 50 MB).
+SENT_PLACES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -133,18 +135,21 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
     held = rows.groupBy("part", "source").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     held = held.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    sources = held.groupBy("source").agg(F.sum("n").alias("n"))
+    sources = held.groupBy("source").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
     by_size = Window.orderBy(F.desc("n"), F.asc("source"))
     sources = sources.withColumn("queue", F.least(F.row_number().over(by_size), F.lit(QUEUES)) - 1)
     in_queue = Window.partitionBy("queue").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
     sources = sources.withColumn("base", F.coalesce(F.sum("n").over(in_queue), F.lit(0)))
-    queues = sources.groupBy("queue").agg(F.sum("n").alias("n"), F.first("source").alias("source")).orderBy("queue").collect()
+    queues = sources.groupBy("queue").agg(F.sum("n").alias("n"), F.first("source").alias("source"),
+                                          F.sum("files").alias("places")).orderBy("queue").collect()
     schedule = _schedule(queues, shares, window, quantum)
 
     places = held.alias("h").join(sources.alias("s"), F.col("h.source").eqNullSafe(F.col("s.source"))).select(
-        "h.part", F.col("h.source").alias("_source"), "queue", (F.col("base") + F.col("before")).alias("queue_start"))
+        "h.part", F.col("h.source").alias("_source"), "queue", (F.col("base") + F.col("before")).alias("place_start"))
+    if sum(q["places"] for q in queues) <= SENT_PLACES:
+        places = F.broadcast(places)  # so the ids need not be shuffled
     placed = rows.join(places, (rows.part == places.part) & rows.source.eqNullSafe(places._source)).select(
-        "doc_id", rows.source, "queue", (F.col("queue_start") + F.col("part_start")).alias("queue_start"),
+        "doc_id", rows.source, "queue", (F.col("place_start") + F.col("part_start")).alias("queue_start"),
         "n_tokens", "tokens")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
