@@ -124,6 +124,6 @@ def list_checksums(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     import zlib
 
     offsets = ids.offsets.to_numpy().astype(np.int64)
-    raw = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
+    raw = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)).cast("B")
     sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(offsets[:-1], offsets[1:])]
     return np.array(sums, np.int64), np.diff(offsets)
