@@ -4,7 +4,7 @@ Text blocks of a page are grouped by their tag path, the block elements from
 the root down to the text.  For each path, the mean text length per block and
 the mean punctuation per block are fused into one ratio: articles have long,
 punctuated blocks, menus and labels short ones.  The ratio is smoothed over the
-path's ancestors, so that a heading or a short list inside an article shares in
+path's ancestors, the nearest ones most, so that a heading or a short list inside an article shares in
 the article's ratio.  Paths that reach a part of the best ratio are content.
 
 Elements that say by name, class, id or role that they are navigation, adverts,
@@ -48,7 +48,7 @@ LABELS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb
           "promoted", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
           "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Part of the best ratio that a path must reach.
-THRESHOLD = 0.25
+THRESHOLD = 0.15
 
 
 def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -113,7 +113,11 @@ def path_ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
             total[path[:depth]] += ratio * count[path]
             inside[path[:depth]] += count[path]
     around = {path: total[path] / inside[path] for path in total}
-    return {path: sum(around[path[:depth]] for depth in range(len(path) + 1)) / (len(path) + 1) for path in fused}
+    smooth = {}
+    for path in fused:
+        weights = [0.5 ** (len(path) - depth) for depth in range(len(path) + 1)]
+        smooth[path] = sum(w * around[path[:depth]] for depth, w in enumerate(weights)) / sum(weights)
+    return smooth
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
