@@ -5,8 +5,8 @@
 
 The job is ``<module>.<function>`` from ``lodestar.plans`` or
 ``lodestar.streaming.jobs`` (``streaming.<function>``).  The session comes
-from ``spark-submit`` settings when present; ``--master`` and
-``--checkpoint-dir`` fill in what is missing for local runs.
+from the settings of ``spark-submit``, which stay as they are; ``--master`` and
+``--checkpoint-dir`` fill in what is missing.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet (the path must not exist)")
     parser.add_argument("--show", action="store_true", help="print the first rows")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master, if spark-submit or its settings don't name one")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and written outputs")
     args = parser.parse_args(argv)
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}

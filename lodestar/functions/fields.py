@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \s is exactly ASCII whitespace: space, tab, LF, VT, FF and CR.
-_OUTER_ASCII_SPACE = r"^\s+|\s+$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-_UNSIGNED_INTEGER = r"^[0-9]+$"
+# \z is the very end: $ would also match before a final line terminator.
+_OUTER_ASCII_SPACE = r"\A\s+|\s+\z"
+_SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
+_UNSIGNED_INTEGER = r"\A[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PRICE_FROM_RIGHT = 7
 ROOM_TYPE_FROM_RIGHT = 8
@@ -53,9 +55,12 @@ def parse_unsigned_integer(text: Column) -> Column:
 
 
 def parse_finite_double(text: Column) -> Column:
-    """A finite double, else null (NaN, infinities and junk are rejected)."""
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    """A finite decimal number, else null.
+
+    NaN, infinities, junk and type suffixes (``1.0d``), which a cast accepts, are rejected.
+    """
+    value = F.when(F.trim(text).rlike(_DECIMAL), F.trim(text).try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def price_field(line: Column, position: int = PRICE_FROM_RIGHT, sep: str = ",") -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.vectors import as_double_array
 from lodestar.ml.descent import mean_squared_error, minibatch_descent
 from lodestar.ml.gram import gram, grouped_gram
-from lodestar.ml.regression import LinearModel, check_training_schema, modal_length, rejection_reason
+from lodestar.ml.regression import LinearModel, check_training_schema, common_length, rejection_reason
 from lodestar.operators.positions import positions_and_count
 from lodestar.operators.sampling import sample_batches
 
@@ -95,7 +95,7 @@ class MiniBatchRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCo
             raise ValueError("orderCol is required: the holdout cut follows the row order")
         order = self.getOrDefault(self.orderCol)
         d = (self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures)
-             else modal_length(dataset, features_col))
+             else common_length(dataset, features_col))
         feats = as_double_array(F.col(features_col), dataset.schema[features_col].dataType)
         rows = dataset.select(F.col(order).alias("_order"), feats.alias("_f"),
                               F.col(label_col).cast("double").alias("y"))

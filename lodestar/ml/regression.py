@@ -10,14 +10,12 @@ standard ML writers, alone or inside a ``Pipeline``/``PipelineModel``; the
 coefficients are stored as parameters and round-trip bit for bit.
 
 Usable training rows have a non-null vector of exactly ``numFeatures`` non-null
-finite elements and a non-null finite label.  When ``numFeatures`` is unset it
-is taken as the most common vector length.
+finite elements and a non-null finite label.  ``numFeatures`` may stay unset
+when all vectors have the same length; otherwise fitting raises an error.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -75,13 +73,16 @@ def usable_rows(df: DataFrame, features_col: str, label_col: str,
     return ok.select(append_one(F.col("_f")).alias("x"), "y")
 
 
-def modal_length(df: DataFrame, features_col: str) -> int:
+def common_length(df: DataFrame, features_col: str) -> int:
+    """The length that all non-null vectors share; an error lists the lengths if they differ."""
     feats = as_double_array(F.col(features_col), df.schema[features_col].dataType)
-    row = (df.select(F.size(feats).alias("k")).where(F.col("k") >= 0).groupBy("k").count()
-           .orderBy(F.col("count").desc(), F.col("k").asc()).first())
-    if row is None:
+    sizes = df.where(feats.isNotNull()).groupBy(F.size(feats).alias("k")).count().orderBy("k").take(20)
+    if not sizes:
         raise ValueError("no feature vectors to learn from")
-    return int(row["k"])
+    if len(sizes) > 1:
+        found = ", ".join(f"{r['k']} ({r['count']} rows)" for r in sizes)
+        raise ValueError(f"feature vectors differ in length: {found}; set numFeatures to the one to learn from")
+    return int(sizes[0]["k"])
 
 
 class GradientDescentRegressor(Estimator, _LinearParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -139,7 +140,7 @@ class GradientDescentRegressor(Estimator, _LinearParams, DefaultParamsReadable,
         features_col, label_col = self.getFeaturesCol(), self.getLabelCol()
         check_training_schema(dataset.schema, features_col, label_col)
         d = (self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures)
-             else modal_length(dataset, features_col))
+             else common_length(dataset, features_col))
         rows = usable_rows(dataset, features_col, label_col, d)
         stats = gram(rows, "x", "y", d + 1)
         start = (np.array(self.getOrDefault(self.initialWeights), dtype=float)
@@ -218,8 +219,3 @@ class LinearModel(Model, _LinearParams, DefaultParamsReadable, DefaultParamsWrit
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) "
                   f"RETURNS DOUBLE RETURN {self.sql_body('x')}")
         return name
-
-
-def finite_or_raise(values) -> None:
-    if not all(math.isfinite(v) for v in values):
-        raise ArithmeticError("a coefficient is not finite")

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.hashing import seeded_hash
-from lodestar.operators.positions import positions_and_count, positions_by_uniform_hash
+from lodestar.operators.positions import positions_by_uniform_hash
 
 TRAIN, TEST = "train", "test"
 FIT, VALIDATION = "fit", "validation"
@@ -61,30 +61,3 @@ def split_with_subset_positions(df: DataFrame, key: str, subset: Column, subset_
         F.col(subset_pos),
     )
     return out, n, n_train
-
-
-def hash_holdout_split(df: DataFrame, key: str, seed: int = 42,
-                       fraction: float = 0.8) -> tuple[DataFrame, int, int]:
-    """``holdout_split`` for rows kept in seeded-hash order (as ``train_test_split`` leaves them).
-
-    Renumbers the rows 0..m-1 by ``(seeded_hash(seed, key), key)`` - the same
-    order as their split positions - without materializing them.
-    """
-    hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
-    ranked, m, _ = positions_by_uniform_hash(hashed.drop("pos"), "_h", key, "pos")
-    f = math.floor(fraction * m)
-    role = F.when(F.col("pos") < f, F.lit(FIT)).otherwise(F.lit(VALIDATION))
-    return ranked.drop("_h").withColumn("role", role), m, f
-
-
-def holdout_split(df: DataFrame, order: str, fraction: float = 0.8) -> tuple[DataFrame, int, int]:
-    """Renumber rows 0..m-1 by ``order`` and mark the leading ``floor(fraction*m)`` as 'fit'.
-
-    Returns the rows with ``pos`` and ``role``, m and the number of fit rows.
-    The row at position ``floor(fraction*m)`` is validation only.
-    """
-    ranked, m = positions_and_count(df.withColumnRenamed(order, "_order"), ["_order"], "pos")
-    ranked = ranked.drop("_order") if order == "pos" else ranked.withColumnRenamed("_order", order)
-    f = math.floor(fraction * m)
-    role = F.when(F.col("pos") < f, F.lit(FIT)).otherwise(F.lit(VALIDATION))
-    return ranked.withColumn("role", role), m, f

@@ -1,78 +1,122 @@
-"""Keyed tables that are replaced version by version, so loads can be repeated.
-
-Without a transactional table format, an upsert is written as a complete new
-*version* of the table: ``<path>/version=<n>/``.  Spark's file commit protocol
-moves data files into a version folder only when its write job commits, so a
-load that stops half-way leaves the previous version as the current one, and
-re-running it writes the version then.  A committed version is never
-rewritten or deleted; readers take the greatest committed version.  Old
-versions are kept; expiring them is left to the operator of the storage.
-
-Tables kept this way are small relative to their inputs (per-file summaries,
-one current row per key), and every load is one shuffle of old rows plus new
-rows by key.
+"""Stored tables that grow version by version, so loads can be repeated.
+
+Every load writes its rows to a new folder of its own and then publishes the
+folder with one row in the table's manifest.  The manifest row is a single
+file that appears at once, and readers only read published folders: a load
+that stops half-way leaves no trace in the table, and running it again
+publishes its version then.  A published version is never changed.
+
+A *complete* version holds the whole table.  Other versions hold the rows that
+a load adds; they are read together with all versions back to the last
+complete one.  ``compact`` writes a complete copy of the current version, so
+that reads stay short.  Unused folders are left to the operator of the storage.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-VERSION_COL = "version"
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
+MANIFEST = "version bigint, folder string, complete boolean"
+
+
+def _published(spark: SparkSession, path: str) -> dict[tuple[int, bool], str]:
+    """Folder of each (version, complete): one manifest row per load."""
+    try:
+        rows = spark.read.schema(MANIFEST).parquet(f"{path}/manifest").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    # of two loads that published the same version at once, all readers take the same one
+    return {(r["version"], r["complete"]): r["folder"] for r in sorted(rows, key=lambda r: r["folder"], reverse=True)}
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers, ascending (empty for a new table)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))})
+    return sorted({version for version, _ in _published(spark, path)})
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(committed_versions(spark, path), default=0) + 1
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/{VERSION_COL}={version}")
+    """All rows stored up to ``version``, back to the last complete version."""
+    published = _published(spark, path)
+    start = max((v for v, complete in published if complete and v <= version), default=0)
+    folders = [folder for (v, complete), folder in published.items()
+               if (v == start and complete) or (start < v <= version and not complete)]
+    reader = spark.read.option("basePath", f"{path}/data")
+    return reader.parquet(*[f"{path}/{folder}" for folder in sorted(folders)]).drop("load")
 
 
 def read_current(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """The greatest committed version (only versions ``< below`` if given), or None."""
+    """Rows of the greatest committed version (only versions ``< below`` if given), or None."""
     versions = [v for v in committed_versions(spark, path) if below is None or v < below]
-    if not versions:
-        return None
-    return read_version(spark, path, versions[-1])
+    return read_version(spark, path, versions[-1]) if versions else None
+
 
+def _publish(df: DataFrame, path: str, version: int, complete: bool, partition_by: Sequence[str] = ()) -> None:
+    spark = df.sparkSession
+    folder = f"data/load={version}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    row = spark.createDataFrame([(version, folder, complete)], MANIFEST).coalesce(1)
+    row.write.mode("append").parquet(f"{path}/manifest")
+    if _published(spark, path)[version, complete] != folder:
+        raise RuntimeError(f"another load published version {version} of {path} at the same time; run this one again")
 
-def commit_version(df: DataFrame, path: str, version: int) -> bool:
-    """Write ``df`` as ``version`` unless that version is already committed.
 
-    A committed version is never rewritten: a replayed load or micro-batch
-    finds its version in place and leaves it unchanged.  Data files appear in
-    a version folder only when its write job commits, so a folder left by an
-    aborted attempt holds none and is simply written into.  Returns whether
-    this call wrote the version.
+def commit_version(df: DataFrame, path: str, version: int, complete: bool = True,
+                   partition_by: Sequence[str] = ()) -> bool:
+    """Store ``df`` as ``version`` unless that version is already committed.
+
+    A replayed load or micro-batch finds its version in place and leaves it
+    unchanged.  Returns whether this call stored the version.
     """
     if version in committed_versions(df.sparkSession, path):
         return False
-    df.write.mode("append").parquet(f"{path}/{VERSION_COL}={version}")
+    _publish(df, path, version, complete, partition_by)
     return True
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    versions = committed_versions(spark, path)
-    return (versions[-1] + 1) if versions else 1
+def compact(spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the current version as a complete one; ``resolve`` reduces its rows to those that count."""
+    published = _published(spark, path)
+    version = max((v for v, _ in published), default=0)
+    if version and (version, True) not in published:
+        _publish(resolve(read_version(spark, path, version)), path, version, True)
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                  version: int) -> None:
     """Commit ``version`` = the greatest earlier version with ``updates`` replacing its keys.
 
-    Replaying the same ``version`` with the same updates gives the same content.
+    Meant for small tables.  Replaying the same ``version`` with the same
+    updates gives the same content.
+    """
+    base = read_current(spark, path, below=version)
+    if base is None:
+        commit_version(updates, path, version)
+        return
+    # one pass over the updates: of each key's rows, those of the updates win
+    both = base.withColumn("_new", F.lit(0)).unionByName(updates.select(*base.columns).withColumn("_new", F.lit(1)))
+    rest = [c for c in base.columns if c not in keys]
+    latest = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), "_new").alias("_row"))
+    commit_version(latest.select(*keys, "_row.*").select(*base.columns), path, version)
+
+
+def add_by_key(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], sums: list[str],
+               version: int) -> None:
+    """Commit ``version`` = the greatest earlier version with the sums of ``changes`` added per key.
+
+    Keys whose first sum falls to zero disappear.  Meant for small tables of totals.
     """
     base = read_current(spark, path, below=version)
-    if base is not None:
-        kept = base.join(updates.select(*keys).distinct(), on=keys, how="left_anti")
-        updates = kept.unionByName(updates.select(*base.columns))
-    commit_version(updates, path, version)
+    rows = changes if base is None else base.unionByName(changes.select(*base.columns))
+    totals = rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    commit_version(totals.where(F.col(sums[0]) > 0), path, version)

@@ -28,7 +28,6 @@ from lodestar.operators.splits import (
     FIT,
     TRAIN,
     VALIDATION,
-    hash_holdout_split,
     split_with_subset_positions,
     train_test_split,
 )
@@ -98,15 +97,11 @@ class _Prepared:
         self._cached = []
         self.train = self._keep(train, cache)
         self.scaler = fit_standardizer(self.train, COLUMNS)
-        if "cpos" in train.columns:
-            # Positions among complete train rows came with the split.
-            self.m = self.scaler.counts[TARGET]
-            self.f = math.floor(FIT_FRACTION * self.m)
-            z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", F.col("cpos").alias("pos")])
-            ranked = z.withColumn("role", F.when(F.col("pos") < self.f, F.lit(FIT)).otherwise(F.lit(VALIDATION)))
-        else:
-            z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", "pos"])
-            ranked, self.m, self.f = hash_holdout_split(z, "block_id", SEED, FIT_FRACTION)
+        # Positions among complete train rows came with the split.
+        self.m = self.scaler.counts[TARGET]
+        self.f = math.floor(FIT_FRACTION * self.m)
+        z = self.scaler.transform(self.train, COLUMNS, keep=["block_id", F.col("cpos").alias("pos")])
+        ranked = z.withColumn("role", F.when(F.col("pos") < self.f, F.lit(FIT)).otherwise(F.lit(VALIDATION)))
         self.ranked = self._keep(ranked, cache)
 
     def _keep(self, df: DataFrame, cache: bool) -> DataFrame:
@@ -307,7 +302,7 @@ def run_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Split to CSV, read back, standardize, train by SGD, predict and evaluate the test part.
 
     Returns ``predictions`` (block_id, pos, prediction), ``metrics`` (n, mse,
-    r2) and the folder holding the train, test and predictions files.
+    r2) and the folder holding the train, test, predictions and metrics files.
     """
     out_dir = out_dir or work_path(spark, "housing_regression_workflow")
     train_path, test_path = write_split(_split_with_complete_positions(spark, data_dir), out_dir)
@@ -324,14 +319,15 @@ def run_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     predictions = z_test.select("block_id", "pos", TARGET,
                                 scaler.inverse(z_score, TARGET).alias("prediction"))
     write_column(predictions, "prediction", "pos", f"{out_dir}/predictions")
+    metrics_of(predictions, TARGET, "prediction").coalesce(1).write.parquet(f"{out_dir}/metrics")
     return {"predictions": predictions.select("block_id", "pos", "prediction"),
-            "metrics": metrics_of(predictions, TARGET, "prediction"),
+            "metrics": spark.read.parquet(f"{out_dir}/metrics"),
             "out_dir": out_dir}
 
 
-def housing_regression_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-block predictions, in original units, of the mini-batch housing workflow."""
-    return run_workflow(spark, data_dir)["predictions"]
+def housing_regression_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test-block predictions, in original units; R2 and MSE are written beside them."""
+    return run_workflow(spark, data_dir, out_dir)["predictions"]
 
 
 def housing_workflow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from lodestar.operators.summaries import parse_summaries
 from lodestar.operators.store import merge_by_key, next_version, read_version
 from lodestar.session import work_path
 from lodestar.sources.lines import strip_lines
+from lodestar.sources.lines import read_lines
 from lodestar.sources.tables import read_table
 
 # --- jobs -------------------------------------------------------------------
@@ -73,6 +74,11 @@ def listing_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_moments(chunk_moments(spark, data_dir))
 
 
+def text_file_moments(spark: SparkSession, path: str) -> DataFrame:
+    """Global price moments of the listing lines in all text files at ``path``."""
+    return moments(with_price(read_lines(spark, path), "line"), "price")
+
+
 def merge_chunk_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid map-task summary lines into one global summary."""
     rows = read_table(spark, data_dir, "chunk_summaries")

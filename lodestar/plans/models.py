@@ -8,6 +8,8 @@ folders and quarantine tables are written under the shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +148,7 @@ def saved_model_reload(spark: SparkSession, data_dir: str, path: str | None = No
 
 def saved_estimator_reload(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save an unfitted pipeline, load it, and train with the reloaded estimator."""
-    pipeline = Pipeline(stages=[GradientDescentRegressor(stepSize=FIT_STEP_SIZE,
-                                                         numIterations=FIT_ITERATIONS)])
+    pipeline = Pipeline(stages=[points_regressor()])
     path = path or work_path(spark, "saved_estimator_reload")
     pipeline.write().save(path)
     estimator = Pipeline.load(path).getStages()[0]
@@ -186,7 +187,11 @@ def embeddings_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; retries repeat whole rows."""
+    """One row per request id.
+
+    Retries repeat whole rows, so this may follow the scoring, when rows are
+    narrow and cheap to shuffle.
+    """
     return requests.dropDuplicates(["request_id"])
 
 
@@ -194,14 +199,15 @@ def sql_model_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a saved model as a SQL function and score its requests in SQL."""
     model = load_model(spark, data_dir, SQL_MODEL)
     name = model.register(spark, "model_predict")
-    requests = unique_requests(read_table(spark, data_dir, "score_requests")
-                               .where(F.col("model_id") == SQL_MODEL))
-    return requests.select("request_id", F.expr(f"{name}(features)").alias("prediction"))
+    requests = read_table(spark, data_dir, "score_requests").where(F.col("model_id") == SQL_MODEL)
+    return unique_requests(requests.select("request_id", F.expr(f"{name}(features)").alias("prediction")))
 
 
-def score_with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
+def score_with_models(requests: DataFrame, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score each request with the model it names (null when the model is unknown).
 
+    ``keep`` names further request columns to return.
+
     The registry is broadcast only when its model and weight counts are
     within ``BROADCAST_MODELS_LIMIT`` and ``BROADCAST_WEIGHTS_LIMIT``;
     otherwise the join shuffles on model id and adaptive execution splits
@@ -214,13 +220,13 @@ def score_with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
     joined = requests.join(registry, on="model_id", how="left")
     score = F.when(scorable(F.col("features"), F.size("_w")),
                    dot(F.col("features"), F.col("_w")) + F.col("_b"))
-    return joined.select("request_id", "model_id", score.alias("prediction"))
+    return joined.select("request_id", "model_id", score.alias("prediction"), *keep)
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Score every distinct request with its saved model and write the predictions."""
-    requests = unique_requests(read_table(spark, data_dir, "score_requests"))
-    scored = score_with_models(requests, read_table(spark, data_dir, "linear_models"))
+    requests = read_table(spark, data_dir, "score_requests")
+    scored = unique_requests(score_with_models(requests, read_table(spark, data_dir, "linear_models")))
     path = out_path or work_path(spark, "score_requests_batch")
     scored.write.parquet(path)
     return spark.read.parquet(path)

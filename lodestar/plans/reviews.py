@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import tfidf as T
-from lodestar.operators.dedup import REVIEW_KEY, REVIEW_ORDER, current_reviews, latest_versions
+from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.moments import moments
 from lodestar.operators.positions import assign_positions
-from lodestar.operators.store import commit_version, next_version, read_current, read_version
+from lodestar.operators.store import commit_version, compact, next_version, read_version
 from lodestar.session import work_path
-from lodestar.sources.csv import read_csv, write_csv
+from lodestar.sources.csv import read_csv, read_numeric_csv, write_csv
 from lodestar.sources.tables import read_table
 
 REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ingested_at"]
@@ -44,28 +44,27 @@ def review_corpus(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 
 
 def upsert_reviews(spark: SparkSession, store: str, feed: DataFrame, version: int | None = None) -> int:
-    """Merge a batch of feed rows into the stored current-review table.
+    """Add a batch of feed rows to the stored table of current reviews.
 
-    The new version holds, per review id, the greatest of the stored row and
-    the batch rows by (ingested_at, text, rating).  Loading the same rows again
-    yields the same content, and re-committing a given ``version`` (a replayed
-    micro-batch) merges into the same base as before.  Returns the version.
+    Only the batch's own greatest version of each review is written; which
+    version is current is resolved on reading (``current_reviews``), so
+    loading the same rows again changes nothing.  Returns the version.
     """
     version = version if version is not None else next_version(spark, store)
-    base = read_current(spark, store, below=version)
-    rows = feed.select(*REVIEW_COLUMNS)
-    if base is not None:
-        rows = base.select(*REVIEW_COLUMNS).unionByName(rows)
-    commit_version(latest_versions(rows, REVIEW_KEY, REVIEW_ORDER), store, version)
+    commit_version(current_reviews(feed.select(*REVIEW_COLUMNS)), store, version, complete=False)
     return version
 
 
+def compact_reviews(spark: SparkSession, store: str) -> None:
+    """Rewrite the stored reviews as their current versions alone, so that reads stay short."""
+    compact(spark, store, current_reviews)
+
+
 def review_ingest_dedup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the feed into a stored table holding the current version of each review."""
+    """Load the feed into a stored table and return the current version of each review."""
     store = store or work_path(spark, "review_ingest_dedup")
-    feed = read_reviews(spark, data_dir)
-    version = upsert_reviews(spark, store, feed)
-    return read_version(spark, store, version).select(*REVIEW_COLUMNS)
+    version = upsert_reviews(spark, store, read_reviews(spark, data_dir))
+    return current_reviews(read_version(spark, store, version).select(*REVIEW_COLUMNS))
 
 
 def review_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +154,34 @@ def documents_tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tfidf_long(docs)
 
 
+def _matrix(docs: DataFrame) -> DataFrame:
+    """TF-IDF matrix of a corpus with its term columns in code-point order of the terms."""
+    vocab_rows = T.vocabulary(docs).collect()
+    vocab = docs.sparkSession.createDataFrame([(r["term"], r["idf"]) for r in vocab_rows], "term string, idf double")
+    return T.tfidf_wide(T.tfidf_long(docs, vocab=vocab), sorted(r["term"] for r in vocab_rows))
+
+
+def _scores(matrix: DataFrame) -> DataFrame:
+    """``doc_id`` and the term cells of a TF-IDF matrix as one array."""
+    cells = [F.col(f"`{c}`") for c in matrix.columns if c != "doc_id"]
+    return matrix.select("doc_id", (F.array(*cells) if cells else F.array().cast("array<double>")).alias("scores"))
+
+
+def documents_tfidf_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the TF-IDF matrix of the documents table, one named column per term; return its cells."""
+    path = path or work_path(spark, "documents_tfidf_matrix")
+    _matrix(T.corpus(read_table(spark, data_dir, "documents"), "doc_id", "text")).write.parquet(path)
+    return _scores(spark.read.parquet(path))
+
+
+def review_tfidf_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the review TF-IDF matrix as CSV files with a header; return the cells read back."""
+    path = path or work_path(spark, "review_tfidf_csv")
+    matrix = _matrix(review_corpus(spark, data_dir))
+    write_csv(matrix, path)
+    return _scores(read_numeric_csv(spark, path, matrix.columns, integer_columns=["doc_id"]))
+
+
 def hotel_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean TF-IDF of each vocabulary term over each hotel's current reviews.
 

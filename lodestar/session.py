@@ -3,13 +3,13 @@
 Jobs that must write intermediate tables, CSV files, saved models or streaming
 checkpoints put them under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder is shared by all executors, so it
-survives the loss of any one of them.  The library never invents a
-machine-local folder: when the setting is missing it raises, and only the
-caller (a test, a local script) may choose one.
+survives the loss of any one of them.  Without the setting, jobs on a cluster
+raise an error; only a session in local mode gets a folder on this machine.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,33 +18,46 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lodestar", extra: dict | None = None) -> SparkSession:
+#: SQL settings the jobs are tuned for; each yields to the same setting of the submitted application.
+DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app_name: str | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
+    What the cluster or ``spark-submit`` sets stays as it is: the master, the
+    number of shuffle partitions and the name are only set when given here,
+    and ``DEFAULTS`` fill in what nobody set.
+
     Adaptive execution is on so that shuffle partitions are coalesced and
     skewed join partitions split at run time; the session time zone is UTC
     because every timestamp in the tables is UTC.  Streaming state lives in
     RocksDB with changelog checkpoints, so large de-duplication state is kept
     off the JVM heap and each micro-batch checkpoints only its changes.
     """
-    builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    )
-    for key, value in (extra or {}).items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+    given = dict(extra or {})
+    if master:
+        given |= {"spark.master": master, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    if shuffle_partitions:
+        given["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if app_name:
+        given["spark.app.name"] = app_name
+    spark = SparkSession.builder.config(map=given).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,7 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; configure a shared folder for "
                 "intermediate tables, checkpoints and written outputs")

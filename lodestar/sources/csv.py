@@ -116,7 +116,7 @@ def read_column(spark: SparkSession, path: str, column: str, data_type: str = "d
     files = (spark.read.text(path, wholetext=True)
              .select(F.input_file_name().alias("_file"),
                      F.when(F.col("value") == "", F.array().cast("array<string>"))
-                     .otherwise(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("_lines")))
+                     .otherwise(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("_lines")))
     sizes = files.select("_file", F.size("_lines").alias("_n"),
                          F.regexp_extract("_file", _PART_ORDER, 1).cast("bigint").alias("_part"),
                          F.regexp_extract("_file", _PART_ORDER, 2).cast("bigint").alias("_chunk"))

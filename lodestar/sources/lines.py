@@ -11,10 +11,10 @@ from lodestar.functions.fields import strip_ascii_space
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read newline-delimited text files as ``(file_name, line)``.
 
-    Every line is kept, blank ones and headers included; only leading and
+    ``path`` is a file or a folder of files.  Only LF ends a line.  Every line is kept, blank ones and headers included; only leading and
     trailing ASCII whitespace is removed.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(F.input_file_name().alias("file_name"),
                       strip_ascii_space(F.col("value")).alias("line"))
 

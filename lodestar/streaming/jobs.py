@@ -1,13 +1,13 @@
 """Structured Streaming versions of the jobs, for tables that arrive as feeds.
 
-Every stream reads new Parquet files of a table folder, keeps its progress
-(and any operator state) in a checkpoint under the shared work folder, and
-writes each micro-batch so that a replay after a restart leaves the sink as
-it was:
-
-* ``foreachBatch`` sinks commit micro-batch ``b`` as table version ``b + 1``,
-  merged into the greatest version below it (``operators.store``); a
-  replayed batch finds its version already committed and leaves it as is;
+Every stream reads the Parquet files of a table - one file, or a folder that
+keeps receiving files -, keeps its progress (and any operator state) in a
+checkpoint under the shared work folder, and writes each micro-batch so that a
+replay after a restart leaves the sink as it was:
+
+* ``foreachBatch`` sinks commit micro-batch ``b`` as table version ``b + 1``
+  (``operators.store``), based on the versions below it; a replayed batch
+  finds its version already committed and leaves it as is;
 * append-only results use Spark's file sink, whose commit log makes each
   batch's files visible exactly once.
 
@@ -21,17 +21,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.text import text_tokens
 from lodestar.functions.times import utc_day
 from lodestar.operators import tfidf as T
-from lodestar.operators.dedup import REVIEW_KEY
+from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.listings import with_price
 from lodestar.operators.moments import merge_moments, moment_columns
-from lodestar.operators.store import commit_version, merge_by_key, read_current, read_version
+from lodestar.operators.store import add_by_key, commit_version, read_current, read_version
 from lodestar.operators.summaries import parse_summaries
-from lodestar.plans.models import score_with_models
+from lodestar.plans.models import score_with_models, unique_requests
 from lodestar.plans.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, upsert_reviews
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, table_path
 from lodestar.streaming.versions import review_changes
 
 LISTING_SCHEMA = "file_name string, line_no bigint, value string"
@@ -39,19 +40,23 @@ SUMMARY_SCHEMA = "task_id string, value string"
 REQUEST_SCHEMA = ("request_id bigint, model_id bigint, features array<double>, "
                   "requested_at timestamp, received_at timestamp")
 
-# Retries of a scoring request arrive up to three days apart.
-RETRY_HORIZON = "3 days"
+# Retries of a scoring request arrive up to this many days apart.
+RETRY_DAYS = 3
 # Daily rating windows stay open this long after their last event time.
 WINDOW_LATENESS = "2 days"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
                  max_files: int | None = None) -> DataFrame:
-    """New files of table ``name`` in ``data_dir`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Files of table ``name`` in ``data_dir`` as a stream with a declared schema.
+
+    The table is a file or a folder, which may receive more files later.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # written as a pattern, the path may name a single file as well as a folder
+    return reader.parquet(table_path(data_dir, name).removesuffix("t") + "[t]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -138,7 +143,7 @@ def _review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          feed: DataFrame | None = None) -> DataFrame:
-    """Upsert each micro-batch of the review feed into the current-review table."""
+    """Add each micro-batch of the review feed to the table of current reviews."""
     sink, checkpoint = _folders(spark, "stream_review_ingest", work_dir)
     feed = feed if feed is not None else _review_feed(spark, data_dir)
 
@@ -146,27 +151,35 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, work_dir: str | Non
         upsert_reviews(spark, sink, batch, version=batch_id + 1)
 
     _run(feed.writeStream.foreachBatch(merge), checkpoint)
-    return _latest(spark, sink).select(*REVIEW_COLUMNS)
+    return current_reviews(_latest(spark, sink).select(*REVIEW_COLUMNS))
 
 
 def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                               feed: DataFrame | None = None) -> DataFrame:
     """Running number of distinct review ids whose delivered text contains each term.
 
-    (review id, term) pairs are de-duplicated in the streaming state, so
-    repeats and edits never count an id twice; the per-term counts are
-    updated in place in the sink table.
+    The terms seen for each review id are stored; a micro-batch looks up its
+    own ids there and counts only the terms that are new for them, so repeats
+    and edits never count an id twice.
     """
-    sink, checkpoint = _folders(spark, "stream_document_frequency", work_dir)
+    root = work_dir or work_path(spark, "stream_document_frequency")
+    sink, seen = f"{root}/sink", f"{root}/seen"
     feed = feed if feed is not None else _review_feed(spark, data_dir)
-    docs = T.with_tokens(T.corpus(feed, REVIEW_KEY, "review"))
-    pairs = docs.select("doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
-    counts = pairs.dropDuplicates(["doc_id", "term"]).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, sink, batch.select("term", "df"), ["term"], batch_id + 1)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+        version = batch_id + 1
+        docs = T.with_tokens(T.corpus(batch, REVIEW_KEY, "review"))
+        terms = docs.select("doc_id", F.explode("tokens").alias("term")).distinct()
+        stored = read_current(spark, seen, below=version)
+        if stored is not None:
+            known = stored.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term"))
+            terms = terms.join(known, ["doc_id", "term"], "left_anti")
+        terms = terms.persist()
+        add_by_key(spark, sink, terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")), ["term"], ["df"], version)
+        commit_version(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")), seen, version, complete=False)
+        terms.unpersist()
+
+    _run(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     return _latest(spark, sink)
 
 
@@ -174,33 +187,25 @@ def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str |
                              feed: DataFrame | None = None, k: int = T.DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Publish the k-term vocabulary with idf after every micro-batch.
 
-    The current version of each review lives in the streaming state
-    (``versions.review_changes``); a micro-batch yields only the reviews whose
-    current version changed.  Their new versions add 1 to the df of each
-    distinct term and the replaced versions subtract 1; the corpus size grows
-    by the review ids seen for the first time.  The df table and the corpus
-    size are versioned per batch, so a replayed batch finds its version
-    committed and changes nothing.
+    A micro-batch yields the changes of current reviews
+    (``versions.review_changes``).  Terms of new versions add 1 to their df
+    and terms of replaced ones subtract 1; the corpus size grows by the review
+    ids seen for the first time.  The df table and the corpus size are
+    versioned per batch, so a replayed batch changes nothing.
     """
     root = work_dir or work_path(spark, "stream_review_vocabulary")
-    dfs, sizes = f"{root}/df", f"{root}/size"
-    vocab_sink, checkpoint = f"{root}/vocabulary", f"{root}/checkpoint"
+    dfs, sizes, vocab_sink = f"{root}/df", f"{root}/size", f"{root}/vocabulary"
     feed = feed if feed is not None else _review_feed(spark, data_dir)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        delta = (changes.select(F.explode("terms").alias("term"), "change")
-                 .groupBy("term").agg(F.sum("change").alias("d")))
-        base = read_current(spark, dfs, below=version)
-        if base is None:
-            base = spark.createDataFrame([], "term string, df bigint")
-        touched = base.join(delta, "term", "left_semi").unionByName(
-            delta.select("term", F.col("d").alias("df")))
-        updated = touched.groupBy("term").agg(F.sum("df").cast("bigint").alias("df"))
-        commit_version(base.join(delta, "term", "left_anti").unionByName(updated.where(F.col("df") > 0)),
-                       dfs, version)
+        changes = review_changes(spark, f"{root}/reviews", batch, version).select(
+            text_tokens(F.col("review")).alias("tokens"), "change").persist()
+        terms = changes.select(F.explode(F.array_distinct("tokens")).alias("term"), "change")
+        add_by_key(spark, dfs, terms.groupBy("term").agg(F.sum("change").alias("df")), ["term"], ["df"], version)
 
         first_seen = changes.agg(F.sum("change")).first()[0] or 0
+        changes.unpersist()
         size_before = read_current(spark, sizes, below=version)
         n_docs = (size_before.first()["n_docs"] if size_before is not None else 0) + first_seen
         commit_version(spark.createDataFrame([(n_docs,)], "n_docs bigint"), sizes, version)
@@ -210,7 +215,7 @@ def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str |
                            F.log(F.lit(float(n_docs)) / (F.col("df") + F.lit(T.IDF_SMOOTHING))).alias("idf"))
         commit_version(vocab, vocab_sink, version)
 
-    _run(review_changes(feed).writeStream.foreachBatch(publish), checkpoint)
+    _run(feed.writeStream.foreachBatch(publish), f"{root}/checkpoint")
     return _latest(spark, vocab_sink)
 
 
@@ -218,31 +223,27 @@ def stream_hotel_daily_ratings(spark: SparkSession, data_dir: str, work_dir: str
                                feed: DataFrame | None = None) -> DataFrame:
     """Per hotel and posting day, count and mean of current ratings, kept up to date.
 
-    The current version of each review lives in the streaming state; a late
-    or edited review emits a -1 change for the version it replaces and a +1
-    change for itself.  Each micro-batch sums its changes per (hotel, UTC
-    day) into running totals - reviews, non-null ratings, rating sum - so a
-    batch costs its own size plus the (small) table of day totals.
+    A late or edited review takes back what the version that it replaces has
+    added (``versions.review_changes``).  Each micro-batch sums its changes per
+    (hotel, UTC day) into running totals - reviews, non-null ratings, rating
+    sum - so a batch costs its own size plus the (small) table of day totals.
     """
-    sink, checkpoint = _folders(spark, "stream_hotel_daily_ratings", work_dir)
+    root = work_dir or work_path(spark, "stream_hotel_daily_ratings")
+    sink = f"{root}/sink"
     feed = feed if feed is not None else _review_feed(spark, data_dir)
-    group = ["hotel_id", "day"]
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        changes = review_changes(spark, f"{root}/reviews", batch, version)
         deltas = changes.groupBy("hotel_id", utc_day(F.col("posted_at")).alias("day")).agg(
             F.sum("change").alias("docs"),
             F.sum(F.when(F.col("rating").isNotNull(), F.col("change")).otherwise(0)).alias("n"),
             F.sum(F.coalesce(F.col("change") * F.col("rating"), F.lit(0))).alias("total"))
-        base = read_current(spark, sink, below=version)
-        totals = deltas if base is None else base.unionByName(deltas).groupBy(*group).agg(
-            F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.sum("total").alias("total"))
-        commit_version(totals.where(F.col("docs") > 0), sink, version)
+        add_by_key(spark, sink, deltas, ["hotel_id", "day"], ["docs", "n", "total"], version)
 
-    _run(review_changes(feed, with_terms=False).writeStream.foreachBatch(merge), checkpoint)
-    totals = _latest(spark, sink)
-    return totals.select("hotel_id", "day", F.col("n").cast("bigint").alias("n"),
-                         F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"))
+    _run(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    return _latest(spark, sink).select("hotel_id", "day", "n",
+                                       F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def stream_late_rating_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -272,17 +273,31 @@ def stream_score_requests(spark: SparkSession, data_dir: str, work_dir: str | No
                           requests: DataFrame | None = None) -> DataFrame:
     """Score requests as they arrive, answering each request id once.
 
-    Retries repeat a request within ``RETRY_HORIZON`` of arrival; the
-    de-duplication state for an id is dropped once the arrival-time watermark
-    has moved past that horizon, so state stays bounded.  Predictions are
-    appended to a file sink whose commit log makes restarts exactly-once.
+    Requests may arrive in any order and however late.  Each micro-batch is
+    scored first; an answer is added unless one for its id is stored.  Answers
+    are stored by day of arrival, so only the days around those in the batch
+    are looked up (retries arrive up to ``RETRY_DAYS`` apart).
     """
     sink, checkpoint = _folders(spark, "stream_score_requests", work_dir)
     requests = requests if requests is not None else table_stream(spark, data_dir, "score_requests",
                                                                   REQUEST_SCHEMA)
-    unique = (requests.withWatermark("received_at", RETRY_HORIZON)
-              .dropDuplicatesWithinWatermark(["request_id"]))
-    scored = score_with_models(unique, read_table(spark, data_dir, "linear_models"))
-    _run(scored.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema("request_id bigint, model_id bigint, prediction double").parquet(sink)
+    models = read_table(spark, data_dir, "linear_models")
 
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        scored = score_with_models(batch, models, keep=["received_at"])
+        answers = scored.select("request_id", "model_id", "prediction", utc_day(F.col("received_at")).alias("day"))
+        answers = unique_requests(answers).persist()
+        stored = read_current(spark, sink, below=version)
+        new = answers
+        if stored is not None:
+            first, last, undated = answers.agg(F.min("day"), F.max("day"), F.count_if(F.col("day").isNull())).first()
+            near = F.col("day").isNull()
+            if first is not None and not undated:
+                near = near | F.col("day").between(F.date_sub(F.lit(first), RETRY_DAYS), F.date_add(F.lit(last), RETRY_DAYS))
+            new = answers.join((stored if undated else stored.where(near)).select("request_id"), "request_id", "left_anti")
+        commit_version(new, sink, version, complete=False, partition_by=["day"])
+        answers.unpersist()
+
+    _run(requests.writeStream.foreachBatch(answer), checkpoint)
+    return _latest(spark, sink).select("request_id", "model_id", "prediction")

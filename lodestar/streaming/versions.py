@@ -1,99 +1,33 @@
-"""Current versions of keyed records as streaming state, emitted as changes.
-
-``review_changes`` groups a review feed by ``review_id`` and keeps, in the
-streaming state store, the current version of each review (latest
-``ingested_at``; ties: greater text with null lowest, then higher rating).
-Whenever a micro-batch brings a version that beats the stored one it emits
-two change rows: the replaced version with ``change = -1`` (if there was one)
-and the new version with ``change = +1``.  Exact repeats and older versions
-emit nothing.  Aggregates over current reviews - counts per group, document
-frequencies - are then maintained by summing ``change`` in each micro-batch,
-without re-reading the set of all reviews.
-
-The per-key work is a few comparisons in Python on the versions of one key in
-one micro-batch; the state store keeps one row per review.  Terms are
-computed on the JVM side before the state step and stored with the version,
-so a replaced version's terms can be retracted without keeping its text
-around for re-tokenizing.
+"""What a micro-batch changes in the current versions of reviews.
+
+Each micro-batch stores the greatest delivered version of each of its reviews
+(``operators.store``, as added rows).  The versions that were current before
+are found by joining the batch's review ids to the stored ones.  Aggregates
+over current reviews are then kept by sums of changes: the version that was
+current counts -1 and the one that is current now +1.  A review whose current
+version stays the same adds up to nothing.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lodestar.functions.text import text_tokens
+from lodestar.operators.dedup import REVIEW_KEY, current_reviews
+from lodestar.operators.store import commit_version, read_current
 
-# Times cross into Python as epoch microseconds, so no time-zone conversion
-# can touch them on the way.
-STATE_SCHEMA = ("ingested_at bigint, review string, rating int, hotel_id bigint, "
-                "posted_at bigint, terms array<string>")
-CHANGE_SCHEMA = ("review_id bigint, change int, hotel_id bigint, rating int, posted_at bigint, "
-                 "terms array<string>")
-_FIELDS = ["ingested_at", "review", "rating", "hotel_id", "posted_at", "terms"]
 
+def review_changes(spark: SparkSession, store: str, batch: DataFrame, version: int) -> DataFrame:
+    """Review rows with ``change`` -1 (current before the batch) or +1 (current after it).
 
-def _version_tracker():
-    """The per-key state function.
-
-    Built inside a factory so that it and its helpers are shipped to the
-    Python workers by value: workers need NumPy and pandas, not this package.
+    The batch's reviews are stored as ``version`` of ``store``; a replay finds
+    them there and yields the same changes again.
     """
-    fields = list(_FIELDS)
-
-    def clean(value):
-        """A pandas cell as a plain Python value (None for nulls)."""
-        if isinstance(value, np.ndarray | list | tuple):
-            return list(value)
-        if isinstance(value, np.generic):
-            value = value.item()
-        if value is None or (isinstance(value, float) and math.isnan(value)):
-            return None
-        return value
-
-    def rank(version: dict) -> tuple:
-        """Ordering of versions of one review: ingested_at, then text (null lowest), then rating."""
-        def null_lowest(v, zero):
-            return (v is not None, v if v is not None else zero)
-
-        return (version["ingested_at"], *null_lowest(version["review"], ""),
-                *null_lowest(version["rating"], 0), *null_lowest(version["hotel_id"], 0),
-                *null_lowest(version["posted_at"], 0))
-
-    def track(key, batches, state):
-        stored = dict(zip(fields, state.get)) if state.exists else None
-        best = stored
-        for pdf in batches:
-            for record in pdf.to_dict("records"):
-                version = {f: clean(record[f]) for f in fields}
-                if version["rating"] is not None:
-                    version["rating"] = int(version["rating"])
-                if best is None or rank(version) > rank(best):
-                    best = version
-        if best is stored:
-            return
-        state.update(tuple(best[f] for f in fields))
-        rows = ([(key[0], -1, stored["hotel_id"], stored["rating"], stored["posted_at"], stored["terms"])]
-                if stored is not None else [])
-        rows.append((key[0], 1, best["hotel_id"], best["rating"], best["posted_at"], best["terms"]))
-        out = pd.DataFrame(rows, columns=["review_id", "change", "hotel_id", "rating", "posted_at", "terms"])
-        out["rating"] = out["rating"].astype("Int32")
-        yield out
-
-    return track
-
-
-def review_changes(feed: DataFrame, with_terms: bool = True) -> DataFrame:
-    """Change rows (-1 for a replaced version, +1 for the new current one) of a review feed."""
-    terms = (F.coalesce(F.array_distinct(text_tokens(F.col("review"))), F.array().cast("array<string>"))
-             if with_terms else F.array().cast("array<string>"))
-    rows = feed.select("review_id", F.unix_micros("ingested_at").alias("ingested_at"), "review", "rating",
-                       "hotel_id", F.unix_micros("posted_at").alias("posted_at"), terms.alias("terms"))
-    changes = rows.groupBy("review_id").applyInPandasWithState(
-        _version_tracker(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return changes.withColumn("posted_at", F.timestamp_micros("posted_at"))
+    delivered = current_reviews(batch)
+    stored = read_current(spark, store, below=version)
+    commit_version(delivered, store, version, complete=False)
+    if stored is None:
+        return delivered.withColumn("change", F.lit(1))
+    before = current_reviews(stored.join(delivered.select(REVIEW_KEY), REVIEW_KEY, "left_semi").select(*batch.columns))
+    after = current_reviews(before.unionByName(delivered))
+    return before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
