@@ -63,6 +63,16 @@ def parse_finite_double(text: Column) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
+def parse_plain_double(text: Column) -> Column:
+    """An optional sign and ASCII digits with an optional point among or after them, else null."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\.?[0-9]*\z"), text.try_cast("double"))
+
+
+def parse_date(text: Column) -> Column:
+    """An existing day written as yyyy-mm-dd, else null."""
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
 def price_field(line: Column, position: int = PRICE_FROM_RIGHT, sep: str = ",") -> Column:
     """Integer price of a raw listing line, or null when it cannot be parsed."""
     fields = split_fields(strip_ascii_space(line), sep)

@@ -41,6 +41,13 @@ class GramStats:
     xy: np.ndarray  # d
     yy: float
 
+    def __add__(self, other: GramStats) -> GramStats:
+        return GramStats(self.n + other.n, self.xx + other.xx, self.xy + other.xy, self.yy + other.yy)
+
+    def mean_squared_error(self, theta: np.ndarray) -> float:
+        """Of the predictions ``x . theta`` for the rows summed up here."""
+        return float(self.yy - 2 * theta @ self.xy + theta @ self.xx @ theta) / self.n
+
     @property
     def dim(self) -> int:
         return self.xy.shape[0]

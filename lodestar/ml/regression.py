@@ -16,6 +16,8 @@ when all vectors have the same length; otherwise fitting raises an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -64,13 +66,13 @@ def rejection_reason(features: Column, label: Column, num_features: int) -> Colu
 
 
 def usable_rows(df: DataFrame, features_col: str, label_col: str,
-                num_features: int) -> DataFrame:
-    """``x`` (features with 1 appended) and ``y`` for every usable row."""
+                num_features: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``x`` (features with 1 appended), ``y`` and the columns ``keep`` for every usable row."""
     feats = as_double_array(F.col(features_col), df.schema[features_col].dataType)
     label = F.col(label_col).cast("double")
-    rows = df.select(feats.alias("_f"), label.alias("y"))
+    rows = df.select(feats.alias("_f"), label.alias("y"), *keep)
     ok = rows.where(rejection_reason(F.col("_f"), F.col("y"), num_features).isNull())
-    return ok.select(append_one(F.col("_f")).alias("x"), "y")
+    return ok.select(append_one(F.col("_f")).alias("x"), "y", *keep)
 
 
 def common_length(df: DataFrame, features_col: str) -> int:

@@ -13,9 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.hashing import seeded_hash
-from lodestar.operators.positions import positions_by_uniform_hash
+from lodestar.functions.hashing import HASH_HEX_DIGITS, seeded_hash
+from lodestar.operators.positions import HASH_BUCKET_BITS, positions_by_uniform_hash
 
+HASH_BITS = 4 * HASH_HEX_DIGITS
 TRAIN, TEST = "train", "test"
 FIT, VALIDATION = "fit", "validation"
 
@@ -39,6 +40,28 @@ def train_test_split(df: DataFrame, key: str, train_size: float = 0.75, seed: in
     )
 
 
+def in_train_part(df: DataFrame, key: str, train_size: float = 0.75, seed: int = 42) -> Column:
+    """Condition that holds for exactly the rows of ``train_test_split``'s train part.
+
+    No row is moved: rows are counted in fixed-width hash ranges, and only the
+    range that holds the cut is ranked, down to the cut.
+    """
+    hashed = df.select(seeded_hash(seed, F.col(key)).alias("_h"), key)
+    in_range = F.shiftright("_h", HASH_BITS - HASH_BUCKET_BITS)
+    counts = sorted(tuple(r) for r in hashed.groupBy(in_range.alias("_range")).count().collect())
+    left = math.floor(train_size * sum(count for _, count in counts))
+    if not left:
+        return F.lit(False)
+    for number, count in counts:
+        if left <= count:
+            break
+        left -= count
+    last = hashed.where(in_range == number).orderBy("_h", key).limit(left).agg(
+        F.max(F.struct("_h", key)).alias("_last")).first()["_last"]
+    own = seeded_hash(seed, F.col(key))
+    return (own < last["_h"]) | ((own == last["_h"]) & (F.col(key) <= last[key]))
+
+
 def split_with_subset_positions(df: DataFrame, key: str, subset: Column, subset_pos: str,
                                 train_size: float = 0.75, seed: int = 42) -> tuple[DataFrame, int, int]:
     """``train_test_split`` that also numbers the rows satisfying ``subset``.

@@ -24,13 +24,7 @@ from lodestar.ml.minibatch import batch_rows, train_minibatch
 from lodestar.operators.metrics import regression_metrics as metrics_of
 from lodestar.operators.sampling import sample_batches as draw_batches
 from lodestar.operators.scaling import Standardizer, column_stats, fit_standardizer
-from lodestar.operators.splits import (
-    FIT,
-    TRAIN,
-    VALIDATION,
-    split_with_subset_positions,
-    train_test_split,
-)
+from lodestar.operators.splits import FIT, TEST, TRAIN, VALIDATION, in_train_part, split_with_subset_positions, train_test_split
 from lodestar.plans.models import HOUSING_MODEL, gradient_descent_sql, load_model
 from lodestar.session import work_path
 from lodestar.sources.csv import read_column, read_numeric_csv, write_column, write_csv
@@ -75,6 +69,12 @@ def _complete_condition() -> Column:
     return cond
 
 
+def _complete_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete train rows without positions; no row is shuffled to find them."""
+    housing = read_housing(spark, data_dir)
+    return complete(housing.where(in_train_part(housing, "block_id", TRAIN_SIZE, SEED)))
+
+
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete train rows with ``cpos``, their position among complete train rows in split order.
 
@@ -153,21 +153,20 @@ def write_split(split: DataFrame, out_dir: str) -> tuple[str, str]:
 
     Each row carries ``pos`` (its position in its part) and, when the split
     has it, ``cpos`` (its position among the complete rows, in split order).
+    Both parts are written in one pass.
     """
     extra = ["cpos"] if "cpos" in split.columns else []
-    paths = []
-    for part in (TRAIN, "test"):
-        path = f"{out_dir}/{part}"
-        write_csv(split.where(F.col("split") == part).select("block_id", "pos", *extra, *COLUMNS), path)
-        paths.append(path)
-    return paths[0], paths[1]
+    path = f"{out_dir}/parts"
+    write_csv(split.select("split", "block_id", "pos", *extra, *COLUMNS), path, partition_by=["split"])
+    return f"{path}/split={TRAIN}", f"{path}/split={TEST}"
 
 
 def housing_train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seeded 75/25 split of the blocks; both parts are written as CSV files."""
-    split = split_housing(spark, data_dir)
-    write_split(split, out_dir or work_path(spark, "housing_train_test_split"))
-    return split.select("block_id", "split", "pos")
+    paths = write_split(split_housing(spark, data_dir), out_dir or work_path(spark, "housing_train_test_split"))
+    train, test = (read_numeric_csv(spark, path, ["block_id", "pos", *COLUMNS], integer_columns=["block_id", "pos"])
+                   .select("block_id", F.lit(part).alias("split"), "pos") for part, path in zip((TRAIN, TEST), paths))
+    return train.unionByName(test)
 
 
 def scan_housing_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -194,24 +193,24 @@ def housing_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and scale of each column over complete train rows."""
-    return column_stats(_train_rows(spark, data_dir), COLUMNS)
+    return column_stats(_complete_train(spark, data_dir), COLUMNS)
 
 
 def standardize_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete block standardized with the train statistics."""
-    scaler = fit_standardizer(_train_rows(spark, data_dir), COLUMNS)
+    scaler = fit_standardizer(_complete_train(spark, data_dir), COLUMNS)
     return scaler.transform(complete(read_housing(spark, data_dir)), COLUMNS, keep=["block_id"])
 
 
 def fit_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete train rows standardized with their own statistics."""
-    train = _train_rows(spark, data_dir)
+    train = _complete_train(spark, data_dir)
     return fit_standardizer(train, COLUMNS).transform(train, COLUMNS, keep=["block_id"])
 
 
 def unstandardize_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized values of every complete block returned to original units."""
-    scaler = fit_standardizer(_train_rows(spark, data_dir), COLUMNS)
+    scaler = fit_standardizer(_complete_train(spark, data_dir), COLUMNS)
     z = scaler.transform(complete(read_housing(spark, data_dir)), [TARGET], keep=["block_id"])
     return z.select("block_id", scaler.inverse(F.col(Z_TARGET), TARGET).alias("value_restored"))
 

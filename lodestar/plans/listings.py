@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.listings import (
     rejected_lines,
+    typed_listings,
     valid_lines,
     with_price,
     with_price_and_room_type,
 )
 from lodestar.operators.moments import merge_moments, moments, pooled
 from lodestar.operators.summaries import parse_summaries
-from lodestar.operators.store import merge_by_key, next_version, read_version
+from lodestar.operators.store import commit_version, merge_by_key, next_version, read_current, read_version
 from lodestar.session import work_path
-from lodestar.sources.lines import strip_lines
-from lodestar.sources.lines import read_lines
+from lodestar.sources.lines import read_lines, strip_lines
 from lodestar.sources.tables import read_table
 
 # --- jobs -------------------------------------------------------------------
@@ -118,6 +118,22 @@ def listing_moments_upsert(spark: SparkSession, data_dir: str, store: str | None
     return read_version(spark, store, version).select("file_name", "n", "mean", "variance")
 
 
+def listing_table_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load raw lines into the stored table of typed listings and return it.
+
+    Invalid lines go to a table beside it with their file and line number.
+    Each delivered line counts once, however often it is loaded.
+    """
+    store = store or work_path(spark, "listing_table_load")
+    key = ["file_name", "line_no"]
+    typed = typed_listings(read_table(spark, data_dir, "listing_lines").select(*key, "value"))
+    for name, rows in (("listings", typed.where("valid").drop("valid", "value")),
+                       ("rejected", typed.where("not valid").select(*key, "value"))):
+        path = f"{store}/{name}"
+        commit_version(rows.dropDuplicates(key), path, next_version(spark, path), complete=False)
+    return read_current(spark, f"{store}/listings").dropDuplicates(key)
+
+
 def lineitem_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended-price moments per return flag of the line-item table."""
     items = read_table(spark, data_dir, "lineitem")

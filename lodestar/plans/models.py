@@ -9,16 +9,19 @@ folders and quarantine tables are written under the shared work folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.hashing import seeded_hash
 from lodestar.functions.vectors import append_one, dot, scorable
 from lodestar.ml.descent import full_batch_descent
 from lodestar.ml.descent import full_batch_gradient as gradient_at
-from lodestar.ml.gram import gram
+from lodestar.ml.gram import gram, grouped_gram
 from lodestar.ml.regression import (
     GradientDescentRegressor,
     LinearModel,
@@ -33,6 +36,9 @@ POINT_FEATURES = 4
 EMBEDDING_FEATURES = 64
 FIT_STEP_SIZE = 1.0
 FIT_ITERATIONS = 1000
+SEARCH_STEP_SIZES = (0.001, 0.01, 0.1, 1.0)
+SEARCH_FOLDS = 3
+SEARCH_SEED = 42
 
 # Saved models the jobs below apply (model_id in linear_models).
 SCORING_MODEL = 900000000019
@@ -84,6 +90,31 @@ def gd_regressor_fit(spark: SparkSession, data_dir: str, path: str | None = None
     return _coefficients_frame(spark, model, n_rows=int(model.trainingRows))
 
 
+def regressor_step_size_search(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cross-validate the full-batch regressor's step size, refit with the best one and save the model.
+
+    One pass gathers the least-squares statistics of each fold; every fit and
+    every validation error follows from their sums.
+    """
+    points = read_table(spark, data_dir, "training_points")
+    folds = points.withColumn("fold", seeded_hash(SEARCH_SEED, F.col("point_id")) % SEARCH_FOLDS)
+    rows = usable_rows(folds, "features", "label", POINT_FEATURES, keep=["fold"])
+    stats = grouped_gram(rows, "fold", "x", "y", POINT_FEATURES + 1)
+    results = []
+    for step_size in SEARCH_STEP_SIZES:
+        errors = []
+        for fold, own in stats.items():
+            others = [s for f, s in stats.items() if f != fold]
+            theta = full_batch_descent(reduce(add, others), np.zeros(POINT_FEATURES + 1), step_size, FIT_ITERATIONS)
+            errors.append(own.mean_squared_error(theta))
+        results.append((step_size, float(np.mean(errors))))
+    best = min(results, key=lambda r: (r[1], r[0]))[0]
+    model = points_regressor(stepSize=best).fit(points)
+    model.write().save(path or work_path(spark, "regressor_step_size_search"))
+    return spark.createDataFrame([(s, mse, s == best) for s, mse in results],
+                                 "step_size double, mean_mse double, best boolean")
+
+
 def embeddings_gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full-batch regressor on 64-dimensional embeddings to their integer label."""
     emb = read_table(spark, data_dir, "embeddings").select(

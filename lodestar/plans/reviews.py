@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from lodestar.operators import tfidf as T
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.moments import moments
+from lodestar.operators.metrics import regression_metrics
 from lodestar.operators.positions import assign_positions
+from lodestar.operators.splits import in_train_part
 from lodestar.operators.store import commit_version, compact, next_version, read_version
 from lodestar.session import work_path
 from lodestar.sources.csv import read_csv, read_numeric_csv, write_csv
@@ -262,6 +264,35 @@ def rating_from_tfidf(spark: SparkSession, data_dir: str, path: str | None = Non
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def review_rating_backtest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Predict the ratings of a held-out quarter of the reviews from the text of the others.
+
+    Vocabulary, IDF and weights come from the train documents alone.  The
+    model and, over the test documents, R2 and MSE are saved.
+    """
+    from lodestar.ml.regression import GradientDescentRegressor
+
+    path = path or work_path(spark, "review_rating_backtest")
+    docs = review_corpus(spark, data_dir, keep=["rating"]).where(F.col("rating").isNotNull())
+    # written once, as several jobs read it; the ids alone decide the split
+    docs.withColumn("train", in_train_part(docs, "doc_id")).write.parquet(f"{path}/documents")
+    docs = spark.read.parquet(f"{path}/documents")
+    vocab_rows = T.vocabulary(docs.where("train").drop("train")).collect()
+    terms = sorted(r["term"] for r in vocab_rows)
+    vocab = spark.createDataFrame([(r["term"], r["idf"]) for r in vocab_rows], "term string, idf double")
+    weights = T.tfidf_vectors(T.tfidf_long(docs, vocab=vocab), terms)
+    none = F.array_repeat(F.lit(0.0), len(terms))
+    rows = docs.select("doc_id", "rating", "train").join(weights, "doc_id", "left").withColumn(
+        "features", F.coalesce("features", none))
+    model = GradientDescentRegressor(stepSize=1.0, numIterations=1000, numFeatures=len(terms),
+                                     labelCol="rating").fit(rows.where("train"))
+    model.write().save(f"{path}/model")
+    model.transform(rows.where("not train")).select("doc_id", "rating", "prediction").write.parquet(f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    regression_metrics(predictions, "rating", "prediction").coalesce(1).write.parquet(f"{path}/metrics")
+    return predictions
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------
 
 CURRENT_REVIEWS_SQL = """

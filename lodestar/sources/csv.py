@@ -10,6 +10,8 @@ on where the data needs it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +34,18 @@ ROWS_PER_CSV_FILE = 100_000
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
-              mode: str = "errorifexists", rows_per_file: int = ROWS_PER_CSV_FILE) -> None:
+              mode: str = "errorifexists", rows_per_file: int = ROWS_PER_CSV_FILE,
+              partition_by: Sequence[str] = ()) -> None:
     """Write comma-separated text with a header row.
 
     Output is one or more files per partition, each with at most
     ``rows_per_file`` rows; ``single_file`` funnels all rows through one task
-    into one file and is only meant for small results.  An existing path
+    into one file and is only meant for small results.  ``partition_by`` columns
+    name folders instead of fields.  An existing path
     makes the write fail unless another ``mode`` is asked for.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode(mode).options(**_COMMON).option("header", str(header).lower()).option("lineSep", "\n")
+    writer = out.write.partitionBy(*partition_by).mode(mode).options(**_COMMON).option("header", str(header).lower()).option("lineSep", "\n")
     if not single_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.csv(path)
