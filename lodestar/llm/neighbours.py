@@ -6,8 +6,9 @@ near vectors often share an axis.  Several tables with rotations of their own
 hold every row under its axis.  A query looks into the buckets of its nearest
 axes in each table, and the rows found there are compared exactly.
 
-How many axes a query needs depends on how close neighbours are.  That is
-learned from a bounded sample of rows; every row is indexed.
+How many buckets a query needs depends on how close neighbours are, and how
+small they should be on the number of rows.  Both are learned from a bounded
+sample of rows; every row is indexed.
 """
 
 from __future__ import annotations
@@ -22,50 +23,101 @@ from pyspark.sql import functions as F
 from lodestar.llm.vectors import keep_best, matrix, rank_pairs, usable
 
 
+#: Comparisons that take as long as sending a query to one more bucket.
+PROBE_COST = 500
+
+
 class CrossPolytope:
-    """``tables`` hash functions for vectors of ``length`` components."""
+    """``tables`` hash functions for vectors of ``length`` components.
+
+    A bucket is named by the nearest axes of ``depth`` rotations together.
+    """
 
-    def __init__(self, length: int, tables: int = 8, seed: int = 7):
-        self.length = length
+    def __init__(self, length: int, tables: int = 8, depth: int = 1, seed: int = 7):
+        self.length, self.tables, self.depth = length, tables, depth
         self.size = 1 << max(0, length - 1).bit_length()
-        self.signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 3, self.size))
+        self.signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, depth, 3, self.size))
 
     @property
-    def axes(self) -> int:
-        return 2 * self.size
+    def buckets(self) -> int:
+        """Buckets of one table."""
+        return (2 * self.size) ** self.depth
 
-    def turned(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """Nearness of each vector to each signed axis in one table."""
+    def turned(self, vectors: np.ndarray, table: int, turn: int) -> np.ndarray:
+        """Nearness of each vector to each signed axis of one rotation."""
         turned = np.zeros((len(vectors), self.size))
         turned[:, :self.length] = vectors
-        for signs in self.signs[table]:
+        for signs in self.signs[table, turn]:
             turned = hadamard(turned * signs)
         return np.concatenate([turned, -turned], axis=1)
 
     def nearest(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """Buckets of each vector's ``probes`` nearest axes in every table: (rows, tables * probes)."""
         found = []
-        for table in range(len(self.signs)):
-            near = self.turned(vectors, table)
-            axes = near.argmax(axis=1)[:, None] if probes == 1 else np.argpartition(-near, probes - 1, axis=1)[:, :probes]
-            found.append(table * self.axes + axes)
+        for table in range(self.tables):
+            bucket, total = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+            for turn in range(self.depth):
+                # the best combinations are made of the best axes of each rotation
+                near, axis = _largest(self.turned(vectors, table, turn), probes)
+                total = (total[:, :, None] + near[:, None, :]).reshape(len(vectors), -1)
+                bucket = (bucket[:, :, None] * 2 * self.size + axis[:, None, :]).reshape(len(vectors), -1)
+                total, best = _largest(total, probes)
+                bucket = np.take_along_axis(bucket, best, axis=1)
+            found.append(table * self.buckets + bucket)
         return np.concatenate(found, axis=1)
 
-    def probes_for(self, vectors: np.ndarray, k: int, recall: float, queries: int = 500) -> int:
-        """Axes per table with which queries among ``vectors`` find that share of their neighbours."""
+    def probes_for(self, vectors: np.ndarray, k: int, recall: float, queries: int = 200) -> int:
+        """Buckets per table with which queries among ``vectors`` find that share of their neighbours."""
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        asked = unit[:queries]
-        likeness = asked @ unit.T
+        likeness = unit[:queries] @ unit.T
         np.fill_diagonal(likeness, -2)
         near = np.argsort(-likeness, axis=1)[:, :min(k, len(unit) - 1)]
-        needed = np.full(near.shape, self.axes)
-        for table in range(len(self.signs)):
-            places = np.argsort(np.argsort(-self.turned(asked, table), axis=1), axis=1)
-            axis = self.turned(unit, table).argmax(axis=1)
-            needed = np.minimum(needed, np.take_along_axis(places, axis[near], axis=1) + 1)
+        query = np.repeat(np.arange(len(near)), near.shape[1])
+        needed = np.full(near.size, self.buckets)
+        for table in range(self.tables):
+            turned = [self.turned(unit[:queries], table, turn) for turn in range(self.depth)]
+            axes = [self.turned(unit[near.ravel()], table, turn).argmax(axis=1) for turn in range(self.depth)]
+            total = sum(t[query, axis] for t, axis in zip(turned, axes))
+            needed = np.minimum(needed, [_better(turned, q, least) + 1 for q, least in zip(query, total)])
         return int(np.quantile(needed, recall, method="higher")) if needed.size else 1
 
 
+def _largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest values of each row (all, if fewer) and their columns."""
+    if count == 1:
+        column = values.argmax(axis=1)[:, None]
+    elif count < values.shape[1]:
+        column = np.argpartition(-values, count - 1, axis=1)[:, :count]
+    else:
+        column = np.tile(np.arange(values.shape[1]), (len(values), 1))
+    return np.take_along_axis(values, column, axis=1), column
+
+
+def _better(turned: list[np.ndarray], query: int, least: float) -> int:
+    """Combinations of one axis per rotation that are nearer to a query than ``least``."""
+    least += 1e-12
+    if len(turned) == 1:
+        return int((turned[0][query] > least).sum())
+    last = np.sort(turned[1][query])
+    return int((len(last) - np.searchsorted(last, least - turned[0][query], "right")).sum())
+
+
+def fit_index(sample: np.ndarray, rows: int, k: int, recall: float, tables: int) -> tuple[CrossPolytope, int]:
+    """The index that costs least for a table of ``rows`` rows, and the buckets to probe in each table.
+
+    With one rotation buckets are large; with two they are small, which pays
+    off in large tables unless it takes too many of them.
+    """
+    choices = []
+    for depth in (1, 2):
+        index = CrossPolytope(sample.shape[1], tables, depth)
+        probes = index.probes_for(sample, k, recall)
+        # rows compared by a query, and what it costs to send it to its buckets
+        cost = rows * min(1.0, tables * probes / index.buckets) + PROBE_COST * tables * probes
+        choices.append((cost, depth, index, probes))
+    return min(choices, key=lambda choice: choice[:2])[2:]
+
+
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """Normalized Walsh-Hadamard transform of each row (a power of two wide)."""
     size, half = rows.shape[1], 1
@@ -103,9 +155,9 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 5, tables: int
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     lengths = np.array([len(v) for v in sample["vector"]])
     length = int(np.bincount(lengths).argmax())
-    index = CrossPolytope(length, tables)
-    probes = index.probes_for(matrix(sample["vector"].filter(pa.array(lengths == length))), k, recall)
     good = good.where(F.size("vector") == length)
+    known = matrix(sample["vector"].filter(pa.array(lengths == length)))
+    index, probes = fit_index(known, good.count(), k, recall, tables)
 
     def hashed(count: int):
         def buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,22 +165,23 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 5, tables: int
                 found = index.nearest(matrix(batch.column("vector")), count)
                 offsets = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
                 yield batch.append_column("buckets", pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(found.ravel().astype(np.int32))))
+                    pa.array(offsets), pa.array(found.ravel())))
         return buckets
 
     def bucketed(part: DataFrame, count: int) -> DataFrame:
         found = part.select("vec_id", "vector").mapInArrow(
-            hashed(count), "vec_id bigint, vector array<double>, buckets array<int>")
+            hashed(count), "vec_id bigint, vector array<double>, buckets array<bigint>")
         return found.select(F.explode("buckets").alias("bucket"), "vec_id", "vector")
 
     indexed = bucketed(good, 1)
-    # one row per bucket: tables times axes at most
-    parts = F.broadcast(indexed.groupBy("bucket").agg(
-        F.ceil(F.count(F.lit(1)) / bucket_rows).cast("int").alias("parts")))
-    stored = indexed.join(parts, "bucket").select(
-        "bucket", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "vector")
-    asked = bucketed(good.where("is_query"), probes).join(parts, "bucket").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
+    # the few buckets that are searched in parts: tables * rows / bucket_rows at most
+    large = indexed.groupBy("bucket").count().where(F.col("count") > bucket_rows).select(
+        "bucket", F.ceil(F.col("count") / bucket_rows).cast("int").alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    stored = indexed.join(large, "bucket", "left").select(
+        "bucket", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"), "vec_id", "vector")
+    asked = bucketed(good.where("is_query"), probes).join(large, "bucket", "left").select(
+        "bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "vec_id", "vector")
 
     def search(q: pa.Table, x: pa.Table) -> pa.Table:
         found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)

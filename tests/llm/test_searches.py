@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm import simhash
 from lodestar.llm.components import connected_components
-from lodestar.llm.neighbours import hadamard, nearest_neighbours
+from lodestar.llm.neighbours import CrossPolytope, fit_index, hadamard, nearest_neighbours
 from lodestar.llm.top_products import best_products, segment_statistics, top_products
 
 VECTORS = "vec_id bigint, vector array<double>, score double, rank string"
@@ -80,6 +80,26 @@ def test_neighbours_of_many_equal_vectors_have_the_smallest_ids(spark):
     assert [r.vec_id for r in found] == [0, 1, 3, 4, 5]
 
 
+@pytest.mark.parametrize("depth", [1, 2])
+def test_fitted_probes_find_close_neighbours(depth):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(200, 16))
+    values = np.repeat(centres, 6, axis=0) + 0.2 * draw.normal(size=(1200, 16))
+    index = CrossPolytope(16, tables=6, depth=depth)
+    probes = index.probes_for(values, 5, 0.95)
+    stored, asked = index.nearest(values), index.nearest(values[:120], probes)
+    hit = [bool(set(stored[other]) & set(asked[q])) for q in range(120) for other in range(q // 6 * 6, q // 6 * 6 + 6)]
+    assert np.mean(hit) > 0.93
+    assert all(stored[q, 0] in asked[q] for q in range(120))
+
+
+def test_large_tables_get_smaller_buckets():
+    draw = np.random.default_rng(5)
+    sample = np.repeat(draw.normal(size=(300, 16)), 6, axis=0) + 0.1 * draw.normal(size=(1800, 16))
+    assert fit_index(draw.normal(size=(1800, 16)), 1_000, 5, 0.95, 6)[0].depth == 1
+    assert fit_index(sample, 10**9, 5, 0.95, 6)[0].depth == 2
+
+
 def test_hadamard_is_an_orthogonal_matrix():
     matrix = hadamard(np.eye(16))
     assert np.allclose(matrix @ matrix.T, np.eye(16)) and np.allclose(np.abs(matrix), 0.25)
