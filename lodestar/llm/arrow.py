@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import DataType, StructField, StructType
 
 #: Text handled at once in a task; keeps a worker within a few hundred MB.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

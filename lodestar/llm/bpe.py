@@ -154,8 +154,9 @@ class TextEncoder:
         data, bounds = raw_text(texts)
         starts = _safe_cuts(data)
         starts[bounds[:-1][bounds[:-1] < len(data)]] = True
-        through = np.concatenate([[0], np.cumsum(starts)])[bounds]
-        parts = byte_strings(data, np.flatnonzero(starts)).dictionary_encode()
+        first = np.flatnonzero(starts)
+        through = np.searchsorted(first, bounds)
+        parts = byte_strings(data, first).dictionary_encode()
         encode = self.encode_piece
         table = packed_lists(b"".join(map(encode, self.pattern.findall(part)))
                              for part in parts.dictionary.cast(pa.string()).to_pylist())

@@ -50,7 +50,7 @@ class WordTokenizer:
         capital = (data >= 65) & (data <= 90)
         lower = (data + (capital.astype(np.uint8) << 5))[kept]
         first = np.flatnonzero(starts[kept])
-        through = np.concatenate([[0], np.cumsum(starts)])[bounds[1:]]  # parts up to each text's end
+        through = np.searchsorted(np.flatnonzero(starts), bounds[1:])  # parts up to each text's end
         del kind, capital, kept, starts
 
         parts = byte_strings(lower, first).dictionary_encode()
