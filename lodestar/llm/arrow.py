@@ -27,15 +27,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     whole in a slice of its own.
     """
     for batch in batches:
-        texts = pc.fill_null(batch.column(column).cast(pa.string()), "")
         at = batch.schema.get_field_index(column)
-        batch = batch.set_column(at, column, texts)
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
-            yield batch.slice(start, stop - start)
+            part = batch.slice(start, stop - start)
+            yield part.set_column(at, column, pc.fill_null(part.column(at).cast(pa.string()), ""))
             start = stop
 
 

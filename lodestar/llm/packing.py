@@ -128,7 +128,8 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
     columns = ["doc_id", "text", "source"] if "source" in docs.columns else ["doc_id", "text"]
-    write_tokens(encode_documents(docs.select(*columns), tokenizer, end_id, count_by_source=True), work_dir)
+    write_tokens(encode_documents(docs.select(*columns), tokenizer, end_id, count_by_source=True), work_dir,
+                 row_group_bytes=16 << 20)
     rows = spark.read.parquet(work_dir)
 
     # one row per file and source, then one per source: neither grows with the rows of a file
@@ -153,7 +154,7 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
         "n_tokens", "tokens")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1_000) for whole in batches for at in range(0, whole.num_rows, 1_000)):
             number = lambda name: batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
             counts = number("n_tokens")
             found = schedule.segments(number("queue"), number("queue_start"), counts)
