@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.arrow import ranges
-from lodestar.llm.token_files import encode_documents, list_checksums, write_tokens
+from lodestar.llm.token_files import encode_documents, list_checksums, list_of_bytes
 
 #: Queues at most; all sources smaller than the largest 255 share the last queue.
 QUEUES = 256
@@ -128,8 +128,8 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
     columns = ["doc_id", "text", "source"] if "source" in docs.columns else ["doc_id", "text"]
-    write_tokens(encode_documents(docs.select(*columns), tokenizer, end_id, count_by_source=True), work_dir,
-                 row_group_bytes=16 << 20)
+    encode_documents(docs.select(*columns), tokenizer, end_id, count_by_source=True, as_bytes=True).write.option(
+        "compression", "zstd").parquet(work_dir)
     rows = spark.read.parquet(work_dir)
 
     # one row per file and source, then one per source: neither grows with the rows of a file
@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
             counts = number("n_tokens")
             found = schedule.segments(number("queue"), number("queue_start"), counts)
             row, skip, length = found["row"], found["skip"], found["length"]
-            pieces = _pieces(batch.column("tokens"), row, skip, length)
+            pieces = _pieces(list_of_bytes(batch.column("tokens")), row, skip, length)
             last = pieces if payload == "tokens" else pa.array(list_checksums(pieces)[0])
             index = pa.array(row)
             yield pa.RecordBatch.from_arrays(

@@ -24,16 +24,18 @@ from pyspark.sql import functions as F
 from lodestar.llm.arrow import text_slices
 from lodestar.llm.words import WordTokenizer
 
-TOKEN_SCHEMA = "doc_id bigint, source string, part int, part_start bigint, n_tokens bigint, tokens array<int>"
+TOKEN_SCHEMA = "doc_id bigint, source string, part int, part_start bigint, n_tokens bigint, tokens "
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
-                     count_by_source: bool = False) -> DataFrame:
+                     count_by_source: bool = False, as_bytes: bool = False) -> DataFrame:
     """Ids of every whole text of ``docs`` (``doc_id``, ``text``, optionally ``source``).
 
     A null or empty text has the end id alone.  ``part`` is the number of the
     task that encoded the row and ``part_start`` the ids before it in that
     task, of the same source if ``count_by_source``.  Other columns are dropped.
+    ``as_bytes`` gives the ids as the bytes of int32, which Spark moves with less
+    memory than lists (``list_of_bytes`` turns them back).
     """
     source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), source.alias("source"),
@@ -52,10 +54,24 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
                 seen[key] = before[i] + n
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"),
-                 pa.array(np.full(len(counts), part, np.int32)), pa.array(before), pa.array(counts), ids],
+                 pa.array(np.full(len(counts), part, np.int32)), pa.array(before), pa.array(counts),
+                 bytes_of_list(ids) if as_bytes else ids],
                 names=["doc_id", "source", "part", "part_start", "n_tokens", "tokens"])
 
-    return rows.mapInArrow(encode, TOKEN_SCHEMA)
+    return rows.mapInArrow(encode, TOKEN_SCHEMA + ("binary" if as_bytes else "array<int>"))
+
+
+def bytes_of_list(ids: pa.ListArray) -> pa.BinaryArray:
+    """Lists of int32 as their bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(ids), [
+        None, pa.py_buffer(ids.offsets.to_numpy() * np.int32(4)), pa.py_buffer(ids.values.to_numpy())])
+
+
+def list_of_bytes(data: pa.BinaryArray) -> pa.ListArray:
+    """Lists of int32 from their bytes."""
+    _, offsets, values = data.buffers()
+    ends = np.frombuffer(offsets, np.int32)[data.offset:data.offset + len(data) + 1] // 4
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(values, np.int32, ends[-1])))
 
 
 def write_tokens(tokens: DataFrame, path: str, row_group_bytes: int = 64 << 20,
