@@ -115,8 +115,9 @@ def tfidf_long(docs: DataFrame, k: int = DEFAULT_VOCABULARY_SIZE, vocab: DataFra
     columns (functionally dependent on ``doc_id``) to carry into the result.
     """
     vocab = vocab if vocab is not None else vocabulary(docs, k)
+    # explode would add a filter that cleans each text once more; the join drops the nulls of explode_outer
     tok = with_tokens(docs).select("doc_id", *keep, F.size("tokens").alias("_len"),
-                                   F.explode("tokens").alias("term"))
+                                   F.explode_outer("tokens").alias("term"))
     in_vocab = tok.join(F.broadcast(vocab.select("term", "idf")), on="term", how="inner")
     counts = in_vocab.groupBy("doc_id", *keep, "term").agg(
         F.count(F.lit(1)).alias("_c"), F.max("_len").alias("_len"), F.max("idf").alias("idf"))
