@@ -140,14 +140,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     chosen = labels.select("doc_id", *categories).dropna().orderBy(
         F.xxhash64("doc_id"), "doc_id", *categories).limit(sample)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select(
-        F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"), "text")
+        F.xxhash64("doc_id", "text").alias("key"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"),
+        "text")
 
     def found(name: str, kind: pa.DataType, pick):
         def pick_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, limit=4 << 20):
                 picked = [pick(text) for text in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column("labels"), pa.array(picked, pa.list_(kind))],
-                                                 names=["labels", name])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key"), batch.column("labels"), pa.array(picked, pa.list_(kind))],
+                    names=["key", "labels", name])
         return pick_all
 
     total = F.count(F.lit(1)).alias("n")
@@ -157,7 +159,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
         return Chain(tuple(categories), {}, tuple(np.append(np.zeros(i), -10.0) for i in range(len(categories))),
                      (0.5,) * len(categories))
     listed = rows.mapInArrow(found("terms", pa.string(), lambda text: list(terms(text))),
-                             "labels array<int>, terms array<string>")
+                             "key bigint, labels array<int>, terms array<string>")
     counts = listed.select("labels", F.explode("terms").alias("term")).groupBy("term").agg(total, *sums)
     # how far a term's documents stray from the category's share, in deviations and less one document
     strays = [(F.abs(F.col(f"n{i}") - F.lit(most / n) * F.col("n")) - 1)
@@ -166,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     best = tied.orderBy(F.desc("stray"), "term").limit(vocabulary).collect()
     words = {row["term"]: i for i, row in enumerate(best)}
     numbered = rows.mapInArrow(found("terms", pa.int32(), lambda text: sorted(words[t] for t in terms(text) & words.keys())),
-                               "labels array<int>, terms array<int>").toArrow()
+                               "key bigint, labels array<int>, terms array<int>").toArrow()
+    numbered = numbered.sort_by("key")  # so folds don't depend on how the rows were read
     return fit_chain(categories, words, Rows.of(numbered["terms"].to_pylist()), np.array(numbered["labels"].to_pylist()))
 
 
