@@ -3,9 +3,9 @@
 A document starts a worklist of layers.  Each layer is searched for secrets and
 unwrapped: lines with URL or Unicode escapes are decoded, and so are runs of
 base64, which may hold compressed text.  What comes out is a new layer, until
-nothing new appears; a text seen before is not searched again, so layers that
-lead back to themselves end too.  Every layer knows where its characters came
-from, so each secret is reported at its place in the document.
+nothing new appears.  Each distinct text is searched once, and its secrets are
+reported at every place where it occurs: a layer knows where its characters came
+from in the text above, up to the document.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ SPANS = ArrayType(StructType().add("kind", "string").add("start", "long").add("e
 
 
 class Layer:
-    """A text and, for stretches of it, the place in the document that they came from.
+    """A text and, for stretches of it, the place in the text above that they came from.
 
     ``marks`` holds (position, start, end): with ``end`` None the characters
     from there on correspond one to one, else all of them came from [start, end).
@@ -53,7 +53,7 @@ class Layer:
         self.text, self.marks = text, marks
 
     def source(self, start: int, end: int) -> tuple[int, int]:
-        """The document's stretch that holds the layer's [start, end)."""
+        """The stretch of the text above that holds the layer's [start, end)."""
         first = self._mark(start)
         last = self._mark(end - 1)
         return (first[1] if first[2] is not None else first[1] + start - first[0],
@@ -74,62 +74,72 @@ def find(text: str) -> list[tuple[int, int, int]]:
 def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The open secrets of ``text``, and these together with the ones under its layers."""
     plain = find(text)
-    found, seen, budget = set(plain), {text}, UNPACKED
-    work = [Layer(text, [(0, 0, None)])]
+    under: dict[str, list[Layer]] = {}
+    known: dict[str, list[tuple[int, int, int, str]]] = {}
+    texts, budget, work = {text: text}, UNPACKED, [text]
     while work:
-        for layer in unwrap(work.pop()):
-            if layer.text in seen or len(layer.text) > budget:
-                continue
-            budget -= len(layer.text)
-            seen.add(layer.text)
-            work.append(layer)
-            for start, kind, end in find(layer.text):
-                start, end = layer.source(start, end)
-                found.add((start, kind, end))
-    return plain, sorted(found)
-
-
-def unwrap(layer: Layer) -> Iterator[Layer]:
-    """The layers right under a layer."""
-    text, done = layer.text, 0
+        current = work[-1]
+        if current in known:
+            work.pop()
+        elif current not in under:
+            under[current] = layers = []
+            for layer in unwrap(current):
+                if layer.text not in texts:
+                    if len(layer.text) > budget:
+                        continue
+                    budget -= len(layer.text)
+                layer.text = texts.setdefault(layer.text, layer.text)
+                layers.append(layer)
+            work += {layer.text for layer in layers if layer.text not in under}
+        else:
+            # all layers below are known, but for texts that lead back to themselves
+            own = plain if current is text else find(current)
+            found = {(start, kind, end, current[start:end]) for start, kind, end in own}
+            for layer in under[current]:
+                for start, kind, end, secret in known.get(layer.text, ()):
+                    start, end = layer.source(start, end)
+                    found.add((start, kind, end, secret))
+            known[current] = _closest(found)
+    return plain, sorted({span[:3] for span in known[text]})
+
+
+def _closest(found: set[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
+    """``found`` without places that hold a closer place of the same secret, reached through other layers."""
+    closest, ends = [], {}
+    for span in sorted(found, key=lambda span: (-span[0], span[2])):
+        start, kind, end, secret = span
+        if end < ends.get((kind, secret), end + 1):
+            ends[kind, secret] = end
+            closest.append(span)
+    return closest
+
+
+def unwrap(text: str) -> Iterator[Layer]:
+    """The layers right under a text."""
+    done = 0
     if "%" in text or "\\" in text:
         while match := ESCAPES.search(text, done):
             start = text.rfind("\n", 0, match.start()) + 1
             done = text.find("\n", match.end())
             done = len(text) if done < 0 else done
-            yield unescape(layer, start, done)
+            yield unescape(text, start, done)
     for match in BASE64.finditer(text):
         inner = unpack(match[0])
         if inner:
-            yield Layer(inner, [(0, *layer.source(*match.span()))])
+            yield Layer(inner, [(0, *match.span())])
 
 
-def unescape(layer: Layer, start: int, end: int) -> Layer:
+def unescape(text: str, start: int, end: int) -> Layer:
     """The line [start, end) with its escapes decoded once."""
     parts, marks, size, at = [], [], 0, start
-
-    def add(part: str, begin: int, stop: int, decoded: bool) -> None:
-        nonlocal size
-        if not part:
-            return
-        if decoded:
-            marks.append((size, *layer.source(begin, stop)))
-        else:
-            # keep the exact places of the layer's own stretches
-            inside = [m for m in layer.marks if begin < m[0] < stop]
-            for cut in [begin, *(m[0] for m in inside)]:
-                mark = layer._mark(cut)
-                shifted = mark[1] if mark[2] is not None else mark[1] + cut - mark[0]
-                marks.append((size + cut - begin, shifted, mark[2]))
-        parts.append(part)
-        size += len(part)
-
-    for match in ESCAPES.finditer(text := layer.text, start, end):
-        add(text[at:match.start()], at, match.start(), False)
-        add(_decoded(match), match.start(), match.end(), True)
+    for match in ESCAPES.finditer(text, start, end):
+        for part, mark in ((text[at:match.start()], (at, None)), (_decoded(match), match.span())):
+            if part:
+                parts.append(part)
+                marks.append((size, *mark))
+                size += len(part)
         at = match.end()
-    add(text[at:end], at, end, False)
-    return Layer("".join(parts), marks or [(0, *layer.source(start, end))])
+    return Layer("".join(parts) + text[at:end], [*marks, (size, at, None)])
 
 
 def _decoded(match: re.Match) -> str:

@@ -73,6 +73,17 @@ def test_partly_escaped_secrets_keep_exact_places():
     assert [text[a:b] for a, _, b in found] == ["password%3Dhunter2222"]
 
 
+@pytest.mark.parametrize("hidden", [base64.b64encode(LEAK.encode()).decode(), urllib.parse.quote(LEAK, safe=""),
+                                    base64.b64encode(base64.b64encode(LEAK.encode())).decode()])
+def test_repeated_layers_are_reported_at_every_place(hidden):
+    other = base64.b64encode(f"inside {hidden} too".encode()).decode()
+    text = f"{hidden}\nbetween\n{hidden}\nmore {other}\n{hidden}"
+    found = secrets.find_all(text)[1]
+    assert len(found) == 4
+    assert secrets.redact(text, found).count("[secret]") == 4
+    assert secrets.find_all(secrets.redact(text, found))[1] == []
+
+
 def test_open_secrets_follow_their_patterns():
     # made-up credentials
     found = lambda text: [(secrets.KINDS[k], text[a:b]) for a, k, b in secrets.find(text)]
