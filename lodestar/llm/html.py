@@ -8,7 +8,9 @@ path's ancestors, the nearest ones most, so that a heading or a short list insid
 the article's ratio.  Paths that reach a part of the best ratio are content.
 
 Elements that say by name, class, id or role that they are navigation, adverts,
-forms, notices, comments and the like weigh nothing, whatever they hold.
+forms, notices, comments and the like weigh nothing, unless they turn out to be
+wrappers: those around the article, the main element or most of the page's long
+text are read like any other element.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>"""
                  r"""|<[!?/][^>]*(?:>|\Z)|<[A-Za-z][^<>]*\Z""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 SPACE = re.compile(r"\s+")
@@ -47,22 +49,45 @@ LABELS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb
           "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
           "promoted", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
           "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Labels of what readers write, which is often longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "reply"}
+#: First words of names that tell what a layout has beside its content, such as ``with-sidebar``.
+LAYOUT = {"has", "no", "with", "without"}
+#: Characters from which on a block is long text, and from which on much of it outweighs a short article.
+LONG, MUCH = 40, 1_000
 #: Part of the best ratio that a path must reach.
 THRESHOLD = 0.15
 
 
+class Element:
+    """An open element: ``mark`` is empty, "hidden", "replies" or "boilerplate"."""
+
+    __slots__ = ("name", "mark")
+
+    def __init__(self, name: str, mark: str = ""):
+        self.name, self.mark = name, mark
+
+
 def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block in page order, boilerplate elements left out."""
-    path: list[tuple[str, bool]] = []
+    blocks = [(path, text) for path, text in _all_blocks(html) if not any(e.mark == "hidden" for e in path)]
+    wrappers = _wrappers(blocks)
+    for path, text in blocks:
+        if not any(e.mark and e not in wrappers for e in path):
+            yield tuple(e.name for e in path), text
+
+
+def _all_blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
+    path: list[Element] = []
     text: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[Element, ...], str]]:
         if text:
             joined = SPACE.sub(" ", unescape("".join(text))).strip()
             text.clear()
-            if joined and not any(dropped for _, dropped in path):
-                yield tuple(name for name, _ in path), joined
+            if joined:
+                yield tuple(path), joined
 
     while tag := TAG.search(html, at):
         text.append(html[at:tag.start()])
@@ -79,24 +104,62 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield from block()
         if tag["close"]:
             for depth in range(len(path) - 1, -1, -1):
-                if path[depth][0] == name:
+                if path[depth].name == name:
                     del path[depth:]
                     break
         elif name not in VOID:
-            if path and path[-1][0] in SIBLINGS.get(name, {"p"}):
+            if path and path[-1].name in SIBLINGS.get(name, {"p"}):
                 path.pop()
-            path.append((name, _is_boilerplate(name, tag["rest"], path)))
+            path.append(Element(name, _mark(name, tag["rest"], path)))
     text.append(html[at:])
     yield from block()
 
 
-def _is_boilerplate(name: str, attributes: str, path: list[tuple[str, bool]]) -> bool:
-    if name in BOILERPLATE or (name == "header" and not any(n in ("article", "main") for n, _ in path)):
-        return True
-    if name in ("html", "body", "article", "main"):
-        return False
-    return any(key.lower() == "hidden" or any(word.lower() in LABELS for word in WORDS.findall(value))
-               for key, value in ATTRIBUTE.findall(attributes))
+def _mark(name: str, attributes: str, path: list[Element]) -> str:
+    if name in ("html", "body"):
+        return ""
+    found = {key.lower(): value.strip("\"'") for key, value in reversed(ATTRIBUTE.findall(attributes))}
+    if name not in ("article", "main"):
+        if "hidden" in found:
+            return "hidden"
+        if name in BOILERPLATE or (name == "header" and not any(e.name in ("article", "main") for e in path)):
+            return "boilerplate"
+        names = [WORDS.findall(n) for key in ("class", "id", "role") for n in found.get(key, "").split()]
+        labels = {word.lower() for words in names if words and words[0].lower() not in LAYOUT for word in words} & LABELS
+        if labels:
+            return "replies" if labels & REPLIES else "boilerplate"
+    return ""
+
+
+def _wrappers(blocks: list[tuple[tuple[Element, ...], str]]) -> set[Element]:
+    """Marked elements around the article, the main element or most of the long text."""
+    if not any(e.mark for path, _ in blocks for e in path):
+        return set()
+    held, around = defaultdict(int), {}  # long text of each element, and the path down to each article
+    own = total = 0  # text of unmarked articles and other unmarked long text, and all long text
+    stands_open = False
+    for path, text in blocks:
+        long = len(text) if len(text) >= LONG else 0
+        total += long
+        article = False
+        for depth, element in enumerate(path):
+            held[element] += long
+            if element.name in ("article", "main"):
+                article = True
+                around[element] = path[:depth]
+        if not any(e.mark for e in path):
+            own += len(text) if article else long
+            stands_open |= article
+    wrappers = set()
+    longest = max((e for e in around if e.name == "article"), key=held.__getitem__, default=None)
+    for element, path in around.items():
+        if element.name == "main" or (element is longest and (not stands_open or 2 * held[element] > total)):
+            wrappers.update(e for e in path if e.mark)
+    for element, long in held.items():
+        if element.mark and 2 * long > total and (
+                not own or (element.mark != "replies" and long >= MUCH and long > 3 * own)):
+            wrappers.add(element)
+    return wrappers
 
 
 def path_ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:

@@ -35,6 +35,24 @@ def test_long_blocks_win_without_telling_names():
     assert "Item" not in found and found.startswith("Heading\n\nSentence 0,") and found.count("\n\n") == 9
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div style="overflow:hidden"', 'div aria-hidden="false"', 'div data-x="hidden id=menu"', 'div class="content with-sidebar"',
+    'div class="sidebar-right"', 'form action="/"', "aside"])
+@pytest.mark.parametrize("inner", ["article", "main", "div", "section"])
+def test_wrappers_do_not_drop_the_article(wrapper, inner):
+    body = "".join(f"<p>Sentence {i}, which goes on for a while, as they do. And another one follows it.</p>" for i in range(9))
+    aside = '<div class="sidebar"><p>Read this as well, it is new.</p></div><div hidden><p>Not shown, not at all.</p></div>'
+    name = wrapper.split()[0]
+    found = html.main_text(f"<body><nav>Menu</nav><{wrapper}><{inner}><h1>Title</h1>{body}</{inner}>{aside}</{name}></body>")
+    assert found.startswith("Title\n\nSentence 0,") and found.count("\n\n") == 9
+
+
+def test_comments_longer_than_the_article_stay_out():
+    comment = "<article><p>I think that this is a very good article, really, and I would like to read more.</p></article>"
+    page = f"<article><p>Short, but whole.</p></article><div class='comments'>{comment * 20}</div>"
+    assert html.main_text(page) == "Short, but whole."
+
+
 def test_broken_pages_do_not_crash(spark):
     draw = random.Random(1)
     cut = [PAGE[:draw.randrange(len(PAGE))] for _ in range(200)] + ["<", "<p", "</", "<!--", "a < b", "<a href='x", "<script>", "x" * 200_000]
