@@ -3,7 +3,9 @@
 Text blocks of a page are grouped by their tag path, the block elements from
 the root down to the text.  For each path, the mean text length per block and
 the mean punctuation per block are fused into one ratio: articles have long,
-punctuated blocks, menus and labels short ones.  The ratio is smoothed over the
+punctuated blocks, menus and labels short ones.  A block counts as a paragraph
+at most, so one very long quote or listing doesn't make the paragraphs around it
+look like labels.  The ratio is smoothed over the
 path's ancestors, the nearest ones most, so that a heading or a short list inside an article shares in
 the article's ratio.  Paths that reach a part of the best ratio are content.
 
@@ -55,6 +57,10 @@ REPLIES = {"comment", "comments", "disqus", "replies", "reply"}
 LAYOUT = {"has", "no", "with", "without"}
 #: Characters from which on a block is long text, and from which on much of it outweighs a short article.
 LONG, MUCH = 40, 1_000
+#: Length of a paragraph; what a block has beyond it says no more about its kind.
+PARAGRAPH = 300
+#: Characters for each punctuation mark at least; code and tables have more marks than prose.
+USUAL = 30
 #: Part of the best ratio that a path must reach.
 THRESHOLD = 0.15
 
@@ -164,10 +170,11 @@ def _wrappers(blocks: list[tuple[tuple[Element, ...], str]]) -> set[Element]:
 
 def path_ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
     """The smoothed, fused ratio of each tag path."""
-    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
+    length, marks, count = defaultdict(int), defaultdict(float), defaultdict(int)
     for path, text in blocks:
-        length[path] += len(text)
-        marks[path] += len(PUNCTUATION.findall(text))
+        size = min(len(text), PARAGRAPH)
+        length[path] += size
+        marks[path] += min(len(PUNCTUATION.findall(text)) * size / len(text), size / USUAL)
         count[path] += 1
     fused = {path: length[path] / n * (1 + marks[path] / n) ** 0.5 for path, n in count.items()}
     total, inside = defaultdict(float), defaultdict(int)

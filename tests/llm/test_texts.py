@@ -47,6 +47,16 @@ def test_wrappers_do_not_drop_the_article(wrapper, inner):
     assert found.startswith("Title\n\nSentence 0,") and found.count("\n\n") == 9
 
 
+@pytest.mark.parametrize("size", [3_000, 20_000, 200_000])
+@pytest.mark.parametrize("unit", ["A long quote that goes on, and on. ", "f(x[i], y); "])
+def test_one_very_long_block_leaves_the_paragraphs(size, unit):
+    body = "".join(f"<p>{i} {'words, which fill a paragraph with text as they do. ' * 5}</p>" for i in range(20))
+    menu = "".join(f"<li><a href='/{i}'>Item {i}</a></li>" for i in range(30))
+    block = f"<blockquote><pre>{unit * (size // len(unit))}</pre></blockquote>"
+    found = html.main_text(f"<body><div><ul>{menu}</ul></div><div><div><h2>Heading</h2>{body}{block}<p>End.</p></div></div></body>")
+    assert found.startswith("Heading\n\n0 words") and found.endswith("End.") and found.count("\n\n") == 22
+
+
 def test_comments_longer_than_the_article_stay_out():
     comment = "<article><p>I think that this is a very good article, really, and I would like to read more.</p></article>"
     page = f"<article><p>Short, but whole.</p></article><div class='comments'>{comment * 20}</div>"
