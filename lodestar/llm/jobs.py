@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import bpe, html, neighbours, packing, quality, secrets, simhash, token_files, top_products, toxicity
+from lodestar.llm import (
+    bpe,
+    html,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+    top_products,
+    toxicity,
+    vectors,
+)
 from lodestar.llm.arrow import tokenizer_file
 from lodestar.session import work_path
 from lodestar.sources.tables import read_table
@@ -41,7 +53,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 embeddings with the highest product for every fiftieth one, in steps of 1/256."""
-    rows = read_table(spark, data_dir, "embeddings").select(
+    # rounding down turns NaN and infinity into ordinary numbers
+    rows = read_table(spark, data_dir, "embeddings").where(vectors.usable(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return top_products.top_products(rows, F.col("vec_id") % 50 == 0)
 

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lodestar.llm import simhash
+from lodestar.llm import jobs, simhash
 from lodestar.llm.components import connected_components
 from lodestar.llm.neighbours import CrossPolytope, fit_index, hadamard, nearest_neighbours
 from lodestar.llm.top_products import best_products, segment_statistics, top_products
@@ -48,6 +48,14 @@ def test_top_products_are_exact_with_ties(spark):
     assert top_products(rows.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_top_product_job_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    values = [[float(i), 1.0] for i in range(10)] + [[float("inf"), 1.0], [float("nan"), 9.0], [None, 9.0], None]
+    spark.createDataFrame(list(enumerate(values)), "vec_id bigint, embedding array<float>").write.parquet(
+        f"{tmp_path}/embeddings.parquet")
+    found = jobs.embedding_top_products(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, i) for i in (1, 2, 3, 4, 5)]
+
+
 def test_segment_bounds_hold_and_prune():
     draw = np.random.default_rng(2)
     a, b = draw.normal(size=(50, 17)), draw.normal(size=(60, 17))
