@@ -2,7 +2,8 @@
 
 A document starts a worklist of layers.  Each layer is searched for secrets and
 unwrapped: lines with URL or Unicode escapes are decoded, and so are runs of
-base64, which may hold compressed text.  What comes out is a new layer, until
+base64, which may go on over several lines and hold text compressed any number
+of times.  What comes out is a new layer, until
 nothing new appears.  Each distinct text is searched once, and its secrets are
 reported at every place where it occurs: a layer knows where its characters came
 from in the text above, up to the document.
@@ -16,7 +17,6 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<wide>(?:\\u[0-9A-Fa-f]{4})+)|(?P<byte>(?:\\x[0-9A-Fa-f]{2})+)")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Runs of base64 with the runs that follow over line ends; the first line can be a short one.
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++[ \t]*+\r?\n[ \t]*+)?[A-Za-z0-9+/_-]{16,}+"
+                    r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+(?:(?:[ \t]*+\r?\n[ \t]*+)?=){0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}|=+")
+#: Characters of a run at least.
+RUN = 16
 #: Characters that decoded text doesn't hold.
 CONTROLS = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 #: Unpacked text of one document at most; it only stops archives built to overflow memory.
@@ -47,10 +52,11 @@ class Layer:
 
     ``marks`` holds (position, start, end): with ``end`` None the characters
     from there on correspond one to one, else all of them came from [start, end).
+    A ``joined`` layer comes from lines that may as well be runs of their own.
     """
 
-    def __init__(self, text: str, marks: list[tuple[int, int, int | None]]):
-        self.text, self.marks = text, marks
+    def __init__(self, text: str, marks: list[tuple[int, int, int | None]], joined: bool = False):
+        self.text, self.marks, self.joined = text, marks, joined
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The stretch of the text above that holds the layer's [start, end)."""
@@ -74,7 +80,7 @@ def find(text: str) -> list[tuple[int, int, int]]:
 def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The open secrets of ``text``, and these together with the ones under its layers."""
     plain = find(text)
-    under: dict[str, list[Layer]] = {}
+    under: dict[str, list[list[Layer]]] = {}
     known: dict[str, list[tuple[int, int, int, str]]] = {}
     texts, budget, work = {text: text}, UNPACKED, [text]
     while work:
@@ -82,27 +88,50 @@ def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int
         if current in known:
             work.pop()
         elif current not in under:
-            under[current] = layers = []
-            for layer in unwrap(current):
-                if layer.text not in texts:
-                    if len(layer.text) > budget:
-                        continue
-                    budget -= len(layer.text)
-                layer.text = texts.setdefault(layer.text, layer.text)
-                layers.append(layer)
-            work += {layer.text for layer in layers if layer.text not in under}
+            under[current] = groups = []
+            for group in unwrap(current):
+                layers = []
+                for layer in group:
+                    if layer.text not in texts:
+                        if len(layer.text) > budget:
+                            continue
+                        budget -= len(layer.text)
+                    layer.text = texts.setdefault(layer.text, layer.text)
+                    layers.append(layer)
+                groups.append(layers)
+            work += {layer.text for layers in groups for layer in layers if layer.text not in under}
         else:
             # all layers below are known, but for texts that lead back to themselves
             own = plain if current is text else find(current)
             found = {(start, kind, end, current[start:end]) for start, kind, end in own}
-            for layer in under[current]:
-                for start, kind, end, secret in known.get(layer.text, ()):
-                    start, end = layer.source(start, end)
-                    found.add((start, kind, end, secret))
+            for layers in under[current]:
+                found |= _mapped(layers, known)
             known[current] = _closest(found)
     return plain, sorted({span[:3] for span in known[text]})
 
 
+def _mapped(layers: list[Layer], known: dict[str, list[tuple[int, int, int, str]]]) -> set[tuple[int, int, int, str]]:
+    """The secrets of layers from the same place, at their places in the text above."""
+    found: set[tuple[int, int, int, str]] = set()
+    for layer in layers:
+        inner = {(start, kind, end, secret) for a, kind, b, secret in known.get(layer.text, ())
+                 for start, end in [layer.source(a, b)]}
+        if layer.joined and inner:
+            # only what the lines don't hold on their own, in place of the parts that they hold
+            single = {span[3] for span in found}
+            inner = {span for span in inner if not _made_of(span[3], single)}
+            longer = "\n".join(span[3] for span in inner)
+            found = {span for span in found if span[3] not in longer}
+        found |= inner
+    return found
+
+
+def _made_of(secret: str, parts: set[str]) -> bool:
+    for part in sorted(parts, key=len, reverse=True) if secret not in parts else [secret]:
+        secret = secret.replace(part, "")
+    return not secret
+
+
 def _closest(found: set[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
     """``found`` without places that hold a closer place of the same secret, reached through other layers."""
     closest, ends = [], {}
@@ -114,19 +143,54 @@ def _closest(found: set[tuple[int, int, int, str]]) -> list[tuple[int, int, int,
     return closest
 
 
-def unwrap(text: str) -> Iterator[Layer]:
-    """The layers right under a text."""
+def unwrap(text: str) -> Iterator[Iterator[Layer]]:
+    """The layers right under a text, those of the same place together."""
     done = 0
     if "%" in text or "\\" in text:
         while match := ESCAPES.search(text, done):
             start = text.rfind("\n", 0, match.start()) + 1
             done = text.find("\n", match.end())
             done = len(text) if done < 0 else done
-            yield unescape(text, start, done)
+            yield iter([unescape(text, start, done)])
     for match in BASE64.finditer(text):
-        inner = unpack(match[0])
-        if inner:
-            yield Layer(inner, [(0, *match.span())])
+        lines = [line.span() for line in LINE.finditer(text, *match.span())]
+        at = 0
+        while at < len(lines):
+            size = lambda i: lines[i][1] - lines[i][0] if i < len(lines) else 0
+            # encoders fill all lines but the last; what stands before the run can shorten the first
+            first = at + (size(at) < size(at + 1))
+            stop = first + 1
+            while size(stop) == size(first):
+                stop += 1
+            if size(stop) and text[lines[stop][0]] == "=":  # padding alone on the last line
+                stop += 1
+            end = min(stop + (size(stop) < size(first)), len(lines))
+            yield decode_lines(text, lines, at, first, stop, end)
+            at = end
+
+
+def decode_lines(text: str, lines: list[tuple[int, int]], at: int, first: int, stop: int, end: int) -> Iterator[Layer]:
+    """Layers of the single lines from ``at`` to ``end``, then of those that may be one run.
+
+    Lines [first, stop) are equally long; a shorter one on either side may be a part of the run or a word of the text.
+    """
+    single = [(i, i + 1) for i in range(at, end) if lines[i][1] - lines[i][0] >= RUN]
+    joined = [(a, b) for a, b in dict.fromkeys([(first, stop), (first, end), (at, stop), (at, end)])
+              if b - a > 1 and lines[first][1] - lines[first][0] >= RUN]
+
+    def decoded(ranges: list[tuple[int, int]], unfinished: bool) -> Iterator[Layer]:
+        for a, b in ranges:
+            if inner := unpack("".join(text[start:close] for start, close in lines[a:b]), unfinished):
+                covered.update(range(a, b))
+                yield Layer(inner, [(0, lines[a][0], lines[b - 1][1])], joined=b - a > 1)
+
+    covered: set[int] = set()
+    yield from decoded(single + joined, False)
+    # compressed text without its end: as many lines as there are, else one
+    for ranges in (joined[::-1], single):
+        for a, b in ranges:
+            if covered.isdisjoint(range(a, b)):
+                yield from decoded([(a, b)], True)
 
 
 def unescape(text: str, start: int, end: int) -> Layer:
@@ -151,20 +215,41 @@ def _decoded(match: re.Match) -> str:
     return bytes.fromhex(codes.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def unpack(run: str) -> str | None:
-    """The text in a run of base64, unpacked if it is compressed; None if there is none."""
+def unpack(run: str, unfinished: bool = True) -> str | None:
+    """The text in a run of base64, unpacked as often as it is compressed; None if there is none.
+
+    Compressed text that lacks its end counts only if ``unfinished``.
+    """
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-            with suppress(zlib.error):  # text can begin like a zlib or gzip header
-                data = zlib.decompressobj(wbits=47).decompress(data, UNPACKED)
+        data, left, seen = base64.b64decode(run + "=" * (-len(run) % 4)), UNPACKED, set()
+        while left > 0 and data not in seen and (inner := decompress(data, left, unfinished)):
+            seen.add(data)  # an archive can hold itself
+            data = inner
+            left -= len(data)
         text = data.decode("utf-8")
     except (binascii.Error, UnicodeDecodeError):
         return None
     return None if CONTROLS.search(text) else text
 
 
+def decompress(data: bytes, limit: int, unfinished: bool) -> bytes:
+    """What the gzip or zlib streams at the start of ``data`` hold, one after the other; nothing if there are none."""
+    parts = []
+    while limit > 0 and (data[:2] == b"\x1f\x8b"
+                         or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)):
+        stream = zlib.decompressobj(wbits=47)
+        try:
+            parts.append(stream.decompress(data, limit))
+        except zlib.error:  # text can begin like a zlib or gzip header
+            break
+        if not (unfinished or stream.eof or stream.unconsumed_tail):
+            return b""
+        limit -= len(parts[-1])
+        data = stream.unused_data
+    return b"".join(parts)
+
+
 def redact(text: str, spans: list[tuple[int, int, int]], mark: str = "[secret]") -> str:
     """``text`` with ``mark`` in place of each stretch covered by spans."""
     parts, at = [], 0

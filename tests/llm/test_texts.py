@@ -101,6 +101,23 @@ def test_partly_escaped_secrets_keep_exact_places():
     assert [text[a:b] for a, _, b in found] == ["password%3Dhunter2222"]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda b: zlib.compress(gzip.compress(gzip.compress(b))),
+                                  lambda b: gzip.compress(b[:50]) + gzip.compress(b[50:])])
+@pytest.mark.parametrize("width, end", [(76, "\n"), (64, "\r\n"), (30, "\n  ")])
+@pytest.mark.parametrize("around", ["some {} after\nlast line", "-----BEGIN RSA KEY-----\n{}\n-----END RSA KEY-----", "a\nfile\n{}\nfile"])
+def test_runs_over_several_lines_are_joined(pack, width, end, around):
+    draw = random.Random(5)
+    noise = lambda n: " ".join(draw.choice(["one", "two", "three", "é"]) for _ in range(n))
+    for before in range(12, 30):
+        run = base64.b64encode(pack(f"{noise(before)} {LEAK} {noise(40)}".encode())).decode()
+        hidden = end.join(run[i:i + width] for i in range(0, len(run), width))
+        text = around.format(hidden)
+        (start, kind, stop), = secrets.find_all(text)[1]
+        assert kind == 0 and text.index(hidden) <= start < stop <= text.index(hidden) + len(hidden)
+        assert pack is bytes or text[start:stop] == hidden
+        assert secrets.find_all(secrets.redact(text, [(start, kind, stop)]))[1] == []
+
+
 @pytest.mark.parametrize("hidden", [base64.b64encode(LEAK.encode()).decode(), urllib.parse.quote(LEAK, safe=""),
                                     base64.b64encode(base64.b64encode(LEAK.encode())).decode()])
 def test_repeated_layers_are_reported_at_every_place(hidden):
