@@ -12,6 +12,9 @@ quanta of all sources due before it.  So no task has to follow another: each
 task finds the windows of its own documents, and the deficits at the edge of a
 partition are those that its neighbours compute as well.
 
+Of many sources, the small ones share a queue, which the same round-robin fills
+from groups of sources, and groups of groups.
+
 What a source holds beyond whole quanta follows at the end.  Only the last
 window can stay short; it is cut into lengths that are powers of two.
 """
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.arrow import ranges
 from lodestar.llm.token_files import encode_documents, list_checksums, list_of_bytes
 
-#: Queues at most; all sources smaller than the largest 255 share the last queue.
+#: Queues of a schedule at most; all sources smaller than the largest 255 share the last queue.
 QUEUES = 256
 #: Shares are whole parts of this number, so that turns are exact integers.
 SHARE_UNITS = 1 << 20
@@ -57,12 +60,8 @@ class Schedule:
             place += np.where(other == queue, turn, np.minimum(before, length // self.quantum))
         return place
 
-    def segments(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> dict[str, np.ndarray]:
-        """Cut stretches of queue tokens into pieces that each lie in one sequence.
-
-        Returns ``row`` (index of the stretch), ``skip`` (tokens of the stretch
-        before the piece), ``length``, ``sequence`` and ``offset``.
-        """
+    def places(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut stretches of queue tokens into pieces that stay together: row, tokens skipped, length, place."""
         q = self.quantum
         row, skip, size = _cut(start, length, lambda x: x // q, lambda k: k * q)
         turn, within = (start[row] + skip) // q, (start[row] + skip) % q
@@ -76,8 +75,15 @@ class Schedule:
         new[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + size[:-1])
         first = np.flatnonzero(new)
         size = np.add.reduceat(size, first) if len(first) else size
-        row, skip, place = row[first], skip[first], place[first]
+        return row[first], skip[first], size, place[first]
+
+    def segments(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> dict[str, np.ndarray]:
+        """Cut stretches of queue tokens into pieces that each lie in one sequence.
 
+        Returns ``row`` (index of the stretch), ``skip`` (tokens of the stretch
+        before the piece), ``length``, ``sequence`` and ``offset``.
+        """
+        row, skip, size, place = self.places(queue, start, length)
         edges, full = self._edges()
         short = full * self.window
         sequence_of = lambda x: np.where(x < short, x // self.window, full + np.searchsorted(edges, x, "right") - 1)
@@ -98,6 +104,39 @@ class Schedule:
         return np.array(edges, np.int64), full
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """A schedule of any number of sources, numbered from the largest one.
+
+    ``levels`` fill the last queue of ``top``: schedules of the small sources
+    in groups, then of these groups, until one is left.
+    """
+
+    top: Schedule
+    levels: tuple[tuple[Schedule, ...], ...]
+
+    def segments(self, source: np.ndarray, start: np.ndarray, length: np.ndarray) -> dict[str, np.ndarray]:
+        """As in ``Schedule``, for stretches of source tokens."""
+        row, skip = np.arange(len(source)), np.zeros(len(source), np.int64)
+        own = len(self.top.lengths) - bool(self.levels)
+        for level in self.levels:
+            group = np.where(source < own, -1, (source - own) // QUEUES)
+            parts = []
+            for g in np.unique(group):
+                at = np.flatnonzero(group == g)
+                if g < 0:
+                    parts.append((row[at], skip[at], length[at], start[at], source[at]))
+                else:
+                    piece, more, size, place = level[g].places((source[at] - own) % QUEUES, start[at], length[at])
+                    parts.append((row[at][piece], skip[at][piece] + more, size, place, np.full(len(piece), own + g)))
+            if parts:
+                row, skip, length, start, source = map(np.concatenate, zip(*parts))
+        order = np.lexsort((skip, row))
+        row, skip = row[order], skip[order]
+        found = self.top.segments(source[order], start[order], length[order])
+        return found | {"row": row[found["row"]], "skip": skip[found["row"]] + found["skip"]}
+
+
 def _cut(start, length, index_of, start_of):
     """Split [start, start + length) where ``index_of`` changes: row, tokens skipped, length."""
     first, last = index_of(start), index_of(start + length - 1)
@@ -138,16 +177,15 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
     held = held.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     sources = held.groupBy("source").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
     by_size = Window.orderBy(F.desc("n"), F.asc("source"))
-    sources = sources.withColumn("queue", F.least(F.row_number().over(by_size), F.lit(QUEUES)) - 1)
-    in_queue = Window.partitionBy("queue").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    sources = sources.withColumn("base", F.coalesce(F.sum("n").over(in_queue), F.lit(0)))
-    queues = sources.groupBy("queue").agg(F.sum("n").alias("n"), F.first("source").alias("source"),
-                                          F.sum("files").alias("places")).orderBy("queue").collect()
-    schedule = _schedule(queues, shares, window, quantum)
+    sources = sources.withColumn("queue", F.row_number().over(by_size) - 1)
+    sizes = sources.select("queue", "n", "files", *["source"] * bool(shares)).toArrow().sort_by("queue")
+    lengths = sizes["n"].to_pylist()
+    wanted = [float(shares.get(source, 0)) for source in sizes["source"].to_pylist()] if shares else lengths
+    schedule = mixture(lengths, wanted, window, quantum)
 
     places = held.alias("h").join(sources.alias("s"), F.col("h.source").eqNullSafe(F.col("s.source"))).select(
-        "h.part", F.col("h.source").alias("_source"), "queue", (F.col("base") + F.col("before")).alias("place_start"))
-    if sum(q["places"] for q in queues) <= SENT_PLACES:
+        "h.part", F.col("h.source").alias("_source"), "queue", F.col("before").alias("place_start"))
+    if sum(sizes["files"].to_pylist()) <= SENT_PLACES:
         places = F.broadcast(places)  # so the ids need not be shuffled
     placed = rows.join(places, (rows.part == places.part) & rows.source.eqNullSafe(places._source)).select(
         "doc_id", rows.source, "queue", (F.col("place_start") + F.col("part_start")).alias("queue_start"),
@@ -173,11 +211,20 @@ def pack_documents(docs: DataFrame, work_dir: str, tokenizer: str, end_id: int =
                              + ("tokens array<int>" if payload == "tokens" else "ids_crc32 bigint"))
 
 
-def _schedule(queues, shares, window: int, quantum: int) -> Schedule:
-    lengths = [int(q["n"]) for q in queues]
-    wanted = [float(shares.get(q["source"], 0)) for q in queues] if shares else lengths
-    total = sum(wanted) or 1
-    return Schedule(tuple(lengths), tuple(max(1, round(SHARE_UNITS * w / total)) for w in wanted), quantum, window)
+def mixture(lengths: list[int], wanted: list[float], window: int = 4096, quantum: int = 512) -> Mixture:
+    """The schedule of sources of these lengths, largest first, in the ``wanted`` proportions."""
+    def schedule(lengths: list[int], wanted: list[float]) -> Schedule:
+        total = sum(wanted) or 1
+        return Schedule(tuple(map(int, lengths)), tuple(max(1, round(SHARE_UNITS * w / total)) for w in wanted),
+                        quantum, window)
+
+    own = len(lengths) if len(lengths) <= QUEUES else QUEUES - 1
+    small, shares, levels = lengths[own:], wanted[own:], []
+    while len(small) > 1:
+        groups = [slice(at, at + QUEUES) for at in range(0, len(small), QUEUES)]
+        levels.append(tuple(schedule(small[g], shares[g]) for g in groups))
+        small, shares = [sum(small[g]) for g in groups], [sum(shares[g]) for g in groups]
+    return Mixture(schedule(lengths[:own] + small, wanted[:own] + shares), tuple(levels))
 
 
 def _pieces(tokens: pa.ListArray, row: np.ndarray, skip: np.ndarray, length: np.ndarray) -> pa.ListArray:

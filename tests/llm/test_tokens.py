@@ -151,6 +151,22 @@ def test_schedule_places_every_token_once_and_keeps_proportions():
     assert (np.abs(np.cumsum(held[:, 1]) - 1024 * np.arange(1, 33)) < 512).all()
 
 
+@pytest.mark.parametrize("sources", [256, 257, 600, 70_000])
+def test_small_sources_are_mixed_as_well(sources):
+    wanted = [3.0 if i % 2 else 1.0 for i in range(sources)]
+    plan = packing.mixture([1600] * sources, wanted, window=128, quantum=16)
+    asked = np.arange(sources) if sources < 1_000 else np.arange(255, sources, 997)
+    found = plan.segments(asked, np.zeros(len(asked), np.int64), np.full(len(asked), 1600))
+    assert (np.bincount(found["row"], found["length"]) == 1600).all()
+    if sources < 1_000:
+        check_sequences(zip(found["sequence"].tolist(), found["offset"].tolist(), found["length"].tolist()), 128)
+    # after a third of the output, every source is within a quantum for each level of its proportion
+    early = found["sequence"] < sources * 1600 // 128 // 3
+    held = np.bincount(found["row"][early], found["length"][early], minlength=len(asked))
+    target = 1600 / 3 * 2 * np.array(wanted)[asked] / 4
+    assert np.abs(held - target).max() <= 16 * (1 + len(plan.levels)) + 0.01 * target.max()
+
+
 def test_packed_documents_hold_every_id_once(spark, docs, word_ids):
     for payload in ("tokens", "ids_crc32"):
         rows = packing.pack_documents(docs, work_path(spark, "packing"), tokenizer_file("word_bpe_49k.json"),
