@@ -179,8 +179,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> LineField:
     ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad; null rows are left
     out).  Without any labelled document every score is one half.
     """
-    chosen = labels.where("label is not null and doc_id is not null").select("doc_id", "label").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
+    known = labels.where("label is not null and doc_id is not null").select("doc_id", "label").join(
+        docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

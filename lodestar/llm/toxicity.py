@@ -137,8 +137,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     ``vocabulary`` terms are used, those most tied to a category.  Without
     labelled documents no category ever applies.
     """
-    chosen = labels.select("doc_id", *categories).dropna().orderBy(
-        F.xxhash64("doc_id"), "doc_id", *categories).limit(sample)
+    known = labels.select("doc_id", *categories).dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(sample)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64("doc_id", "text").alias("key"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"),
         "text")

@@ -106,6 +106,7 @@ def test_partly_escaped_secrets_keep_exact_places():
 @pytest.mark.parametrize("width, end", [(76, "\n"), (64, "\r\n"), (30, "\n  ")])
 @pytest.mark.parametrize("around", ["some {} after\nlast line", "-----BEGIN RSA KEY-----\n{}\n-----END RSA KEY-----", "a\nfile\n{}\nfile"])
 def test_runs_over_several_lines_are_joined(pack, width, end, around):
+    # the key blocks are made up for the test
     draw = random.Random(5)
     noise = lambda n: " ".join(draw.choice(["one", "two", "three", "é"]) for _ in range(n))
     for before in range(12, 30):
@@ -177,6 +178,16 @@ def test_quality_on_held_out_documents(spark):
     assert sum((r.quality_score >= 0.5) == r.good for r in scored) >= 196
 
 
+def test_labels_of_other_documents_do_not_crowd_out_the_sample(spark):
+    docs = spark.createDataFrame(corpus(300), COLUMNS)
+    others = spark.range(1_000, 100_000).selectExpr("id", "1", "0")
+    labels = docs.selectExpr("doc_id", "good label", "toxic").union(others)
+    scored = quality.score_documents(docs, quality.train(docs, labels, sample=300)).collect()
+    assert sum((r.quality_score >= 0.5) == r.good for r in scored) >= 290
+    chain = toxicity.train(docs, labels, ("toxic",), sample=300)
+    assert toxicity.score_documents(docs.drop("toxic"), chain).where("toxic = 1").count() > 50
+
+
 def test_marginals_match_all_labellings():
     import itertools
 
