@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lodestar.llm import (
     bpe,
+    divergence,
     html,
+    lexical,
     neighbours,
     packing,
     quality,
@@ -95,6 +97,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents and return the 50 that match each benchmark item best."""
+    path = work_path(spark, "lexical_index")
+    lexical.build_index(read_table(spark, data_dir, "documents"), path)
+    return lexical.search_index(spark, path, read_table(spark, data_dir, "benchmark"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"), work_path(spark, "divergence"))
+
+
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels table as categories of the toxicity chain."""
     return read_table(spark, data_dir, "labels").select(
