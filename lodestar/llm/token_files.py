@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.arrow import text_slices
-from lodestar.llm.words import WordTokenizer
+from lodestar.llm.words import word_tokenizer
 
 TOKEN_SCHEMA = "doc_id bigint, source string, part int, part_start bigint, n_tokens bigint, tokens "
 
@@ -44,7 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 2,
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = None, TaskContext.get().partitionId(), {}
         for batch in text_slices(batches):
-            words = words or WordTokenizer(tokenizer, end_id)
+            words = words or word_tokenizer(tokenizer, end_id)
             ids = words.encode(batch.column("text"))
             counts = np.diff(ids.offsets.to_numpy()).astype(np.int64)
             keys = batch.column("source").to_pylist() if count_by_source else [None] * len(counts)

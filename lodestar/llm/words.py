@@ -7,7 +7,10 @@ is therefore tokenized once, and the documents' ids are gathered from that table
 
 from __future__ import annotations
 
+import os
+import sys
 from array import array
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,21 @@ PARTS = 20_000
 REMEMBERED = 400_000
 
 
+def word_tokenizer(path: str, end_id: int = 2) -> WordTokenizer:
+    """The tokenizer of this process for a file, loaded by the first task that asks for it.
+
+    Spark reuses its Python workers, but each task brings its own copy of this
+    package; what must outlive a task is kept in a module of its own.
+    """
+    # every task has one core, and threads would each hold on to memory
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    kept = vars(sys.modules.setdefault("lodestar_tokenizers", ModuleType("lodestar_tokenizers")))
+    key = f"{path}:{end_id}"
+    if key not in kept:
+        kept[key] = WordTokenizer(path, end_id)
+    return kept[key]
+
+
 class WordTokenizer:
     """Encodes columns of texts with a ``tokenizers`` file of that kind.
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from lodestar.llm import bpe, packing, token_files
 from lodestar.llm.arrow import tokenizer_file
-from lodestar.llm.words import WordTokenizer
+from lodestar.llm.words import WordTokenizer, word_tokenizer
 from lodestar.session import work_path
 
 ODD_TEXTS = ["", "  ", "it's 'S don'T we'll 're.'s", "x\x1cy \x1f z", "é.è é!à  \n\n b\r\n", "ÀÉ İI ſ K Σς ΑΣ",
@@ -99,6 +99,19 @@ def test_byte_pair_job_takes_nulls_and_other_columns(docs, library):
     assert sorted(set(map(tuple, rows))) == sorted(expected) and len(rows) == len(expected) + 1
 
 
+def test_a_worker_process_loads_its_tokenizer_once(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+
+    def loaded(batches):
+        import os
+
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"pid": [os.getpid()], "at": [id(word_tokenizer(path).tokenizer)]})
+
+    found = spark.range(0, 40, 1, 40).mapInArrow(loaded, "pid bigint, at bigint").collect()
+    assert len(found) == 40 and len(set(found)) == len({row.pid for row in found})
+
+
 def test_token_files_round_trip(spark, docs, word_ids):
     path = work_path(spark, "token_files")
     token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"))
