@@ -37,6 +37,13 @@ def tokenize(cleaned: Column) -> Column:
     return F.split(cleaned, " ", -1)
 
 
+def with_neighbour_pairs(tokens: Column) -> Column:
+    """The tokens, and after them each two neighbouring ones joined by a space."""
+    pairs = F.transform(F.slice(tokens, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))),
+                        lambda token, i: F.concat(token, F.lit(" "), F.get(tokens, i + 1)))
+    return F.concat(tokens, pairs)
+
+
 def text_tokens(text: Column) -> Column:
     """Tokens of raw text: ``tokenize(clean_text(text))``."""
     return tokenize(clean_text(text))

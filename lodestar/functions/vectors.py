@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 # Up to this many weights the dot product is unrolled into literal products;
 # wider models use one higher-order ``aggregate`` over ``zip_with``.
 UNROLL_LIMIT = 32
+# Beyond this the weights are one text literal, which Spark parses once, instead of a literal each.
+LITERAL_LIMIT = 1000
 
 
 def as_double_array(col: Column, data_type: T.DataType) -> Column:
@@ -29,6 +31,24 @@ def as_double_array(col: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"features must be a vector or a numeric array, got {data_type.simpleString()}")
 
 
+def sparse_parts(col: Column, data_type: T.DataType) -> tuple[Column, Column, Column]:
+    """Size, indices and values of a features column; sparse vectors are never filled up."""
+    from pyspark.ml.linalg import VectorUDT
+
+    if not isinstance(data_type, VectorUDT):
+        values = as_double_array(col, data_type)
+        return F.size(values), _indices(values), values
+    vector = F.unwrap_udt(col)
+    values = vector["values"]
+    dense = vector["type"] == 1
+    return (F.when(dense, F.size(values)).otherwise(vector["size"]),
+            F.when(dense, _indices(values)).otherwise(vector["indices"]), values)
+
+
+def _indices(values: Column) -> Column:
+    return F.transform(values, lambda _, i: i)
+
+
 def has_no_null(vec: Column) -> Column:
     return ~F.exists(vec, lambda x: x.isNull())
 
@@ -52,6 +72,8 @@ def dot_literal(vec: Column, weights: Sequence[float]) -> Column:
         for j, w in enumerate(weights):
             total = total + vec[j] * F.lit(float(w))
         return total
+    if len(weights) > LITERAL_LIMIT:
+        return dot(vec, F.split(F.lit(",".join(repr(float(w)) for w in weights)), ",").cast("array<double>"))
     return dot(vec, F.array(*[F.lit(float(w)) for w in weights]))
 
 

@@ -5,7 +5,8 @@ they do not depend on the model, the least-squares statistics of *every*
 batch are computed in one grouped aggregation (``groupBy(step)``), and the
 sequential updates then run on the driver over steps x d^2 numbers.  Each
 update is ``theta -= rate * (2/B) * (S_xx,s theta - S_xy,s)`` with the bias as
-the last coordinate, exactly as if the B drawn rows were scored one by one.
+the last coordinate, exactly as if the B drawn rows were scored one by one.  Vectors wider than a batch are
+not multiplied out; their batches are stored by step and read in blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -22,32 +24,42 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.vectors import as_double_array
-from lodestar.ml.descent import mean_squared_error, minibatch_descent
-from lodestar.ml.gram import gram, grouped_gram
+from lodestar.functions.vectors import append_one, as_double_array
+from lodestar.ml.descent import check_finite, mean_squared_error, minibatch_descent
+from lodestar.ml.gram import FLAT_LIMIT, gram, grouped_gram
 from lodestar.ml.regression import LinearModel, check_training_schema, common_length, rejection_reason
 from lodestar.operators.positions import positions_and_count
 from lodestar.operators.sampling import sample_batches
+from lodestar.session import work_path
 
+# Vectors longer than this many times the rows of a batch are summed up as they are.
+WIDER_THAN_BATCH = 1
 # Groups x d^2 numbers are collected per block of steps.
 MAX_COLLECTED_VALUES = 5_000_000
 
 
-def batch_rows(fit_rows: DataFrame, pos_col: str, population: int, features: Sequence[str], label: str,
+def batch_rows(fit_rows: DataFrame, pos_col: str, population: int, features: Sequence[str] | str, label: str,
                steps: int, batch_size: int, seed: int = 42) -> DataFrame:
-    """``step, x, y`` for every draw: x = the features with 1 appended."""
-    drawn = sample_batches(fit_rows.select(pos_col, *features, label), pos_col, population,
+    """``step, x, y`` for every draw: x = the features (columns, or one array column) with 1 appended."""
+    x = append_one(F.col(features)) if isinstance(features, str) else F.array(*features, F.lit(1.0))
+    drawn = sample_batches(fit_rows.select(pos_col, x.alias("x"), F.col(label).alias("y")), pos_col, population,
                            steps, batch_size, seed)
-    return drawn.select("step", F.array(*features, F.lit(1.0)).alias("x"), F.col(label).alias("y"))
+    return drawn.select("step", "x", "y")
 
 
-def train_minibatch(fit_rows: DataFrame, pos_col: str, population: int, features: Sequence[str],
+def train_minibatch(fit_rows: DataFrame, pos_col: str, population: int, features: Sequence[str] | str,
                     label: str, steps: int = 500, batch_size: int = 1000, rate: float = 1e-3,
-                    seed: int = 42, record: Sequence[int] = ()) -> tuple[np.ndarray, dict]:
-    """Train from zero; returns theta (weights then bias) and snapshots after ``record`` steps."""
-    d = len(features) + 1
-    block = max(1, MAX_COLLECTED_VALUES // (d * d))
+                    seed: int = 42, record: Sequence[int] = (), num_features: int | None = None) -> tuple[np.ndarray, dict]:
+    """Train from zero; returns theta (weights then bias) and snapshots after ``record`` steps.
+
+    ``features`` are columns, or the name of an array column with ``num_features`` elements.
+    """
+    d = (num_features or len(features)) + 1
     rows = batch_rows(fit_rows, pos_col, population, features, label, steps, batch_size, seed)
+    if d > WIDER_THAN_BATCH * batch_size:
+        return descend_batches(rows, work_path(fit_rows.sparkSession, "batches"), np.zeros(d), steps, rate,
+                               batch_size, record)
+    block = max(1, MAX_COLLECTED_VALUES // (d * d))
     stats = {}
     for start in range(0, steps, block):
         part = rows.where((F.col("step") >= start) & (F.col("step") < start + block))
@@ -55,6 +67,54 @@ def train_minibatch(fit_rows: DataFrame, pos_col: str, population: int, features
     return minibatch_descent(stats, steps, np.zeros(d), rate, batch_size, record)
 
 
+def descend_batches(rows: DataFrame, path: str, theta: np.ndarray, steps: int, rate: float, batch_size: int,
+                    record: Sequence[int] = ()) -> tuple[np.ndarray, dict]:
+    """``minibatch_descent`` for vectors wider than a batch has rows, whose products would outgrow the batch.
+
+    ``rows`` holds ``step, x, y`` for all draws.  They are stored by step in the
+    new folder ``path`` and read back in blocks of steps, so the driver holds
+    about ``MAX_COLLECTED_VALUES`` numbers, or one batch.  Each gradient is as
+    long as the vectors.
+    """
+    block = max(1, MAX_COLLECTED_VALUES // (batch_size * len(theta)))
+    stored = rows.withColumn("block", F.floor(F.col("step") / block).cast("int"))
+    stored.repartition(-(-steps // block), "block").write.partitionBy("block").parquet(path)
+    stored, snapshots, wanted = rows.sparkSession.read.schema(
+        "step int, x array<double>, y double, block int").parquet(path), {}, set(record)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for first in range(0, steps, block):
+            found = stored.where(F.col("block") == first // block).select("step", "x", "y").toArrow()
+            step, y = found["step"].to_numpy(), found["y"].to_numpy()
+            x = found["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(theta))
+            for s in range(first, min(steps, first + block)):
+                own = step == s
+                theta = theta - rate * (2.0 / batch_size) * (x[own].T @ (x[own] @ theta - y[own]))
+                if s in wanted:
+                    snapshots[s] = theta.copy()
+    check_finite(theta)
+    return theta, snapshots
+
+
+def _errors(rows: DataFrame, thetas: Sequence[np.ndarray]) -> list[float]:
+    """Mean squared error of ``x . theta`` for ``y`` over all rows, for each theta."""
+    d = len(thetas[0])
+    if d <= FLAT_LIMIT:
+        stats = gram(rows, "x", "y", d)
+        return [mean_squared_error(stats, theta) for theta in thetas]
+    weights = np.stack(thetas, 1)
+
+    def squares(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+                errors = (x @ weights - batch.column("y").to_numpy()[:, None]) ** 2
+                yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "total": [errors.sum(axis=0)]})
+
+    total = rows.mapInArrow(squares, "n bigint, total array<double>").agg(
+        F.sum("n"), *[F.sum(F.col("total")[i]) for i in range(len(thetas))]).first()
+    return [value / total[0] for value in total[1:]]
+
+
 class MiniBatchRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
                          DefaultParamsReadable, DefaultParamsWritable):
     """Linear regression by seeded mini-batch SGD at a constant rate.
@@ -102,18 +162,15 @@ class MiniBatchRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCo
         rows = rows.where(rejection_reason(F.col("_f"), F.col("y"), d).isNull())
         ranked, m = positions_and_count(rows, ["_order"], "pos")
         f = math.floor(self.getOrDefault(self.holdoutFraction) * m)
-        names = [f"_x{j}" for j in range(d)]
-        wide = ranked.select("pos", *[F.col("_f")[j].alias(n) for j, n in enumerate(names)], "y")
         steps, every = self.getOrDefault(self.numSteps), self.getOrDefault(self.validationEvery)
         record = list(range(0, steps, every)) if every > 0 else []
         theta, snapshots = train_minibatch(
-            wide.where(F.col("pos") < f), "pos", f, names, "y", steps, self.getOrDefault(self.batchSize),
-            self.getOrDefault(self.learningRate), self.getOrDefault(self.seed), record)
+            ranked.where(F.col("pos") < f), "pos", f, "_f", "y", steps, self.getOrDefault(self.batchSize),
+            self.getOrDefault(self.learningRate), self.getOrDefault(self.seed), record, d)
         history = []
         if f < m and record:
-            val = wide.where(F.col("pos") >= f).select(F.array(*names, F.lit(1.0)).alias("x"), "y")
-            stats = gram(val, "x", "y", d + 1)
-            history = [(s, mean_squared_error(stats, snapshots[s])) for s in record]
+            rest = ranked.where(F.col("pos") >= f).select(append_one(F.col("_f")).alias("x"), "y")
+            history = list(zip(record, _errors(rest, [snapshots[s] for s in record])))
         model = LinearModel(weights=[float(v) for v in theta[:-1]], bias=float(theta[-1]),
                             featuresCol=features_col, labelCol=label_col,
                             predictionCol=self.getPredictionCol())

@@ -28,15 +28,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.vectors import all_finite, append_one, as_double_array, linear_score
+from lodestar.functions.vectors import all_finite, append_one, as_double_array, linear_score, sparse_parts
 from lodestar.ml.descent import full_batch_descent
 from lodestar.ml.gram import gram
+from lodestar.ml.wide import SparseRows, sparse_descent
 
 NULL_FEATURES = "null_features"
 WRONG_LENGTH = "wrong_length"
 BAD_ELEMENT = "bad_element"
 NULL_LABEL = "null_label"
 
+#: Vectors longer than this are summed up as they are; shorter ones as d x d products, in a single pass.
+WIDE = 1000
+
 
 class _LinearParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     pass
@@ -75,10 +79,20 @@ def usable_rows(df: DataFrame, features_col: str, label_col: str,
     return ok.select(append_one(F.col("_f")).alias("x"), "y", *keep)
 
 
+def usable_sparse_rows(df: DataFrame, features_col: str, label_col: str, num_features: int) -> DataFrame:
+    """``usable_rows`` in sparse form: ``indices``, ``values`` (with the constant 1 last) and ``y``."""
+    size, indices, values = sparse_parts(F.col(features_col), df.schema[features_col].dataType)
+    rows = df.select(size.alias("size"), indices.alias("indices"), values.alias("values"),
+                     F.col(label_col).cast("double").alias("y"))
+    ok = rows.where((F.col("size") == num_features) & all_finite(F.col("values")) & _finite(F.col("y")))
+    return ok.select(F.array_append("indices", F.lit(num_features)).alias("indices"),
+                     append_one(F.col("values")).alias("values"), "y")
+
+
 def common_length(df: DataFrame, features_col: str) -> int:
     """The length that all non-null vectors share; an error lists the lengths if they differ."""
-    feats = as_double_array(F.col(features_col), df.schema[features_col].dataType)
-    sizes = df.where(feats.isNotNull()).groupBy(F.size(feats).alias("k")).count().orderBy("k").take(20)
+    size, _, _ = sparse_parts(F.col(features_col), df.schema[features_col].dataType)
+    sizes = df.where(F.col(features_col).isNotNull()).groupBy(size.alias("k")).count().orderBy("k").take(20)
     if not sizes:
         raise ValueError("no feature vectors to learn from")
     if len(sizes) > 1:
@@ -143,13 +157,16 @@ class GradientDescentRegressor(Estimator, _LinearParams, DefaultParamsReadable,
         check_training_schema(dataset.schema, features_col, label_col)
         d = (self.getOrDefault(self.numFeatures) if self.isDefined(self.numFeatures)
              else common_length(dataset, features_col))
-        rows = usable_rows(dataset, features_col, label_col, d)
-        stats = gram(rows, "x", "y", d + 1)
         start = (np.array(self.getOrDefault(self.initialWeights), dtype=float)
                  if self.isDefined(self.initialWeights) else np.zeros(d + 1))
         if start.shape != (d + 1,):
             raise ValueError(f"initialWeights needs {d + 1} values (weights then bias)")
-        theta = full_batch_descent(stats, start, self.getStepSize(), self.getNumIterations())
+        if d > WIDE:
+            with SparseRows(usable_sparse_rows(dataset, features_col, label_col, d), d + 1) as stats:
+                theta = sparse_descent(stats, start, self.getStepSize(), self.getNumIterations())
+        else:
+            stats = gram(usable_rows(dataset, features_col, label_col, d), "x", "y", d + 1)
+            theta = full_batch_descent(stats, start, self.getStepSize(), self.getNumIterations())
         model = LinearModel(weights=[float(v) for v in theta[:-1]], bias=float(theta[-1]),
                             featuresCol=features_col, labelCol=label_col,
                             predictionCol=self.getPredictionCol())

@@ -23,6 +23,17 @@ from pyspark.sql import functions as F
 from lodestar.session import ensure_checkpoint_dir
 
 
+def store_row_ids(df: DataFrame, path: str, id_col: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` with a distinct integer ``id_col`` per row, and read it from there.
+
+    For rows without a key or an order.  The ids depend on how the rows were
+    split into tasks, so they are only the same on every read because they are
+    stored; equal rows get different ids.  Nothing is shuffled.
+    """
+    df.withColumn(id_col, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _partition_count(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested

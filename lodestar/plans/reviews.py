@@ -16,7 +16,7 @@ from lodestar.operators import tfidf as T
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.moments import moments
 from lodestar.operators.metrics import regression_metrics
-from lodestar.operators.positions import assign_positions
+from lodestar.operators.positions import assign_positions, store_row_ids
 from lodestar.operators.splits import in_train_part
 from lodestar.operators.store import commit_version, compact, next_version, read_version
 from lodestar.session import work_path
@@ -79,7 +79,7 @@ def review_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None =
     """Write current reviews as CSV with a header and read them back unchanged."""
     path = path or work_path(spark, "review_csv_roundtrip")
     write_csv(_current(spark, data_dir), path)
-    return read_csv(spark, path, REVIEW_SCHEMA)
+    return read_csv(spark, path, REVIEW_SCHEMA, multiline=True)
 
 
 # --- text -------------------------------------------------------------------------
@@ -184,6 +184,18 @@ def review_tfidf_csv(spark: SparkSession, data_dir: str, path: str | None = None
     return _scores(read_numeric_csv(spark, path, matrix.columns, integer_columns=["doc_id"]))
 
 
+def csv_tfidf(spark: SparkSession, csv_path: str, schema: str = "rating int, review string",
+              path: str | None = None) -> DataFrame:
+    """TF-IDF of a CSV of reviews without an id column; every row is a document.
+
+    The rows get their ids once, in the new table ``path``, and everything is
+    computed from there.
+    """
+    rows = read_csv(spark, csv_path, schema, multiline=True)
+    stored = store_row_ids(rows, path or work_path(spark, "csv_tfidf"), "doc_id")
+    return T.tfidf_long(T.corpus(stored, "doc_id", "review"))
+
+
 def hotel_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean TF-IDF of each vocabulary term over each hotel's current reviews.
 

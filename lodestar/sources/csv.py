@@ -57,9 +57,12 @@ _EMPTY_MARK = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
-             multiline: bool = True, failfast: bool = True) -> DataFrame:
+             multiline: bool = False, failfast: bool = True) -> DataFrame:
     """Read CSV with a declared schema; malformed records fail the job.
 
+    ``multiline`` is for texts that hold line breaks; each file is then read
+    whole by one task, while other files are split.
+
     Null and the empty string stay distinct: ``a,,b`` holds a null and
     ``a,"",b`` an empty string.  Without ``schema`` the column types are
     inferred, which costs an extra pass over the files - declare the schema

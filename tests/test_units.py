@@ -273,7 +273,7 @@ def test_csv_round_trip_keeps_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id bigint, t string")
     path = os.path.join(scratch("csv"), "out")
     write_csv(df, path)
-    back = {r["id"]: r["t"] for r in read_csv(spark, path, "id bigint, t string").collect()}
+    back = {r["id"]: r["t"] for r in read_csv(spark, path, "id bigint, t string", multiline=True).collect()}
     assert back == dict(enumerate(texts))
 
 
