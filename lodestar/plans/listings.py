@@ -18,12 +18,16 @@ from lodestar.operators.listings import (
     with_price_and_room_type,
 )
 from lodestar.operators.moments import merge_moments, moments, pooled
+from lodestar.operators.quantiles import merged_quantiles, summary
 from lodestar.operators.summaries import parse_summaries
 from lodestar.operators.store import commit_version, merge_by_key, next_version, read_current, read_version
 from lodestar.session import work_path
 from lodestar.sources.lines import read_lines, strip_lines
 from lodestar.sources.tables import read_table
 
+#: Ranks of the reported price quantiles.
+PRICE_RANKS = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -118,6 +122,22 @@ def listing_moments_upsert(spark: SparkSession, data_dir: str, store: str | None
     return read_version(spark, store, version).select("file_name", "n", "mean", "variance")
 
 
+def upsert_price_sketches(spark: SparkSession, store: str, lines: DataFrame, version: int | None = None) -> int:
+    """Replace the stored price summary of every file in ``lines``, which must hold whole files."""
+    version = version if version is not None else next_version(spark, store)
+    sketches = with_price(lines).groupBy("file_name").agg(summary(F.col("price")).alias("prices"))
+    merge_by_key(spark, store, sketches, ["file_name"], version)
+    return version
+
+
+def listing_price_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Price quantiles over all files, from one stored summary per file."""
+    store = store or work_path(spark, "listing_price_quantiles")
+    version = upsert_price_sketches(spark, store, read_table(spark, data_dir, "listing_lines"))
+    found = merged_quantiles(read_version(spark, store, version), "prices", PRICE_RANKS)
+    return found.withColumnRenamed("value", "price")
+
+
 def listing_table_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load raw lines into the stored table of typed listings and return it.
 

@@ -29,8 +29,9 @@ from lodestar.ml.regression import (
     rejection_reason,
     usable_rows,
 )
+from lodestar.operators.asof import latest_before
 from lodestar.session import work_path
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, table_path
 
 POINT_FEATURES = 4
 EMBEDDING_FEATURES = 64
@@ -263,6 +264,25 @@ def score_requests_batch(spark: SparkSession, data_dir: str, out_path: str | Non
     return spark.read.parquet(path)
 
 
+def score_requests_asof(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Score each request with the newest model of its length saved before it, and write the predictions.
+
+    A model saved later never changes an earlier answer.  Requests without
+    features or without such a model get nulls.
+    """
+    # declared, so that times are instants
+    requests = spark.read.schema("request_id bigint, features array<double>, requested_at timestamp").parquet(
+        table_path(data_dir, "score_requests")).withColumn("length", F.size("features"))
+    models = spark.read.schema("model_id bigint, weights array<double>, bias double, saved_at timestamp").parquet(
+        table_path(data_dir, "linear_models")).withColumn("length", F.size("weights"))
+    found = latest_before(requests, "requested_at", models, "saved_at", "length", "model_id", ["model_id", "weights", "bias"])
+    scored = found.select("request_id", "model_id",
+                          (dot(F.col("features"), F.col("weights")) + F.col("bias")).alias("prediction"))
+    path = out_path or work_path(spark, "score_requests_asof")
+    unique_requests(scored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------
 
 
@@ -392,3 +412,11 @@ rows AS (
 
 EMBEDDINGS_GD_FIT_SQL = gradient_descent_sql(_EMBEDDING_ROWS_SQL, EMBEDDING_FEATURES, FIT_STEP_SIZE,
                                              FIT_ITERATIONS)
+
+SCORE_REQUESTS_ASOF_SQL = f"""
+WITH requests AS (SELECT DISTINCT ON (request_id) request_id, features, requested_at FROM score_requests),
+chosen AS (
+  SELECT r.request_id, r.features, m.model_id, m.weights, m.bias
+  FROM requests r LEFT JOIN linear_models m ON len(m.weights) = len(r.features) AND m.saved_at <= r.requested_at
+  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY m.saved_at DESC, m.model_id DESC) = 1)
+SELECT request_id, model_id, {_score_sql("features", "weights", "bias")} AS prediction FROM chosen"""

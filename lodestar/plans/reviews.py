@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import tfidf as T
+from lodestar.operators.asof import with_periods
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.moments import moments
 from lodestar.operators.metrics import regression_metrics
 from lodestar.operators.positions import assign_positions, store_row_ids
 from lodestar.operators.splits import in_train_part
-from lodestar.operators.store import commit_version, compact, next_version, read_version
+from lodestar.operators.store import commit_version, compact, next_version, read_current, read_version
 from lodestar.session import work_path
 from lodestar.sources.csv import read_csv, read_numeric_csv, write_csv
 from lodestar.sources.tables import read_table
@@ -69,6 +70,32 @@ def review_ingest_dedup(spark: SparkSession, data_dir: str, store: str | None =
     return current_reviews(read_version(spark, store, version).select(*REVIEW_COLUMNS))
 
 
+def review_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of each review with the period in which it was the current one.
+
+    The stored table holds one row per review and arrival time, the greatest of
+    those delivered.  Periods follow from it on reading, so a version that is
+    loaded late splits the period that it falls into.
+    """
+    store = store or work_path(spark, "review_history")
+    upsert_review_versions(spark, store, read_reviews(spark, data_dir))
+    versions = _greatest_versions(read_current(spark, store))
+    return with_periods(versions, [REVIEW_KEY], "ingested_at").withColumnRenamed("ingested_at", "valid_from").select(
+        "review_id", "hotel_id", "rating", "review", "posted_at", "valid_from", "valid_to")
+
+
+def upsert_review_versions(spark: SparkSession, store: str, feed: DataFrame, version: int | None = None) -> int:
+    """Add the versions in ``feed`` to the stored history; loading rows again changes nothing."""
+    version = version if version is not None else next_version(spark, store)
+    commit_version(_greatest_versions(feed.select(*REVIEW_COLUMNS)), store, version, complete=False)
+    return version
+
+
+def _greatest_versions(rows: DataFrame) -> DataFrame:
+    rest = F.struct("review", "rating", "hotel_id", "posted_at")
+    return rows.groupBy(REVIEW_KEY, "ingested_at").agg(F.max(rest).alias("_v")).select(REVIEW_KEY, "ingested_at", "_v.*")
+
+
 def review_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive 0-based position of every current review by review id."""
     ids = read_table(spark, data_dir, "reviews").select(REVIEW_KEY).distinct()
@@ -337,6 +364,14 @@ scores AS (
 
 REVIEW_INGEST_DEDUP_SQL = f"WITH {CURRENT_REVIEWS_SQL} SELECT * FROM current"
 
+REVIEW_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id, ingested_at
+    ORDER BY review DESC NULLS LAST, rating DESC NULLS LAST, hotel_id DESC, posted_at DESC) = 1)
+SELECT review_id, hotel_id, rating, review, posted_at, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY review_id ORDER BY ingested_at) AS valid_to
+FROM versions"""
+
 REVIEW_POSITIONS_SQL = """
 SELECT review_id, row_number() OVER (ORDER BY review_id) - 1 AS pos
 FROM (SELECT DISTINCT review_id FROM reviews)"""

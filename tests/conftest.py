@@ -12,7 +12,7 @@ import pytest
 from lodestar.session import build_session
 
 TABLES = ("listing_lines", "chunk_summaries", "reviews", "housing", "training_points",
-          "linear_models", "score_requests", "documents", "embeddings", "orders", "lineitem")
+          "linear_models", "score_requests", "documents", "embeddings", "conversations", "orders", "lineitem")
 
 
 def data_root() -> str:
