@@ -21,13 +21,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>"""
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^=>]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>"""
                  r"""|<[!?/][^>]*(?:>|\Z)|<[A-Za-z][^<>]*\Z""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 SPACE = re.compile(r"\s+")
@@ -61,6 +62,8 @@ LONG, MUCH = 40, 1_000
 PARAGRAPH = 300
 #: Characters for each punctuation mark at least; code and tables have more marks than prose.
 USUAL = 30
+#: Open elements at most, as in browsers; text further inside counts for the last of them.
+DEEPEST = 128
 #: Part of the best ratio that a path must reach.
 THRESHOLD = 0.15
 
@@ -86,7 +89,7 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 def _all_blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
     path: list[Element] = []
     text: list[str] = []
-    at = 0
+    at = beyond = 0
 
     def block() -> Iterator[tuple[tuple[Element, ...], str]]:
         if text:
@@ -108,7 +111,9 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
             at = end.end() if end else len(html)
             continue
         yield from block()
-        if tag["close"]:
+        if beyond and name not in VOID:
+            beyond += -1 if tag["close"] else 1
+        elif tag["close"]:
             for depth in range(len(path) - 1, -1, -1):
                 if path[depth].name == name:
                     del path[depth:]
@@ -116,6 +121,9 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
         elif name not in VOID:
             if path and path[-1].name in SIBLINGS.get(name, {"p"}):
                 path.pop()
+            if len(path) == DEEPEST:
+                beyond = 1
+                continue
             path.append(Element(name, _mark(name, tag["rest"], path)))
     text.append(html[at:])
     yield from block()
@@ -192,12 +200,22 @@ def path_ratios(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of a page: blocks joined by blank lines, white space in a block made single."""
-    blocks = list(text_blocks(html))
-    ratios = path_ratios(blocks)
+    blocks = [(_unit(path), text) for path, text in text_blocks(html)]
+    # the cells of an article's table are judged together
+    units = [(path, " ".join(text for _, text in cells)) if path[-1:] == ("table",) else cell
+             for path, own in groupby(blocks, key=lambda block: block[0])
+             for cells in [list(own)] for cell in (cells[:1] if path[-1:] == ("table",) else cells)]
+    ratios = path_ratios(units)
     least = threshold * max(ratios.values(), default=0)
     return "\n\n".join(text for path, text in blocks if ratios[path] >= least)
 
 
+def _unit(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to a table within an article, or the whole path."""
+    inside = min((path.index(name) for name in ("article", "main") if name in path), default=len(path))
+    return path[:path.index("table", inside) + 1] if "table" in path[inside:] else path
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every row of ``pages``.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.vectors import keep_best, matrix, rank_pairs, usable
-
+from lodestar.session import ensure_checkpoint_dir
 
 #: Comparisons that take as long as sending a query to one more bucket.
 PROBE_COST = 500
@@ -139,25 +139,32 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 5, tables: int
     ``recall`` is the share of neighbours to find; the number of axes that it
     takes is learned from at most ``sample_rows`` rows.  Neighbours are farther
     apart in a sample, so the whole table does better.  Buckets beyond
-    ``bucket_rows`` rows are searched in parts, none is cut short.
+    ``bucket_rows`` rows are searched in parts, none is cut short.  A query that
+    finds fewer than ``k`` rows, as it lies apart from all others, is compared
+    with every row.
 
     Vectors that are null, empty, zero or hold null or non-finite components
-    take no part, nor do vectors shorter or longer than most of the sample.  A
+    take no part.  Vectors are compared with those of the same length.  A
     repeated row counts once.  An empty table gives no rows.
     """
     spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     vector = F.col("vector")
     good = rows.where(F.col("vec_id").isNotNull() & usable(vector) & F.exists(vector, lambda x: x != 0)).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), vector.cast("array<double>").alias("vector"),
         queries.alias("is_query"))
+    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    for length, count in sorted(map(tuple, good.groupBy(F.size("vector")).count().collect())):
+        same = good.where(F.size("vector") == length)
+        found = found.unionByName(_equally_long(same, count, k, tables, recall, sample_rows, bucket_rows))
+    return found
+
+
+def _equally_long(good: DataFrame, rows: int, k: int, tables: int, recall: float, sample_rows: int,
+                  bucket_rows: int) -> DataFrame:
+    """``nearest_neighbours`` of usable vectors of one length."""
     sample = good.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
-    if not sample.num_rows:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    lengths = np.array([len(v) for v in sample["vector"]])
-    length = int(np.bincount(lengths).argmax())
-    good = good.where(F.size("vector") == length)
-    known = matrix(sample["vector"].filter(pa.array(lengths == length)))
-    index, probes = fit_index(known, good.count(), k, recall, tables)
+    index, probes = fit_index(matrix(sample["vector"]), rows, k, recall, tables)
 
     def hashed(count: int):
         def buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +197,25 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 5, tables: int
                                  x["vec_id"].to_numpy(), matrix(x["vector"]), k)
         return pa.table(list(map(pa.array, found)), names=["query_id", "vec_id", "score"])
 
-    pairs = asked.groupBy("bucket", "part").cogroup(stored.groupBy("bucket", "part")).applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double")
-    return rank_pairs(pairs, k)
+    def compared(asked: DataFrame, stored: DataFrame) -> DataFrame:
+        return rank_pairs(asked.groupBy("bucket", "part").cogroup(stored.groupBy("bucket", "part")).applyInArrow(
+            search, "query_id bigint, vec_id bigint, score double"), k)
+
+    best = compared(asked, stored).checkpoint()
+    served = best.where(F.col("rank") == min(k, rows - 1)).select(F.col("query_id").alias("vec_id"))
+    alone = good.where("is_query").join(served, "vec_id", "left_anti").select("vec_id", "vector").checkpoint()
+    count = alone.count()
+    if not count:
+        return best
+    # the first table holds every row once; rows and queries are dealt anew, in parts of bounded size
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    sent = lambda parts, kind: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast(f"array<{kind}>"))
+    row_parts, query_parts = -(-rows // bucket_rows), -(-count // bucket_rows)
+    everything = stored.where(F.col("bucket") < index.buckets).select(
+        sent(query_parts, "bigint").alias("bucket"), dealt(row_parts).cast("int").alias("part"), "vec_id", "vector")
+    asked = alone.select(dealt(query_parts).alias("bucket"), sent(row_parts, "int").alias("part"), "vec_id", "vector")
+    return best.join(alone.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(
+        compared(asked, everything).select(best.columns))
 
 
 def best_cosines(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int,

@@ -88,6 +88,18 @@ def test_neighbours_of_many_equal_vectors_have_the_smallest_ids(spark):
     assert [r.vec_id for r in found] == [0, 1, 3, 4, 5]
 
 
+def test_vectors_apart_from_all_others_find_their_neighbours(spark):
+    draw = np.random.default_rng(9)
+    values = np.concatenate([np.repeat(draw.normal(size=(15, 32)), 40, axis=0) + 0.01 * draw.normal(size=(600, 32)),
+                             draw.normal(size=(60, 32))])
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(1000 + i, [float(i), 1.0]) for i in range(4)]
+    table = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    found = {}
+    for row in nearest_neighbours(table, F.col("vec_id") >= 600, bucket_rows=100).collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(range(600, 660), 5) | dict.fromkeys(range(1000, 1004), 3)
+
+
 @pytest.mark.parametrize("depth", [1, 2])
 def test_fitted_probes_find_close_neighbours(depth):
     draw = np.random.default_rng(4)

@@ -57,6 +57,31 @@ def test_one_very_long_block_leaves_the_paragraphs(size, unit):
     assert found.startswith("Heading\n\n0 words") and found.endswith("End.") and found.count("\n\n") == 22
 
 
+@pytest.mark.parametrize("odd", ["<p title=it's>", '<p data-x=5">', "<p title = 'a > b'>", '<p title="5" tall">', "<p =>"])
+def test_quotes_in_tags_count_after_an_equals_sign_only(odd):
+    body = "".join(f"<p>Sentence {i} of the text, isn't it, with some more words.</p>" for i in range(5))
+    found = html.main_text(f"<body><article>{odd}The first paragraph, as it stands.</p>{body}</article></body>")
+    assert found.startswith("The first paragraph, as it stands.\n\nSentence 0") and found.count("\n\n") == 5
+
+
+def test_tables_inside_an_article_stay_whole():
+    cells = "".join(f"<tr><td>k{i}</td><td>{i}</td></tr>" for i in range(8))
+    body = "<p>A paragraph of the article, long enough to count as text, with commas.</p>" * 4
+    found = html.main_text(f"<body><nav><a>Menu</a></nav><article>{body}<table>{cells}</table>{body}</article></body>")
+    assert found.split("\n\n")[4:20] == [x for i in range(8) for x in (f"k{i}", str(i))]
+
+
+def test_very_deep_pages_are_read_in_good_time():
+    import time
+
+    began = time.process_time()
+    found = html.main_text("".join(f"<div>Sentence {i}, which goes on for a while." for i in range(5_000)))
+    assert found.count("Sentence") == 5_000 and time.process_time() - began < 3
+    inner = "<div>" * 300 + "Inside, deeply." + "</div>" * 300
+    assert html.main_text(f"<article>{inner}<p>After it, a paragraph.</p></article><nav>Menu</nav>") == (
+        "Inside, deeply.\n\nAfter it, a paragraph.")
+
+
 def test_comments_longer_than_the_article_stay_out():
     comment = "<article><p>I think that this is a very good article, really, and I would like to read more.</p></article>"
     page = f"<article><p>Short, but whole.</p></article><div class='comments'>{comment * 20}</div>"
