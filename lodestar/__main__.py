@@ -3,8 +3,9 @@
     python -m lodestar reviews.review_tfidf_long /data/tables --out /shared/out/tfidf
     python -m lodestar listings.listing_price_moments /data/tables --show
 
-The job is ``<module>.<function>`` from ``lodestar.plans`` or
-``lodestar.streaming.jobs`` (``streaming.<function>``).  The session comes
+The job is ``<module>.<function>`` from ``lodestar.plans``,
+``lodestar.streaming.jobs`` (``streaming.<function>``) or
+``lodestar.streaming.alarms``.  The session comes
 from the settings of ``spark-submit``, which stay as they are; ``--master`` and
 ``--checkpoint-dir`` fill in what is missing.
 """
@@ -16,9 +17,9 @@ import importlib
 
 from lodestar.session import build_session
 
-_MODULES = {"listings": "lodestar.plans.listings", "reviews": "lodestar.plans.reviews",
-            "models": "lodestar.plans.models", "housing": "lodestar.plans.housing",
-            "streaming": "lodestar.streaming.jobs"}
+_PLANS = ("listings", "reviews", "phrases", "search", "models", "housing", "house_values")
+_MODULES = {name: f"lodestar.plans.{name}" for name in _PLANS} | {
+    "streaming": "lodestar.streaming.jobs", "alarms": "lodestar.streaming.alarms"}
 
 
 def resolve(name: str):
