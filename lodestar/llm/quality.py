@@ -5,6 +5,7 @@ the line and of its neighbours, and further weights tell how likely labels
 follow each other.  Forward and backward passes give each line's probability of
 being good; their mean, weighted by line length, is the quality of the
 document, and a logistic curve turns it into the probability of a good label.
+Texts are scored in blocks of lines, with the passes carried from block to block.
 
 Labels exist for documents only, so in training each line carries its
 document's label.
@@ -12,6 +13,8 @@ document's label.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from lodestar.llm.arrow import raw_text, text_slices, with_fields
+from lodestar.llm.arrow import SLICE_BYTES, raw_text, text_slices, with_fields
 
 #: Steps of each line feature; between them a feature counts as a constant.
 STEPS = {
@@ -36,6 +39,8 @@ STEPS = {
     "repeats": (0.02, 0.1, 0.3),
 }
 WIDTH = sum(map(len, STEPS.values()))
+#: Lines whose features are held at once.
+BLOCK_LINES = 20_000
 
 
 @dataclass(frozen=True)
@@ -46,21 +51,41 @@ class LineField:
     transition: np.ndarray  # (2, 2), bad is 0
     curve: tuple[float, float]
 
-    def score(self, features: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Probability of a good label for each document."""
-        good = marginals(windows(features, bounds) @ self.emission, self.transition, bounds)[0]
+    def score(self, texts: pa.StringArray, block: int = BLOCK_LINES) -> np.ndarray:
+        """Probability of a good label for each text."""
+        lines, bounds = split_lines(texts)
+        sizes = np.diff(raw_text(lines)[1])
+        scores = np.zeros(len(lines))
+        # blocks of bounded lines and bytes, each seen with the line before and after it
+        number = np.arange(len(lines)) // block + np.cumsum(sizes) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(number)) + 1), len(lines)]
+        for a, b in zip(edges, edges[1:]):
+            first, last = max(a - 1, 0), min(b + 1, len(lines))
+            inner = bounds[(bounds > first) & (bounds < last)] - first
+            near = windows(features_of(lines[first:last]), np.array([0, *inner, last - first]))
+            scores[a:b] = near[a - first:b - first] @ self.emission
         slope, shift = self.curve
-        return _logistic(slope * weighted_mean(good, sizes, bounds) + shift)
+        return _logistic(slope * weighted_mean(chances(scores, self.transition, bounds), sizes, bounds) + shift)
 
 
-def line_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Binary features and byte length of every line, and each text's bounds among the lines.
+def split_lines(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All lines, and each text's bounds among them.
 
     Every text has at least one line; an empty one has a line of no length.
     """
     split = pc.split_pattern(texts, "\n")
-    lines = split.flatten()
-    bounds = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))).astype(np.int64)
+    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    return split.flatten(), np.append(0, np.cumsum(counts)).astype(np.int64)
+
+
+def line_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Binary features and byte length of every line, and each text's bounds among the lines."""
+    lines, bounds = split_lines(texts)
+    return features_of(lines), np.diff(raw_text(lines)[1]), bounds
+
+
+def features_of(lines: pa.StringArray) -> np.ndarray:
+    """Binary features of every line."""
     data, at = raw_text(lines)
     sizes = np.diff(at)
     share = lambda kind: _count(kind, at) / np.maximum(sizes, 1)
@@ -81,7 +106,7 @@ def line_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.nda
         "distinct": distinct, "repeats": repeats,
     }
     steps = [values[name] >= step for name, steps in STEPS.items() for step in steps]
-    return np.stack(steps, axis=1).astype(np.float32), sizes, bounds
+    return np.stack(steps, axis=1).astype(np.float32)
 
 
 def _count(kind: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -125,6 +150,30 @@ def marginals(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray) ->
     return np.exp(both[:, 1] - total), changes
 
 
+def chances(scores: np.ndarray, transition: np.ndarray, bounds: np.ndarray, block: int = BLOCK_LINES) -> np.ndarray:
+    """Each line's probability of being good, as ``marginals`` gives it, for texts of any number of lines."""
+    odds = scores.copy()
+    for a, b in zip(bounds, bounds[1:]):
+        if b - a > 1:
+            odds[a + 1:b] += _carried(scores[a:b - 1], transition, block)
+            odds[a:b - 1] += _carried(scores[a + 1:b][::-1], transition.T, block)[::-1]
+    return _logistic(odds)
+
+
+def _carried(scores: np.ndarray, transition: np.ndarray, block: int) -> np.ndarray:
+    """Log odds that each line passes on to the next one, with what it received itself."""
+    (bad, better), (worse, good) = np.exp(transition).tolist()
+    found, carried = np.empty(len(scores)), 0.0
+    for start in range(0, len(scores), block):
+        passed = []
+        for score in scores[start:start + block].tolist():
+            odds = math.exp(min(score + carried, 500.0))
+            carried = math.log((better + good * odds) / (bad + worse * odds))
+            passed.append(carried)
+        found[start:start + block] = passed
+    return found
+
+
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     a, b = np.take(x, 0, axis), np.take(x, 1, axis)
     return np.maximum(a, b) + np.log1p(np.exp(-np.abs(a - b)))
@@ -173,9 +222,20 @@ def _fit_curve(mean: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> LineField:
+def stretch(text: str, lines: int) -> str:
+    """At most ``lines`` lines of ``text`` that follow each other, from a place that its checksum gives."""
+    more = text.count("\n") + 1 - lines
+    if more <= 0:
+        return text
+    start = zlib.crc32(text.encode()) % (more + 1)
+    return "\n".join(text.split("\n")[start:start + lines])
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = 5_000, lines: int = 200) -> LineField:
     """Fit the field to at most ``sample`` labelled documents, chosen by a hash of their id.
 
+    Of a longer text, ``lines`` lines are learned from, so that the fit needs bounded memory.
+
     ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad; null rows are left
     out).  Without any labelled document every score is one half.
     """
@@ -185,7 +245,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 5_000) -> LineField:
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, sizes, bounds = line_features(batch.column("text"))
+            texts = [stretch(text, lines) for text in batch.column("text").to_pylist()]
+            found, sizes, bounds = line_features(pa.array(texts, pa.string()))
             packed = [np.packbits(found[a:b].astype(bool)).tobytes() for a, b in zip(bounds, bounds[1:])]
             lengths = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sizes.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("label"), lengths, pa.array(packed, pa.binary())],
@@ -215,7 +276,7 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            scores = [field.score(*line_features(part.column("text"))) for part in text_slices([whole])]
+            scores = [field.score(part.column("text")) for part in text_slices([whole])]
             yield whole.append_column("quality_score", pa.array(np.concatenate([np.zeros(0), *scores])))
 
     return docs.mapInArrow(score, with_fields(docs.schema, {"quality_score": DoubleType()}))

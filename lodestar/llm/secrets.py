@@ -7,16 +7,22 @@ of times.  What comes out is a new layer, until
 nothing new appears.  Each distinct text is searched once, and its secrets are
 reported at every place where it occurs: a layer knows where its characters came
 from in the text above, up to the document.
+
+Layers too large to be held together are searched at once, in overlapping pieces
+that are read from the compressed data as they are needed.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,12 +43,24 @@ ESCAPES = re.compile(r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<wide>(?:\\u[0-9A-Fa-f]{
 BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++[ \t]*+\r?\n[ \t]*+)?[A-Za-z0-9+/_-]{16,}+"
                     r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+(?:(?:[ \t]*+\r?\n[ \t]*+)?=){0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}|=+")
+#: What ends a part of a path or name, though base64 has these characters too.
+SEPARATOR = re.compile(r"[/_+-]")
 #: Characters of a run at least.
 RUN = 16
 #: Characters that decoded text doesn't hold.
 CONTROLS = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
-#: Unpacked text of one document at most; it only stops archives built to overflow memory.
-UNPACKED = 1 << 26
+#: Characters of a document's layers that are held together; further layers are searched in pieces.
+HELD = 1 << 24
+#: Characters of a piece, and of the part that it shares with the next one.
+PIECE, SHARED = 1 << 22, 1 << 16
+#: A run of base64 up to this many characters is never cut between pieces.
+LONGEST_RUN = 1 << 26
+RUN_CHARACTERS = string.ascii_letters + string.digits + "+/_-=\r\n"
+#: Layers of more than ``HELD`` characters inside each other at most, which stops archives that unpack without end.
+LARGE_LAYERS = 20
+
+#: Start, index of the kind and end of a secret, and the secret itself.
+Found = tuple[int, int, int, str]
 
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "long").add("end", "long"))
 
@@ -53,10 +71,12 @@ class Layer:
     ``marks`` holds (position, start, end): with ``end`` None the characters
     from there on correspond one to one, else all of them came from [start, end).
     A ``joined`` layer comes from lines that may as well be runs of their own.
+    A layer too large to be held has its secrets in ``found`` and no text.
     """
 
-    def __init__(self, text: str, marks: list[tuple[int, int, int | None]], joined: bool = False):
-        self.text, self.marks, self.joined = text, marks, joined
+    def __init__(self, text: str | list[Found], marks: list[tuple[int, int, int | None]], joined: bool = False):
+        self.text, self.found = (text, None) if isinstance(text, str) else ("", text)
+        self.marks, self.joined = marks, joined
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """The stretch of the text above that holds the layer's [start, end)."""
@@ -80,26 +100,31 @@ def find(text: str) -> list[tuple[int, int, int]]:
 def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The open secrets of ``text``, and these together with the ones under its layers."""
     plain = find(text)
+    return plain, sorted({span[:3] for span in search(text, plain)})
+
+
+def search(text: str, plain: list[tuple[int, int, int]], above: tuple[str, ...] = ()) -> list[Found]:
+    """The secrets of ``text``, ``plain`` ones and those of its layers; it was unpacked from the large runs ``above``."""
     under: dict[str, list[list[Layer]]] = {}
-    known: dict[str, list[tuple[int, int, int, str]]] = {}
-    texts, budget, work = {text: text}, UNPACKED, [text]
+    known: dict[str, list[Found]] = {}
+    texts, budget, work = {text: text}, HELD, [text]
     while work:
         current = work[-1]
         if current in known:
             work.pop()
         elif current not in under:
             under[current] = groups = []
-            for group in unwrap(current):
+            for group in unwrap(current, above):
                 layers = []
                 for layer in group:
-                    if layer.text not in texts:
-                        if len(layer.text) > budget:
-                            continue
-                        budget -= len(layer.text)
-                    layer.text = texts.setdefault(layer.text, layer.text)
+                    if layer.text not in texts and len(layer.text) > budget:
+                        layer.found, layer.text = list(search_pieces([layer.text], above)), ""
+                    if layer.found is None:
+                        budget -= len(layer.text) if layer.text not in texts else 0
+                        layer.text = texts.setdefault(layer.text, layer.text)
                     layers.append(layer)
                 groups.append(layers)
-            work += {layer.text for layers in groups for layer in layers if layer.text not in under}
+            work += {layer.text for layers in groups for layer in layers if layer.found is None and layer.text not in under}
         else:
             # all layers below are known, but for texts that lead back to themselves
             own = plain if current is text else find(current)
@@ -107,14 +132,43 @@ def find_all(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int
             for layers in under[current]:
                 found |= _mapped(layers, known)
             known[current] = _closest(found)
-    return plain, sorted({span[:3] for span in known[text]})
-
-
-def _mapped(layers: list[Layer], known: dict[str, list[tuple[int, int, int, str]]]) -> set[tuple[int, int, int, str]]:
+    return known[text]
+
+
+def search_pieces(chunks: Iterable[str], above: tuple[str, ...]) -> Iterator[Found]:
+    """The secrets of a long text that arrives in chunks."""
+    for at, piece, following in pieces(chunks):
+        for start, kind, end, secret in search(piece, find(piece), above):
+            # what touches an edge may be a part of what the next or the last piece holds whole
+            if (start or not at) and (end < len(piece) or start <= following):
+                yield at + start, kind, at + end, secret
+
+
+def pieces(chunks: Iterable[str]) -> Iterator[tuple[int, str, int]]:
+    """Place and text of overlapping pieces, and where in each one the next begins."""
+    at, held, full = 0, "", PIECE
+    for chunk in chunks:
+        for part in (chunk[i:i + PIECE] for i in range(0, len(chunk), PIECE)):
+            held += part
+            if len(held) < full:
+                continue
+            run = len(held.rstrip(RUN_CHARACTERS))
+            if run == 0 and len(held) < LONGEST_RUN:
+                full = 2 * len(held)
+                continue
+            # groups of four characters stay together where a longer run is cut
+            following = min(run - 1, len(held) - SHARED) if run else (len(held) - SHARED) // 4 * 4
+            yield at, held, following
+            at, held, full = at + following, held[following:], max(PIECE, 2 * (len(held) - following))
+    yield at, held, len(held)
+
+
+def _mapped(layers: list[Layer], known: dict[str, list[Found]]) -> set[Found]:
     """The secrets of layers from the same place, at their places in the text above."""
-    found: set[tuple[int, int, int, str]] = set()
+    found: set[Found] = set()
     for layer in layers:
-        inner = {(start, kind, end, secret) for a, kind, b, secret in known.get(layer.text, ())
+        below = known.get(layer.text, ()) if layer.found is None else layer.found
+        inner = {(start, kind, end, secret) for a, kind, b, secret in below
                  for start, end in [layer.source(a, b)]}
         if layer.joined and inner:
             # only what the lines don't hold on their own, in place of the parts that they hold
@@ -132,7 +186,7 @@ def _made_of(secret: str, parts: set[str]) -> bool:
     return not secret
 
 
-def _closest(found: set[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
+def _closest(found: set[Found]) -> list[Found]:
     """``found`` without places that hold a closer place of the same secret, reached through other layers."""
     closest, ends = [], {}
     for span in sorted(found, key=lambda span: (-span[0], span[2])):
@@ -143,7 +197,7 @@ def _closest(found: set[tuple[int, int, int, str]]) -> list[tuple[int, int, int,
     return closest
 
 
-def unwrap(text: str) -> Iterator[Iterator[Layer]]:
+def unwrap(text: str, above: tuple[str, ...] = ()) -> Iterator[Iterator[Layer]]:
     """The layers right under a text, those of the same place together."""
     done = 0
     if "%" in text or "\\" in text:
@@ -165,11 +219,12 @@ def unwrap(text: str) -> Iterator[Iterator[Layer]]:
             if size(stop) and text[lines[stop][0]] == "=":  # padding alone on the last line
                 stop += 1
             end = min(stop + (size(stop) < size(first)), len(lines))
-            yield decode_lines(text, lines, at, first, stop, end)
+            yield decode_lines(text, lines, at, first, stop, end, above)
             at = end
 
 
-def decode_lines(text: str, lines: list[tuple[int, int]], at: int, first: int, stop: int, end: int) -> Iterator[Layer]:
+def decode_lines(text: str, lines: list[tuple[int, int]], at: int, first: int, stop: int, end: int,
+                 above: tuple[str, ...]) -> Iterator[Layer]:
     """Layers of the single lines from ``at`` to ``end``, then of those that may be one run.
 
     Lines [first, stop) are equally long; a shorter one on either side may be a part of the run or a word of the text.
@@ -180,7 +235,7 @@ def decode_lines(text: str, lines: list[tuple[int, int]], at: int, first: int, s
 
     def decoded(ranges: list[tuple[int, int]], unfinished: bool) -> Iterator[Layer]:
         for a, b in ranges:
-            if inner := unpack("".join(text[start:close] for start, close in lines[a:b]), unfinished):
+            if inner := unpack("".join(text[start:close] for start, close in lines[a:b]), unfinished, above):
                 covered.update(range(a, b))
                 yield Layer(inner, [(0, lines[a][0], lines[b - 1][1])], joined=b - a > 1)
 
@@ -191,6 +246,12 @@ def decode_lines(text: str, lines: list[tuple[int, int]], at: int, first: int, s
         for a, b in ranges:
             if covered.isdisjoint(range(a, b)):
                 yield from decoded([(a, b)], True)
+    for a, _ in single:
+        start, close = lines[a]
+        for skipped in glued(text[start:close]) if a not in covered else ():
+            if inner := unpack(text[start + skipped:close], True, above):
+                yield Layer(inner, [(0, start + skipped, close)])
+                break
 
 
 def unescape(text: str, start: int, end: int) -> Layer:
@@ -215,41 +276,124 @@ def _decoded(match: re.Match) -> str:
     return bytes.fromhex(codes.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def unpack(run: str, unfinished: bool = True) -> str | None:
+def glued(run: str) -> Iterator[int]:
+    """Places where base64 may begin behind a part of a path or a name, at most one for each alignment."""
+    run, tried = run.rstrip("="), set()
+    for match in SEPARATOR.finditer(run, 0, max(len(run) - RUN, 0)):
+        at = match.end()
+        if at % 4 not in tried:
+            head = base64.b64decode(run[at:at + RUN].replace("-", "+").replace("_", "/"))
+            if packed(head) or as_text(head) or as_text(head[:-1]) or as_text(head[:-2]):  # a character can be cut
+                tried.add(at % 4)
+                yield at
+
+
+def unpack(run: str, unfinished: bool = True, above: tuple[str, ...] = ()) -> str | list[Found] | None:
     """The text in a run of base64, unpacked as often as it is compressed; None if there is none.
 
+    Of a text too large to be held, the secrets: one of each kind, as all come from the same run.
     Compressed text that lacks its end counts only if ``unfinished``.
     """
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data, seen = base64.b64decode(digits + "=" * (-len(digits) % 4)), set()
+    except binascii.Error:
+        return None
+    while data not in seen and (inner := decompress(data, HELD, unfinished)):
+        if len(inner) >= HELD:
+            if run in above or len(above) == LARGE_LAYERS:
+                return None
+            try:
+                kinds = {kind: secret for _, kind, _, secret in search_pieces(text_chunks(data, unfinished), (*above, run))}
+            except (UnicodeDecodeError, EOFError):
+                return None
+            return [(0, kind, 1, secret) for kind, secret in kinds.items()]
+        seen.add(data)  # an archive can hold itself
+        data = inner
+    return as_text(data)
+
+
+def as_text(data: bytes) -> str | None:
     try:
-        data, left, seen = base64.b64decode(run + "=" * (-len(run) % 4)), UNPACKED, set()
-        while left > 0 and data not in seen and (inner := decompress(data, left, unfinished)):
-            seen.add(data)  # an archive can hold itself
-            data = inner
-            left -= len(data)
-        text = data.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
+        text = data.decode(encoding(data))
+    except UnicodeDecodeError:
         return None
     return None if CONTROLS.search(text) else text
 
 
+def encoding(data: bytes) -> str:
+    """UTF-16 if every other byte is mostly zero, else UTF-8."""
+    if 3 * data.count(0) < len(data) or not data:
+        return "utf-8"
+    return "utf-16-le" if data[1::2].count(0) > data[::2].count(0) else "utf-16-be"
+
+
+def packed(data: bytes) -> bool:
+    """Whether ``data`` begins like a gzip or zlib stream."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
+
+
 def decompress(data: bytes, limit: int, unfinished: bool) -> bytes:
     """What the gzip or zlib streams at the start of ``data`` hold, one after the other; nothing if there are none."""
     parts = []
-    while limit > 0 and (data[:2] == b"\x1f\x8b"
-                         or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)):
+    while limit > 0 and packed(data):
         stream = zlib.decompressobj(wbits=47)
         try:
             parts.append(stream.decompress(data, limit))
         except zlib.error:  # text can begin like a zlib or gzip header
             break
-        if not (unfinished or stream.eof or stream.unconsumed_tail):
+        if not (unfinished or stream.eof or stream.unconsumed_tail or len(parts[-1]) == limit):
             return b""
         limit -= len(parts[-1])
         data = stream.unused_data
     return b"".join(parts)
 
 
+def text_chunks(data: bytes, unfinished: bool) -> Iterator[str]:
+    """The text in ``data``, unpacked as often as it is compressed, without holding all of it.
+
+    Raises UnicodeDecodeError if it isn't text, and EOFError if it lacks its end but must not.
+    """
+    chunks, heads = iter([data]), set()
+    while True:
+        head = next(chunks, b"")
+        chunks = chain([head], chunks)
+        if head[:SHARED] in heads or not decompress(head[:SHARED], 1, True):
+            break
+        heads.add(head[:SHARED])
+        chunks = inflate(chunks, unfinished)
+    decoder = codecs.getincrementaldecoder(encoding(head))()
+    for chunk in chunks:
+        text = decoder.decode(chunk)
+        if control := CONTROLS.search(text):
+            raise UnicodeDecodeError("text", b"", control.start(), control.end(), "control character")
+        yield text
+
+
+def inflate(chunks: Iterable[bytes], unfinished: bool) -> Iterator[bytes]:
+    """What gzip or zlib streams, one after the other, hold, about a megabyte at a time."""
+    stream = None
+    for chunk in chunks:
+        for part in (chunk[i:i + SHARED] for i in range(0, len(chunk), SHARED)):
+            while part:
+                if stream is None:
+                    if not packed(part):
+                        return
+                    stream = zlib.decompressobj(wbits=47)
+                try:
+                    inner = stream.decompress(part, 1 << 20)
+                except zlib.error:
+                    return
+                if inner:
+                    yield inner
+                part = stream.unused_data if stream.eof else stream.unconsumed_tail
+                stream = None if stream.eof else stream
+    if stream is not None:
+        yield stream.flush()
+        if not (unfinished or stream.eof):
+            raise EOFError
+
+
 def redact(text: str, spans: list[tuple[int, int, int]], mark: str = "[secret]") -> str:
     """``text`` with ``mark`` in place of each stretch covered by spans."""
     parts, at = [], 0

@@ -155,6 +155,48 @@ def test_repeated_layers_are_reported_at_every_place(hidden):
     assert secrets.find_all(secrets.redact(text, found))[1] == []
 
 
+@pytest.mark.parametrize("megabytes", [1, 70])
+def test_secrets_deep_in_large_layers_are_found(megabytes, monkeypatch):
+    if megabytes == 1:
+        monkeypatch.setattr(secrets, "HELD", 1 << 18)
+        monkeypatch.setattr(secrets, "PIECE", 1 << 17)
+    # a made-up credential, in a compressed run at the end of much text that is compressed twice
+    packer = zlib.compressobj(1, wbits=31)
+    parts = [packer.compress(b"some words, and more.\n" * 46_000) for _ in range(megabytes)]
+    inner = base64.b64encode(gzip.compress(LEAK.encode())).decode()
+    parts += [packer.compress(f" {inner} at last".encode()), packer.flush()]
+    hidden = base64.b64encode(gzip.compress(b"".join(parts))).decode()
+    assert secrets.find_all(f"see {hidden} here")[1] == [(4, 0, 4 + len(hidden))]
+
+
+def test_pieces_hold_every_stretch_of_a_long_text(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1_000)
+    monkeypatch.setattr(secrets, "SHARED", 100)
+    monkeypatch.setattr(secrets, "HELD", 3_000)
+    draw = random.Random(2)
+    hidden = base64.b64encode(f"{'word ' * 400}{LEAK}".encode()).decode()
+    text = " ".join(draw.choice(["one", "two.", LEAK, hidden, "0a" * 20]) for _ in range(300))
+    whole = list(secrets.pieces(text[i:i + 77] for i in range(0, len(text), 77)))
+    assert all(text[at:at + len(piece)] == piece for at, piece, _ in whole) and len(whole) > 50
+    found = {span[:3] for span in secrets.search_pieces([text], ())}
+    monkeypatch.undo()
+    assert found == set(secrets.find_all(text)[1])
+
+
+@pytest.mark.parametrize("coding", ["utf-16-le", "utf-16-be", "utf-16"])
+def test_base64_of_wide_text_is_read(coding):
+    hidden = base64.b64encode(f"run {LEAK} now".encode(coding)).decode()
+    assert secrets.find_all(f"powershell -enc {hidden}")[1] == [(16, 0, 16 + len(hidden))]
+
+
+@pytest.mark.parametrize("before", ["u/", "path/to/", "key-", "a_b_", "x/y/z/"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_base64_behind_a_path_is_read(before, pack):
+    hidden = base64.b64encode(pack(f"run {LEAK} now".encode())).decode()
+    (start, kind, end), = secrets.find_all(f"get {before}{hidden}")[1]
+    assert kind == 0 and start <= 4 + len(before) and end == 4 + len(before + hidden)
+
+
 def test_open_secrets_follow_their_patterns():
     # made-up credentials
     found = lambda text: [(secrets.KINDS[k], text[a:b]) for a, k, b in secrets.find(text)]
@@ -233,6 +275,35 @@ def test_marginals_match_all_labellings():
     assert np.allclose(good, expected) and np.allclose(changes, seen)
 
 
+def test_blocks_of_lines_do_not_change_scores():
+    import numpy as np
+
+    draw = np.random.default_rng(6)
+    field = quality.LineField(draw.normal(size=1 + 3 * quality.WIDTH), draw.normal(size=(2, 2)), (3.0, -1.5))
+    texts = pa.array([text for _, text, *_ in corpus(60)] + ["", "\n\n", "\n".join(text for _, text, *_ in corpus(80))])
+    features, sizes, bounds = quality.line_features(texts)
+    good = quality.marginals(quality.windows(features, bounds) @ field.emission, field.transition, bounds)[0]
+    mean = quality.weighted_mean(good, sizes, bounds)
+    for block in (1, 7, 20_000):
+        assert np.allclose(field.score(texts, block), 1 / (1 + np.exp(1.5 - 3 * mean)), atol=1e-6)
+
+
+def test_texts_of_millions_of_lines_are_scored_in_bounded_memory():
+    import subprocess
+    import sys
+
+    code = """if True:
+        import resource, numpy as np, pyarrow as pa
+        from lodestar.llm import quality
+        field = quality.LineField(np.full(1 + 3 * quality.WIDTH, 0.01), np.eye(2), (1.0, 0.0))
+        text = pa.array(["ab c\\n" * 3_000_000])
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        assert 0 < field.score(text)[0] < 1
+        print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)"""
+    grown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(grown.stdout) < 500
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "\n\n"), (None, "x " * 60_000), (3, "\n\n")], "doc_id bigint, text string")
     none = quality.train(docs, spark.createDataFrame([], "doc_id bigint, label int"))
