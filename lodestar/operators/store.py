@@ -10,6 +10,10 @@ A *complete* version holds the whole table.  Other versions hold the rows that
 a load adds; they are read together with all versions back to the last
 complete one.  ``compact`` writes a complete copy of the current version, so
 that reads stay short.  Unused folders are left to the operator of the storage.
+
+Histories that are looked up by key are stored in buckets of keys, and a lookup
+reads the buckets of its keys only.  Totals are stored as changes that readers
+add up.  Both compact themselves every ``COMPACT_EVERY`` versions.
 """
 
 from __future__ import annotations
@@ -18,10 +22,13 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "version bigint, folder string, complete boolean"
+#: Folders over which a load of a history spreads its keys.
+BUCKETS = 64
+COMPACT_EVERY = 20
 
 
 def _published(spark: SparkSession, path: str) -> dict[tuple[int, bool], str]:
@@ -84,12 +91,39 @@ def commit_version(df: DataFrame, path: str, version: int, complete: bool = True
     return True
 
 
-def compact(spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+def compact(spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame],
+            partition_by: Sequence[str] = ()) -> None:
     """Store the current version as a complete one; ``resolve`` reduces its rows to those that count."""
     published = _published(spark, path)
     version = max((v for v, _ in published), default=0)
     if version and (version, True) not in published:
-        _publish(resolve(read_version(spark, path, version)), path, version, True)
+        _publish(resolve(read_version(spark, path, version)), path, version, True, partition_by)
+
+
+def _in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` by bucket of ``key``, in tasks of even size."""
+    return rows.withColumn("bucket", _bucket(key)).hint("rebalance", "bucket")
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def find_history(spark: SparkSession, path: str, keys: DataFrame, key: str, below: int) -> DataFrame | None:
+    """Rows of ``keys`` stored before version ``below``, or None if there are no versions; reads their buckets only."""
+    stored = read_current(spark, path, below=below)
+    if stored is None:
+        return None
+    buckets = [row[0] for row in keys.select(_bucket(key)).distinct().collect()]  # BUCKETS at most
+    return stored.where(F.col("bucket").isin(buckets)).drop("bucket").join(keys.select(key), key, "left_semi")
+
+
+def add_history(spark: SparkSession, path: str, rows: DataFrame, key: str, version: int,
+                resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``rows`` as ``version``; ``resolve`` reduces a history to the rows that count."""
+    if version % COMPACT_EVERY == 0:
+        compact(spark, path, lambda stored: _in_buckets(resolve(stored.drop("bucket")), key), ["bucket"])
+    commit_version(_in_buckets(rows, key), path, version, complete=False, partition_by=["bucket"])
 
 
 def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
@@ -112,11 +146,16 @@ def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[
 
 def add_by_key(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], sums: list[str],
                version: int) -> None:
-    """Commit ``version`` = the greatest earlier version with the sums of ``changes`` added per key.
+    """Store the sums of ``changes`` per key as ``version``, for ``read_totals`` to add up."""
+    if version % COMPACT_EVERY == 0:
+        compact(spark, path, lambda stored: _totals(stored, keys, sums).where(F.col(sums[0]) > 0))
+    commit_version(_totals(changes, keys, sums), path, version, complete=False)
 
-    Keys whose first sum falls to zero disappear.  Meant for small tables of totals.
-    """
-    base = read_current(spark, path, below=version)
-    rows = changes if base is None else base.unionByName(changes.select(*base.columns))
-    totals = rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-    commit_version(totals.where(F.col(sums[0]) > 0), path, version)
+
+def read_totals(spark: SparkSession, path: str, keys: list[str], sums: list[str], version: int) -> DataFrame:
+    """Sums per key of all changes up to ``version``, without keys whose first sum has fallen to zero."""
+    return _totals(read_version(spark, path, version), keys, sums).where(F.col(sums[0]) > 0)
+
+
+def _totals(rows: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])

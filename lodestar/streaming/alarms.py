@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.times import utc_day
-from lodestar.operators.store import add_by_key, commit_version, read_current, read_version
+from lodestar.operators.store import add_by_key, commit_version, read_current, read_totals
 from lodestar.session import work_path
 from lodestar.streaming.jobs import REVIEW_SCHEMA, _latest, _run, table_stream
 from lodestar.streaming.versions import review_changes
@@ -52,7 +52,7 @@ def stream_rating_alarms(spark: SparkSession, data_dir: str, work_dir: str | Non
             F.sum("change").alias("n"), F.sum(F.col("change") * F.col("rating")).alias("total")).persist()
         add_by_key(spark, totals, changes, ["hotel_id", "day"], ["n", "total"], version)
         touched = changes.select("hotel_id").distinct()
-        now = rating_falls(read_version(spark, totals, version).join(touched, "hotel_id", "left_semi"))
+        now = rating_falls(read_totals(spark, totals, ["hotel_id", "day"], ["n", "total"], version).join(touched, "hotel_id", "left_semi"))
         before = read_current(spark, alarms, below=version)
         if before is not None:
             now = now.unionByName(before.join(touched, "hotel_id", "left_anti"))

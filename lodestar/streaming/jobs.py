@@ -27,7 +27,8 @@ from lodestar.operators import tfidf as T
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.listings import with_price
 from lodestar.operators.moments import merge_moments, moment_columns
-from lodestar.operators.store import add_by_key, commit_version, read_current, read_version
+from lodestar.operators.store import (add_by_key, add_history, commit_version, committed_versions, find_history, read_current,
+                                      read_totals)
 from lodestar.operators.summaries import parse_summaries
 from lodestar.plans.models import score_with_models, unique_requests
 from lodestar.plans.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, upsert_reviews
@@ -76,6 +77,13 @@ def _latest(spark: SparkSession, sink: str) -> DataFrame:
     return current
 
 
+def _latest_totals(spark: SparkSession, sink: str, keys: list[str], sums: list[str]) -> DataFrame:
+    versions = committed_versions(spark, sink)
+    if not versions:
+        raise RuntimeError(f"stream produced no output in {sink}")
+    return read_totals(spark, sink, keys, sums, versions[-1])
+
+
 # --- moments ---------------------------------------------------------------------------
 
 
@@ -170,17 +178,18 @@ def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str
         version = batch_id + 1
         docs = T.with_tokens(T.corpus(batch, REVIEW_KEY, "review"))
         terms = docs.select("doc_id", F.explode("tokens").alias("term")).distinct()
-        stored = read_current(spark, seen, below=version)
+        stored = find_history(spark, seen, docs, "doc_id", below=version)
         if stored is not None:
-            known = stored.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("terms").alias("term"))
-            terms = terms.join(known, ["doc_id", "term"], "left_anti")
+            terms = terms.join(stored.select("doc_id", F.explode("terms").alias("term")), ["doc_id", "term"], "left_anti")
         terms = terms.persist()
         add_by_key(spark, sink, terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")), ["term"], ["df"], version)
-        commit_version(terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms")), seen, version, complete=False)
+        new = terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+        # terms of an id are new in one version only, so its rows all count
+        add_history(spark, seen, new, "doc_id", version, resolve=lambda rows: rows)
         terms.unpersist()
 
     _run(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return _latest(spark, sink)
+    return _latest_totals(spark, sink, ["term"], ["df"])
 
 
 def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -210,7 +219,7 @@ def stream_review_vocabulary(spark: SparkSession, data_dir: str, work_dir: str |
         n_docs = (size_before.first()["n_docs"] if size_before is not None else 0) + first_seen
         commit_version(spark.createDataFrame([(n_docs,)], "n_docs bigint"), sizes, version)
 
-        top = T.top_terms(read_version(spark, dfs, version), k)
+        top = T.top_terms(read_totals(spark, dfs, ["term"], ["df"], version), k)
         vocab = top.select("term", "df", F.lit(n_docs).cast("bigint").alias("n_docs"),
                            F.log(F.lit(float(n_docs)) / (F.col("df") + F.lit(T.IDF_SMOOTHING))).alias("idf"))
         commit_version(vocab, vocab_sink, version)
@@ -225,8 +234,8 @@ def stream_hotel_daily_ratings(spark: SparkSession, data_dir: str, work_dir: str
 
     A late or edited review takes back what the version that it replaces has
     added (``versions.review_changes``).  Each micro-batch sums its changes per
-    (hotel, UTC day) into running totals - reviews, non-null ratings, rating
-    sum - so a batch costs its own size plus the (small) table of day totals.
+    (hotel, UTC day) and adds them to the stored totals - reviews, non-null
+    ratings, rating sum -, so a batch costs its own size and a lookup.
     """
     root = work_dir or work_path(spark, "stream_hotel_daily_ratings")
     sink = f"{root}/sink"
@@ -242,8 +251,8 @@ def stream_hotel_daily_ratings(spark: SparkSession, data_dir: str, work_dir: str
         add_by_key(spark, sink, deltas, ["hotel_id", "day"], ["docs", "n", "total"], version)
 
     _run(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return _latest(spark, sink).select("hotel_id", "day", "n",
-                                       F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"))
+    return _latest_totals(spark, sink, ["hotel_id", "day"], ["docs", "n", "total"]).select(
+        "hotel_id", "day", "n", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def stream_late_rating_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -1,8 +1,8 @@
 """What a micro-batch changes in the current versions of reviews.
 
 Each micro-batch stores the greatest delivered version of each of its reviews
-(``operators.store``, as added rows).  The versions that were current before
-are found by joining the batch's review ids to the stored ones.  Aggregates
+(``operators.store``, in buckets of ids).  The versions that were current before
+are looked up in the buckets of the batch's own review ids.  Aggregates
 over current reviews are then kept by sums of changes: the version that was
 current counts -1 and the one that is current now +1.  A review whose current
 version stays the same adds up to nothing.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
-from lodestar.operators.store import commit_version, read_current
+from lodestar.operators.store import add_history, find_history
 
 
 def review_changes(spark: SparkSession, store: str, batch: DataFrame, version: int) -> DataFrame:
@@ -24,10 +24,10 @@ def review_changes(spark: SparkSession, store: str, batch: DataFrame, version: i
     them there and yields the same changes again.
     """
     delivered = current_reviews(batch)
-    stored = read_current(spark, store, below=version)
-    commit_version(delivered, store, version, complete=False)
+    add_history(spark, store, delivered, REVIEW_KEY, version, current_reviews)
+    stored = find_history(spark, store, batch, REVIEW_KEY, below=version)
     if stored is None:
         return delivered.withColumn("change", F.lit(1))
-    before = current_reviews(stored.join(delivered.select(REVIEW_KEY), REVIEW_KEY, "left_semi").select(*batch.columns))
+    before = current_reviews(stored.select(*batch.columns))
     after = current_reviews(before.unionByName(delivered))
     return before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))

@@ -88,6 +88,33 @@ def test_vocabulary_stream_follows_edits_and_restarts(spark):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], rel=1e-12)
 
 
+def test_many_small_batches_read_their_own_buckets(spark, tmp_path, monkeypatch):
+    from lodestar.operators import store
+
+    monkeypatch.setattr(store, "COMPACT_EVERY", 3)
+    reviews = read_reviews(spark, sf_dir()).where(F.col("review_id") % 10 == 0).persist()
+    feed = str(tmp_path / "feed")
+    os.mkdir(feed)
+    for i, part in enumerate([reviews.where(F.col("review_id") % 30 == 10 * (i % 3)) for i in range(4)]):
+        _drop(part, feed, f"f{i}")
+    got = S.stream_hotel_daily_ratings(spark, "", str(tmp_path / "days"), feed=_stream(spark, feed, REVIEW_SCHEMA))
+    want = current_reviews(reviews).groupBy("hotel_id", F.to_date("posted_at")).agg(F.count("rating"), F.avg("rating"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], key_len=2)
+    terms = S.stream_document_frequency(spark, "", str(tmp_path / "terms"), feed=_stream(spark, feed, REVIEW_SCHEMA))
+    from lodestar.operators import tfidf as T
+
+    docs = T.with_tokens(T.corpus(reviews, "review_id", "review")).select("doc_id", F.explode("tokens").alias("term")).distinct()
+    assert {tuple(r) for r in terms.collect()} == {tuple(r) for r in docs.groupBy("term").count().collect()}
+
+    history = str(tmp_path / "days" / "reviews")
+    assert any(complete for _, complete in store._published(spark, history))
+    one = reviews.where("review_id is not null").limit(1)
+    found = store.find_history(spark, history, one, "review_id", below=99)
+    assert {r.review_id for r in found.collect()} == {r.review_id for r in one.collect()}
+    filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "bucket" in filters and filters.count(",") <= 1  # a single bucket
+
+
 def test_late_reviews_after_window_close_are_dropped(spark):
     reviews = read_reviews(spark, sf_dir())
     cutoff = reviews.agg(F.expr("percentile_approx(posted_at, 0.5)")).first()[0]
