@@ -38,7 +38,7 @@ def test_top_products_are_exact_with_ties(spark):
     values[7] = values[8] = values[50]
     expected = brute_force(values, range(0, 300, 50), 5, lambda a, b: int(np.dot(a, b)))
     rows = vectors(spark, values)
-    for blocks in ({}, {"block_rows": 40, "block_queries": 2}):
+    for blocks in ({}, {"block_rows": 40, "block_queries": 2}, {"cell_rows": 20, "block_rows": 9, "block_queries": 2}):
         assert {tuple(r) for r in top_products(rows, F.col("vec_id") % 50 == 0, **blocks).collect()} == expected
     # repeated rows count once, and fewer rows than k are all returned
     assert {tuple(r) for r in top_products(rows.union(rows), F.col("vec_id") % 50 == 0).collect()} == expected
@@ -62,8 +62,24 @@ def test_segment_bounds_hold_and_prune():
     bounds = [segment_statistics(a, s) @ segment_statistics(b, s).T for s in (1, 4, 16)]
     assert all((bound >= a @ b.T - 1e-9).all() for bound in bounds)
     far = np.concatenate([np.full((5, 16), 9.0), np.zeros((5000, 16))])
-    ids, found, score = best_products(np.array([-1]), np.ones((1, 16)), np.arange(len(far)), far, 5)
-    assert sorted(found) == [0, 1, 2, 3, 4] and set(score) == {144.0}
+    _, found, score, computed = best_products(np.array([-1]), np.ones((1, 16)), np.arange(len(far)), far, 5)
+    assert sorted(found) == [0, 1, 2, 3, 4] and set(score) == {144.0} and computed < 2_100
+
+
+def test_few_products_are_computed_for_vectors_with_structure(spark):
+    draw = np.random.default_rng(5)
+    steps = np.repeat(draw.integers(-40, 41, (60, 8)), 4, axis=1)
+    values = (steps[draw.integers(0, 60, 12_000)] + draw.integers(-2, 3, (12_000, 32))).astype(float)
+    values[:4_000] = steps[0] + draw.integers(-2, 3, (4_000, 32))  # a third of all rows are alike
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id bigint, vector array<double>")
+    found = top_products(rows, F.col("vec_id") % 50 == 0, cell_rows=100, computed=computed).collect()
+    products = values[::50] @ values.T
+    products[np.arange(240), np.arange(0, 12_000, 50)] = -np.inf
+    expected = {(q * 50, rank, int(i), int(row[i])) for q, row in enumerate(products)
+                for rank, i in enumerate(np.lexsort((np.arange(12_000), -row))[:5], 1)}
+    assert {tuple(r) for r in found} == expected
+    assert 0 < computed.value < 0.05 * 240 * 12_000
 
 
 def test_neighbours_are_found_and_scored_exactly(spark):
