@@ -42,11 +42,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id and a text are one document.  Rows without an id
-    can't stand for a group and stay.
+    Rows that repeat an id and a text are one document; of an id with several
+    texts, each text is judged by itself.  Rows without an id can't stand for a
+    group and stay.
     """
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = simhash.near_duplicates(docs).where("stands").select("doc_id", "text_hash").distinct()
+    same = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == kept["text_hash"])
+    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 

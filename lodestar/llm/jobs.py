@@ -30,8 +30,8 @@ from lodestar.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
-#: Order of the toxicity chain: abuse of form (shouting, symbols, repetition) comes before toxic words.
-TOXICITY = ("disruptive", "toxic")
+#: Order of the toxicity chain: poor quality (shouting, symbol noise, repetition) comes before toxic words.
+TOXICITY = ("low_quality", "toxic")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels table as categories of the toxicity chain."""
     return read_table(spark, data_dir, "labels").select(
-        "doc_id", (1 - F.col("quality")).alias("disruptive"), F.col("toxic"))
+        "doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +120,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     chain = toxicity.train(docs, toxicity_labels(spark, data_dir), TOXICITY)
     return toxicity.score_documents(docs, chain).select(
-        "doc_id", "toxic", "toxic_probability", "disruptive", "disruptive_probability")
+        "doc_id", "toxic", "toxic_probability", "low_quality", "low_quality_probability")

@@ -36,7 +36,7 @@ PAIRS = 1 << 18
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding 64 bits) of every whole text.
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (a long holding 64 bits) of every whole text.
 
     A-Z become lower case; words are what ASCII white space separates.  A text
     shorter than a shingle is one shingle; without words (or null) it has the
@@ -46,11 +46,12 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame
         for batch in text_slices(batches):
             codes = [fingerprint(text, shingle, seed) for text in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(codes, np.uint64).view(np.int64))],
-                names=["doc_id", "fingerprint"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.array(codes, np.uint64).view(np.int64))],
+                names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    text = F.col("text").cast("string")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42, block: int = 1 << 16) -> int:
@@ -73,23 +74,28 @@ def fingerprint(text: bytes, shingle: int = 3, seed: int = 42, block: int = 1 <<
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``fingerprint``, ``component_id``, ``text_hash`` and ``stands`` of every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are
     linked; ``component_id`` is the smallest ``doc_id`` reachable over links.
+    One document ``stands`` for each component: the row with that id, and with
+    the smallest ``text_hash`` (XXH64 of the text) if the id has several texts.
     Repeated rows stay; a null ``doc_id`` names no component; an empty table
     gives no rows; columns other than ``doc_id`` and ``text`` play no part.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle, seed).checkpoint()
     # exact copies, however many, are one code from here on
-    codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    named_text = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    codes = marked.groupBy("fingerprint").agg(F.min(named_text).alias("first"))
     roots = connected_components(close_codes(codes.select("fingerprint"), distance))
     grouped = codes.join(roots, codes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("smallest"))
+    named = grouped.join(smallest, "root").select("fingerprint", "smallest")
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("smallest.doc_id").alias("component_id"), "text_hash",
+        F.coalesce(named_text == F.col("smallest"), F.lit(False)).alias("stands"))
 
 
 def close_codes(codes: DataFrame, distance: int = 3) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from lodestar.llm.arrow import text_slices, with_fields
+from lodestar.session import ensure_checkpoint_dir
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Lengths of the word beginnings that are terms too; they catch inflected and compound words.
@@ -137,11 +138,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample:
     ``vocabulary`` terms are used, those most tied to a category.  Without
     labelled documents no category ever applies.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     known = labels.select("doc_id", *categories).dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(sample)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select(
         F.xxhash64("doc_id", "text").alias("key"), F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"),
-        "text")
+        "text").checkpoint()  # so that all documents are read once, not for each pass over the sample
 
     def found(name: str, kind: pa.DataType, pick):
         def pick_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

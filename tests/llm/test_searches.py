@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodestar.llm import jobs, simhash
 from lodestar.llm.components import connected_components
 from lodestar.llm.neighbours import CrossPolytope, fit_index, hadamard, nearest_neighbours
@@ -219,3 +220,12 @@ def test_components_of_a_long_chain(spark):
     other = spark.createDataFrame([(500, 501), (501, 501), (502, 500)], "a bigint, b bigint")
     found = {r.node: r.root for r in connected_components(chain.union(other)).collect()}
     assert found == {i: 0 for i in range(1, 200)} | {501: 500, 502: 500}
+
+
+def test_one_text_of_a_repeated_id_stands_for_each_group(spark):
+    words = lambda seed: " ".join(map(str, np.random.default_rng(seed).integers(0, 999, 60)))
+    rows = spark.createDataFrame([(5, words(1)), (5, words(2)), (3, words(2)), (7, words(1)), (7, words(3)), (7, words(3)),
+                                  (None, words(4))], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "")
+    assert sorted(kept.collect(), key=str) == sorted(
+        [(3, words(2)), (5, words(1)), (7, words(3)), (None, words(4))], key=str)
