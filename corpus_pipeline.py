@@ -47,9 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     group and stay.
     """
     kept = simhash.near_duplicates(docs).where("stands").select("doc_id", "text_hash").distinct()
-    same = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == kept["text_hash"])
-    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
+                                                    F.struct("*").alias("row"))
+    # the join and the removal of repeated rows share one shuffle of the texts
+    named = texts.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return named.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
