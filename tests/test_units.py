@@ -403,3 +403,21 @@ def test_a_committed_version_is_never_rewritten(spark):
     assert commit_version(first, store, 1) is True
     assert commit_version(spark.createDataFrame([(1, "b")], "k int, v string"), store, 1) is False
     assert [tuple(r) for r in read_version(spark, store, 1).collect()] == [(1, "a")]
+
+
+def test_terms_are_counted_without_gathering_documents(spark):
+    docs = spark.createDataFrame([(1, "b a b", 7), (2, "", 8), (3, None, 9), (1, "b", 7)], "doc_id bigint, text string, hotel int")
+    assert "Aggregate" not in T.term_frequency(docs)._jdf.queryExecution().optimizedPlan().toString()
+    once = T.term_frequency(docs.limit(3))
+    assert {(r.doc_id, r.term): r.tf for r in once.collect()} == {(1, "a"): 1 / 3, (1, "b"): 2 / 3, (2, ""): 1.0}
+    joined = T.term_counts(docs, keep=["hotel"], repeated_ids=True).where("doc_id = 1")
+    assert sorted(map(tuple, joined.collect())) == [(1, 7, 3, "a", 1), (1, 7, 3, "b", 3)]
+
+
+def test_vectors_hold_the_cells_of_the_long_form(spark):
+    docs = spark.createDataFrame([(1, "b a b"), (2, "c"), (3, None), (4, "a")], "doc_id bigint, text string")
+    vectors = T.tfidf_vectors(docs, [("a", 0.5), ("b", 3.0)])
+    assert "Aggregate" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.doc_id: r.features for r in vectors.collect()} == {1: [1 / 3 * 0.5, 2 / 3 * 3.0], 4: [0.5, 0.0]}
+    every = T.tfidf_vectors(docs, [("a", 0.5), ("b", 3.0)], with_empty=True)
+    assert {r.doc_id for r in every.collect() if r.features == [0.0, 0.0]} == {2, 3}
