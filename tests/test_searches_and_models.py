@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from lodestar.operators.asof import latest_before
-from lodestar.operators.nearest import nearest_points
+from lodestar.operators.nearest import _with_reach, nearest_points
 from lodestar.operators.positions import store_row_ids
 from lodestar.operators.ranked import best_documents
 from lodestar.operators.similar import similar_pairs
@@ -62,6 +62,14 @@ def test_nearest_points_across_borders_poles_and_the_date_line(spark):
     assert few.count() == 6 and nearest_points(table.limit(0), table, 5).count() == 0
 
 
+def test_nearest_points_search_no_farther_than_the_density_asks(spark):
+    dense = [(i, 50 + i // 20 / 10_000, 1 + i % 20 / 10_000) for i in range(400)]  # about 10 m apart
+    spots = spark.createDataFrame([*dense, (900, -30.0, 1.0)], "point bigint, lat double, lon double")
+    found = {(r.lat, r.lon): r.radius for r in _with_reach(spots.drop("point"), spots, 6).collect()}
+    assert len(found) == 401 and found.pop((-30.0, 1.0)) > 1_000_000
+    assert max(found.values()) <= 256
+
+
 def test_similar_pairs_equal_comparing_all(spark):
     draw = random.Random(5)
     texts = {i: {draw.choice("abcdefghijklmnop"): draw.uniform(-0.2, 3) for _ in range(6)} for i in range(120)}
