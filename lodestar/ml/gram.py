@@ -14,9 +14,10 @@ Two strategies compute the sums:
 
 * narrow vectors (d <= ``FLAT_LIMIT``): one built-in ``sum`` per upper-triangle
   entry, fully code-generated, with map-side partial aggregation;
-* wide vectors: an Arrow-batched ``mapInPandas`` forms ``X^T X`` per batch with
-  NumPy and emits it as (index, value) rows, which a grouped ``sum`` adds up.
-  The shuffle carries d^2 numbers per batch, independent of the row count.
+* wide vectors: each task adds up ``X^T X`` over its Arrow batches with NumPy
+  and emits it as (index, value) rows, which a grouped ``sum`` adds up.  The
+  shuffle carries d^2 numbers per task (per batch and group for grouped
+  statistics), independent of the row count.
 
 ``grouped_gram`` computes the same statistics per group (one per mini-batch
 step); its result has groups x d^2 numbers and is collected in blocks.
@@ -84,8 +85,7 @@ def _wide_gram(df: DataFrame, x: str, y: str, d: int, by: Sequence[str]) -> Data
         for pdf in batches:
             if pdf.empty:
                 continue
-            groups = pdf.groupby(list(by), sort=False) if by else [((), pdf)]
-            for key, part in groups:
+            for key, part in pdf.groupby(list(by), sort=False):
                 xs = np.stack(part[x].to_numpy())
                 ys = part[y].to_numpy(dtype=float)
                 values = np.concatenate([(xs.T @ xs).ravel(), xs.T @ ys,
@@ -96,7 +96,19 @@ def _wide_gram(df: DataFrame, x: str, y: str, d: int, by: Sequence[str]) -> Data
                     out.insert(len(out.columns) - 2, name, val)
                 yield out
 
-    sums = df.select(*by, x, y).mapInPandas(partial, schema)
+    def total(batches):
+        import pyarrow as pa
+
+        values = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                xs, ys = batch.column(0).flatten().to_numpy().reshape(-1, d), batch.column(1).to_numpy()
+                values += np.concatenate([(xs.T @ xs).ravel(), xs.T @ ys, [ys @ ys, float(len(ys))]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype="int32")), pa.array(values)], names=["idx", "value"])
+
+    rows = df.select(*by, x, y)
+    sums = rows.mapInPandas(partial, schema) if by else rows.select(
+        F.col(x).cast("array<double>"), F.col(y).cast("double")).mapInArrow(total, schema)
     return sums.groupBy(*by, "idx").agg(F.sum("value").alias("value"))
 
 
