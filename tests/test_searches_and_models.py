@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -97,7 +98,10 @@ def test_best_documents_equal_scoring_all_blocks(spark):
     postings = spark.createDataFrame(rows, "doc_id bigint, block bigint, term string, weight double")
     wanted = {f"q{q}": {f"t{t}" for t in draw.sample(range(35), draw.choice([1, 4]))} for q in range(12)}
     queries = spark.createDataFrame([(q, t) for q, own in wanted.items() for t in own], "query string, term string")
-    found = {(r.query, r.position): (r.doc_id, r.score) for r in best_documents(queries, postings, 10).collect()}
+    best = best_documents(queries, postings, 10)
+    # pairs of a query and a document are added up where they arise, not gathered from all tasks
+    assert not re.search(r"Aggregate \[query#\w+, doc_id#", best._jdf.queryExecution().optimizedPlan().toString())
+    found = {(r.query, r.position): (r.doc_id, r.score) for r in best.collect()}
     for query, own in wanted.items():
         scores = {}
         for doc, _, term, weight in rows:
