@@ -109,22 +109,8 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("term"), _share("n", "total").alias("p"))
     used = shares.select("lang", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"), "source", "term", "p")
 
-    def compare(table: pa.Table) -> pa.Table:
-        lang, names = table["lang"][0].as_py(), table["source"].combine_chunks().dictionary_encode()
-        source, p = names.indices.to_numpy(), table["p"].to_numpy()
-        unused = pc.is_null(table["term"]).to_numpy()
-        terms = table["term"].filter(pa.array(~unused)).combine_chunks().dictionary_encode()
-        columns = np.zeros((len(names.dictionary), len(terms.dictionary)), np.int64)
-        columns[source[unused]] = p[unused][:, None]
-        columns[source[~unused], terms.indices.to_numpy()] = p[~unused]
-        first, second, value = compare_runs([run_lengths(column) for column in cluster_equal(columns)],
-                                            columns.shape[1])
-        pick = lambda index: names.dictionary.take(pa.array(index))
-        return pa.table({"lang": pa.array([lang] * len(value), pa.string()), "source": pick(first),
-                         "item": pick(second), "value": value})
-
     sums = unused.unionByName(used).groupBy("lang", "block").applyInArrow(
-        compare, "lang string, source string, item string, value bigint").groupBy(
+        compare_sources, "lang string, source string, item string, value bigint").groupBy(
         "lang", "source", "item").agg(F.sum("value").alias("value"))
     sides = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"),
                                                                   F.col("source").alias("item"))))
@@ -132,6 +118,24 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
         "lang", "_s.source", F.lit("pair").alias("part"), "_s.item", "value")
 
 
+def compare_sources(table: pa.Table) -> pa.Table:
+    """``lang, source, item, value`` of each two sources in one block of terms, ``source`` the smaller name.
+
+    The rows may have any order: every block names a pair the same way, so its values can be added up.
+    """
+    lang, names = table["lang"][0].as_py(), pc.unique(table["source"])
+    names = names.take(pc.sort_indices(names))
+    source, p = pc.index_in(table["source"], value_set=names).to_numpy(), table["p"].to_numpy()
+    unused = pc.is_null(table["term"]).to_numpy()
+    terms = table["term"].filter(pa.array(~unused)).combine_chunks().dictionary_encode()
+    columns = np.zeros((len(names), len(terms.dictionary)), np.int64)
+    columns[source[unused]] = p[unused][:, None]
+    columns[source[~unused], terms.indices.to_numpy()] = p[~unused]
+    first, second, value = compare_runs([run_lengths(column) for column in cluster_equal(columns)], columns.shape[1])
+    return pa.table({"lang": pa.array([lang] * len(value), pa.string()), "source": names.take(pa.array(first)),
+                     "item": names.take(pa.array(second)), "value": value})
+
+
 def cluster_equal(columns: np.ndarray) -> np.ndarray:
     """The same columns (one row per source) with their terms reordered so that equal values lie together."""
     return columns[:, np.lexsort(columns[::-1])] if len(columns) else columns

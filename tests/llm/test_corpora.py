@@ -96,6 +96,14 @@ def test_divergence_equals_comparing_all_counts(spark, tmp_path, monkeypatch, bl
     assert_same_rows(found.collect(), wanted, key_len=4)
 
 
+def test_divergence_names_a_pair_alike_whatever_the_order_of_rows():
+    rows = [{"lang": "en", "source": source, "term": term, "p": p}
+            for source, term, p in [("web", None, 1), ("book", None, 2), ("web", "a", 9), ("book", "b", 5)]]
+    for order in (rows, rows[::-1]):
+        assert divergence.compare_sources(pa.Table.from_pylist(order)).to_pylist() == [
+            {"lang": "en", "source": "book", "item": "web", "value": 7 + 4}]
+
+
 def test_divergence_of_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], DOCUMENTS)
     assert divergence.source_divergence(docs, f"{tmp_path}/counts").count() == 0
