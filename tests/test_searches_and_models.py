@@ -16,6 +16,7 @@ from lodestar.operators.asof import latest_before
 from lodestar.operators.nearest import _with_reach, nearest_points
 from lodestar.operators.positions import store_row_ids
 from lodestar.operators.ranked import best_documents
+from lodestar.operators import similar
 from lodestar.operators.similar import similar_pairs
 from lodestar.operators.store import read_version
 from lodestar.operators.quantiles import merged_quantiles
@@ -91,6 +92,15 @@ def test_similar_pairs_equal_comparing_all(spark):
         assert wanted and found == pytest.approx(wanted)
 
 
+def test_only_bags_with_close_outlines_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_BAGS", 3)  # the ten bags of the term meet in several tasks
+    prefix = spark.createDataFrame([(i, "a") for i in range(10)] + [(3, "b")], "id bigint, term string")
+    outlines = spark.createDataFrame([(i, [0.0, 1.0] if i % 2 else [1.0, 0.0]) for i in range(10)],
+                                     "id bigint, outline array<double>")
+    found = sorted((r.a, r.b) for r in similar._close_outlines(prefix, outlines, 0.9).collect())
+    assert found == [(a, b) for a in range(10) for b in range(a + 1, 10) if (a - b) % 2 == 0]
+
+
 def test_best_documents_equal_scoring_all_blocks(spark):
     draw = random.Random(6)
     rows = [(doc, doc // 20, f"t{term}", draw.choice([-0.01, 0.1, 0.2, 0.5, draw.random() / (1 + doc // 20)]))
