@@ -73,6 +73,23 @@ def test_steps_that_overshoot_are_taken_one_by_one(spark, scale, diverges):
         assert np.allclose(sparse_descent(rows, np.zeros(6), 1.0, 12), theta, rtol=1e-7)
 
 
+@pytest.mark.parametrize("most_directions", [32, 2])
+def test_long_descents_take_few_passes(spark, monkeypatch, most_directions):
+    monkeypatch.setattr(wide, "MOST_DIRECTIONS", most_directions)
+    draw = np.random.default_rng(5)
+    x, y = np.c_[draw.normal(size=(80, 40)) * 0.05, np.ones(80)], draw.normal(size=80)
+    table = spark.createDataFrame([(list(range(41)), a.tolist(), float(b)) for a, b in zip(x, y)],
+                                  "indices array<int>, values array<double>, y double")
+    theta, passes = np.zeros(41), []
+    for rate in step_schedule(1.0, 1000):
+        theta -= rate * x.T @ (x @ theta - y) / 80
+    with SparseRows(table, 41) as rows:
+        through = rows._sum
+        monkeypatch.setattr(rows, "_sum", lambda *given: passes.append(1) or through(*given))
+        assert np.allclose(sparse_descent(rows, np.zeros(41), 1.0, 1000), theta, rtol=1e-9, atol=1e-12)
+    assert (len(passes) <= 20) == (most_directions == 32)
+
+
 def test_results_of_many_tasks_are_added_in_groups(spark, monkeypatch):
     monkeypatch.setattr(wide, "TASK_VALUES", 10)
     x, y, table = dense_table(spark, 300, 5)
