@@ -305,7 +305,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str, work_dir: str | No
             if first is not None and not undated:
                 near = near | F.col("day").between(F.date_sub(F.lit(first), RETRY_DAYS), F.date_add(F.lit(last), RETRY_DAYS))
             new = answers.join((stored if undated else stored.where(near)).select("request_id"), "request_id", "left_anti")
-        commit_version(new, sink, version, complete=False, partition_by=["day"])
+        # days gathered in tasks of even size, or each task would write a file for every day
+        commit_version(new.hint("rebalance", "day"), sink, version, complete=False, partition_by=["day"])
         answers.unpersist()
 
     _run(requests.writeStream.foreachBatch(answer), checkpoint)

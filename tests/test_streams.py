@@ -74,6 +74,19 @@ def test_score_requests_answer_each_id_once(spark):
     assert len(ids) == len(set(ids)) == requests.select("request_id").distinct().count()
 
 
+def test_answers_of_a_day_share_a_file(spark, tmp_path):
+    requests = spark.range(400).select(
+        F.col("id").alias("request_id"), F.lit(1).cast("bigint").alias("model_id"), F.array(F.lit(1.0)).alias("features"),
+        F.timestamp_seconds(F.col("id") % 5 * 86400).alias("requested_at"),
+        F.timestamp_seconds(F.col("id") % 5 * 86400).alias("received_at"))
+    requests.write.parquet(f"{tmp_path}/score_requests.parquet")
+    spark.createDataFrame([(1, [2.0], 3.0)], "model_id bigint, weights array<double>, bias double").write.parquet(
+        f"{tmp_path}/linear_models.parquet")
+    found = S.stream_score_requests(spark, str(tmp_path), f"{tmp_path}/work")
+    assert {tuple(r) for r in found.collect()} == {(i, 1, 5.0) for i in range(400)}
+    assert len(found.inputFiles()) == 5
+
+
 def test_vocabulary_stream_follows_edits_and_restarts(spark):
     reviews = read_reviews(spark, sf_dir())
     feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="work-")
