@@ -62,6 +62,11 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     return reader.parquet(*[f"{path}/{folder}" for folder in sorted(folders)]).drop("load")
 
 
+def read_added(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
+    """The rows that the load of ``version`` has added, without those before."""
+    return spark.read.schema(schema).parquet(f"{path}/{_published(spark, path)[version, False]}")
+
+
 def read_current(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """Rows of the greatest committed version (only versions ``< below`` if given), or None."""
     versions = [v for v in committed_versions(spark, path) if below is None or v < below]

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
-from lodestar.functions.text import clean_text, text_tokens
+from lodestar.functions.text import clean_text, text_tokens, tokenize
 from lodestar.operators.positions import assign_positions
 
 DEFAULT_VOCABULARY_SIZE = 99
@@ -98,6 +98,46 @@ def count_tokens(tok: DataFrame) -> DataFrame:
     return tok.mapInArrow(count, schema)
 
 
+def document_terms(docs: DataFrame) -> DataFrame:
+    """``doc_id, terms``: the distinct terms of each document, over all rows that share its id.
+
+    Rows are merged within their batch before the shuffle and in the order of
+    their ids after it.  So a task sorts one short text for each document, not
+    a row for each term, and an id with very many rows is small when it is
+    shuffled.  Documents without any text have no row.
+    """
+    near = _merged_tokens(with_tokens(docs)).repartition("doc_id").sortWithinPartitions("doc_id")
+    merged = _merged_tokens(near.select("doc_id", tokenize(F.col("terms")).alias("tokens")))
+    return merged.select("doc_id", tokenize(F.col("terms")).alias("terms"))
+
+
+def _merged_tokens(tok: DataFrame) -> DataFrame:
+    """``doc_id, terms``: the distinct ``tokens``, joined by spaces, of the rows that share an id in a batch or in a row."""
+    def merge(batches):
+        last = None  # a document may go on in the next batch
+        for batch in batches:
+            ids, tokens = batch.column("doc_id"), batch.column("tokens")
+            if last is not None:
+                ids, tokens = pa.concat_arrays([last[0], ids]), pa.concat_arrays([last[1].cast(tokens.type), tokens])
+            docs, terms = ids.dictionary_encode(null_encoding="encode"), tokens.flatten().dictionary_encode()
+            size, of = max(1, len(terms.dictionary)), docs.indices.to_numpy()[pc.list_parent_indices(tokens).to_numpy()]
+            doc, term = np.divmod(np.unique(of.astype(np.int64) * size + terms.indices.to_numpy()), size)
+            found, starts = np.unique(doc, return_index=True)
+            if len(found):
+                ids = docs.dictionary.take(pa.array(found))
+                offsets = pa.array(np.append(starts, len(doc)).astype(np.int32))
+                merged = pa.ListArray.from_arrays(offsets, terms.dictionary.take(pa.array(term)))
+                yield joined(ids[:-1], merged[:-1])
+                last = ids[-1:], merged[-1:]
+        if last is not None:
+            yield joined(*last)
+
+    def joined(ids, terms):
+        return pa.RecordBatch.from_arrays([ids, pc.binary_join(terms, " ")], names=["doc_id", "terms"])
+
+    return tok.select("doc_id", "tokens").mapInArrow(merge, StructType([tok.schema["doc_id"]]).add("terms", StringType()))
+
+
 def term_frequency(docs: DataFrame) -> DataFrame:
     """TF of every term in every document (all terms, no vocabulary cut)."""
     return term_counts(docs).select("doc_id", "term", (F.col("n") / F.col("length")).alias("tf"))

@@ -27,8 +27,8 @@ from lodestar.operators import tfidf as T
 from lodestar.operators.dedup import REVIEW_KEY, current_reviews
 from lodestar.operators.listings import with_price
 from lodestar.operators.moments import merge_moments, moment_columns
-from lodestar.operators.store import (add_by_key, add_history, commit_version, committed_versions, find_history, read_current,
-                                      read_totals)
+from lodestar.operators.store import (add_by_key, add_history, commit_version, committed_versions, find_history, read_added,
+                                      read_current, read_totals)
 from lodestar.operators.summaries import parse_summaries
 from lodestar.plans.models import score_with_models, unique_requests
 from lodestar.plans.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, upsert_reviews
@@ -167,8 +167,8 @@ def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str
     """Running number of distinct review ids whose delivered text contains each term.
 
     The terms seen for each review id are stored; a micro-batch looks up its
-    own ids there and counts only the terms that are new for them, so repeats
-    and edits never count an id twice.
+    own ids there, stores only the terms that are new for them and counts what
+    it has stored, so repeats and edits never count an id twice.
     """
     root = work_dir or work_path(spark, "stream_document_frequency")
     sink, seen = f"{root}/sink", f"{root}/seen"
@@ -176,17 +176,17 @@ def stream_document_frequency(spark: SparkSession, data_dir: str, work_dir: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        docs = T.with_tokens(T.corpus(batch, REVIEW_KEY, "review"))
-        terms = docs.select("doc_id", F.explode("tokens").alias("term")).distinct()
+        docs = T.corpus(batch, REVIEW_KEY, "review")
+        new = T.document_terms(docs)
         stored = find_history(spark, seen, docs, "doc_id", below=version)
         if stored is not None:
-            terms = terms.join(stored.select("doc_id", F.explode("terms").alias("term")), ["doc_id", "term"], "left_anti")
-        terms = terms.persist()
-        add_by_key(spark, sink, terms.groupBy("term").agg(F.count(F.lit(1)).alias("df")), ["term"], ["df"], version)
-        new = terms.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+            stored = stored.groupBy("doc_id").agg(F.flatten(F.collect_list("terms")).alias("known"))
+            unknown = F.array_except("terms", F.coalesce("known", F.array()))
+            new = new.join(stored, "doc_id", "left").select("doc_id", unknown.alias("terms")).where(F.size("terms") > 0)
         # terms of an id are new in one version only, so its rows all count
         add_history(spark, seen, new, "doc_id", version, resolve=lambda rows: rows)
-        terms.unpersist()
+        added = read_added(spark, seen, version, "terms array<string>").select(F.explode("terms").alias("term"))
+        add_by_key(spark, sink, added.groupBy("term").agg(F.count(F.lit(1)).alias("df")), ["term"], ["df"], version)
 
     _run(feed.writeStream.foreachBatch(merge), f"{root}/checkpoint")
     return _latest_totals(spark, sink, ["term"], ["df"])

@@ -128,6 +128,19 @@ def test_many_small_batches_read_their_own_buckets(spark, tmp_path, monkeypatch)
     assert "bucket" in filters and filters.count(",") <= 1  # a single bucket
 
 
+def test_an_id_counts_once_for_a_term_over_edits_and_batches(spark, tmp_path):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    os.mkdir(feed)
+    batches = [[(1, "a b"), (1, "b c"), (1, None), (2, "A"), (3, None), (None, "n"), (None, "n a")], [(1, "c d"), (1, "c d"), (2, "a")]]
+    for i, texts in enumerate(batches):
+        rows = spark.createDataFrame(texts, "review_id bigint, review string")
+        columns = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in (
+            field.split() for field in REVIEW_SCHEMA.split(", "))]
+        _drop(rows.select(*columns), feed, f"f{i}")
+        got = S.stream_document_frequency(spark, "", work, feed=_stream(spark, feed, REVIEW_SCHEMA))
+    assert {tuple(r) for r in got.collect()} == {("a", 3), ("b", 1), ("c", 1), ("d", 1), ("n", 1)}
+
+
 def test_late_reviews_after_window_close_are_dropped(spark):
     reviews = read_reviews(spark, sf_dir())
     cutoff = reviews.agg(F.expr("percentile_approx(posted_at, 0.5)")).first()[0]

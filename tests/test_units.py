@@ -309,6 +309,29 @@ def test_vocabulary_ties_break_by_term(spark):
     assert [r["term"] for r in T.top_terms(T.document_frequency(docs), 2).collect()] == ["a", "b"]
 
 
+def test_terms_of_a_document_are_merged_over_its_rows_and_batches(spark):
+    texts = [(None if i % 9 == 0 else i % 23, None if i % 11 == 0 else "" if i % 7 == 0 else f"A{i % 13} b, c{i % 29} a{i % 13}")
+             for i in range(300)] + [(99, None)]
+    want = {}
+    for i, text in texts:
+        if text is not None:
+            want.setdefault(i, set()).update(text.lower().replace(",", "").split(" "))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for size in ("1", "7", before):
+            spark.conf.set(setting, size)
+            merged = T.document_terms(docs)
+            assert sorted((str(r.doc_id), sorted(r.terms)) for r in merged.collect()) == sorted(
+                (str(i), sorted(terms)) for i, terms in want.items())
+    finally:
+        spark.conf.set(setting, before)
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Generate" not in plan  # one text for a document is shuffled, not its terms
+    assert T.document_terms(docs.where("doc_id = 99")).collect() == []
+
+
 def test_copy_keeps_uid_and_applies_extra_params():
     est = GradientDescentRegressor(stepSize=0.5)
     twin = est.copy({est.stepSize: 2.0})
