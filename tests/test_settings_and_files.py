@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import subprocess
 import sys
@@ -125,3 +126,18 @@ def test_price_moments_by_room_type_by_hand(spark, tmp_path):
         str(tmp_path / "listing_lines.parquet"))
     found = listings.price_moments_by_room_type(spark, str(tmp_path))
     assert_same_rows([tuple(r) for r in found.collect()], [("Private room", 2, 20.0, 100.0), ("Shared room", 1, -5.0, 0.0), (None, 1, 7.0, 0.0)])
+
+
+def test_matrix_files_take_the_current_reviews_from_one_pass(spark, tmp_path, monkeypatch):
+    day = datetime.datetime(2024, 1, 1)
+    rows = [(1, 1, 5, "old words", day, day), (1, 1, 5, "a b", day, day + datetime.timedelta(1)), (2, 1, None, None, day, day),
+            (3, 1, 4, "", day, day), (3, 1, 4, "", day, day), (4, 1, 4, "b", day, day)]
+    spark.createDataFrame(rows, reviews.REVIEW_SCHEMA).write.parquet(str(tmp_path / "reviews.parquet"))
+    plans, write = [], reviews.write_csv
+    monkeypatch.setattr(reviews, "write_csv", lambda df, path: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, path)))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = {r.doc_id: [score != 0 for score in r.scores] for r in reviews.review_tfidf_csv(spark, str(tmp_path)).collect()}
+    assert found == {1: [False, True, True], 3: [True, False, False], 4: [False, False, True]}  # terms "", a, b
+    assert "InMemoryTableScan" in plans[0]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
